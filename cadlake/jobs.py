@@ -10,17 +10,20 @@ output folder (see ``cadlake.sources.sinks``) and return what was written.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.functions.text import activities_text, compose_address as address_expr, fold
 from cadlake.operators import branches, compare, geo, ids, lookup, rollup, stats, suppliers
-from cadlake.plans import enrich_v1, enrich_v2, locations, upload
-from cadlake.sources import pages, registry
+from cadlake.plans import append, enrich_v1, enrich_v2, locations, snapshot, upload
+from cadlake.sources import pages, registry, workbooks
 from cadlake.sources.gazetteer import load_gazetteer as gazetteer_of, metro_catalog_clean as clean_catalog
 from cadlake.sources.sinks import checkpoint_dir, new_output_path, read_csv, write_csv, write_table
-from cadlake.sources.tables import Tables
+from cadlake.sources.tables import Tables, table_path
+from cadlake.streaming import jobs as streams
 
 AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
@@ -436,3 +439,71 @@ def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
     """Most frequent main activities over all sheet rows."""
     t = _t(spark, root)
     return stats.approx_top_activities(t.sheet_rows, t.registry_responses)
+
+
+# --- incremental and streaming ------------------------------------------------------
+
+def _state_name(kind: str, root: str) -> str:
+    """Name of a stateful table for one input folder (state never mixes two inputs)."""
+    return f"{kind}/{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]}"
+
+
+def resolve_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Header bindings of every uploaded workbook."""
+    return workbooks.resolve_columns(_t(spark, root).workbook_files)
+
+
+def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Land uploaded workbooks as item rows (skipping files already landed)."""
+    t = _t(spark, root)
+    return workbooks.ingest_workbooks(spark, t.workbook_files, _state_name("landed_workbooks", root))
+
+
+def refresh_registry_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Fold registry answers into the stored snapshot batch by batch."""
+    t = _t(spark, root)
+    return snapshot.refresh_registry_snapshot(spark, t.registry_responses, _state_name("registry_snapshot", root))
+
+
+def append_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per-upload-date reports appended into one results table (re-runs replace)."""
+    t = _t(spark, root)
+    reports = append.batch_reports(t.sheet_rows, t.registry_responses, _gaz(t), _metro(t), AS_OF)
+    out = append.append_results(spark, reports, _state_name("batch_results", root))
+    return out.select("batch_date", "cnpj_limpo", "row_ord", "CNPJ_V2", "UF_Origem_V2", "Match_UF_V2",
+                      "Match_Municipio_V2", "Fonte_V2")
+
+
+def stream_latest_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Registry snapshot maintained by a stream over the answers."""
+    _t(spark, root)
+    return streams.stream_latest_responses(
+        spark, table_path(root, "registry_responses"), _state_name("stream_snapshot", root)
+    )
+
+
+def stream_enrich_v2(spark: SparkSession, root: str) -> DataFrame:
+    """v2 report maintained by a stream over the sheet rows."""
+    t = _t(spark, root)
+    out = streams.stream_enrich_v2(
+        spark, table_path(root, "sheet_rows"), t.registry_responses, _gaz(t), _metro(t),
+        _state_name("stream_report", root), AS_OF,
+    )
+    return out.select("row_ord", "cnpj_limpo", "CNPJ_V2", "Municipio_API_V2", "UF_API_V2", "Validacao_Municipio_V2",
+                      "Regiao_Metropolitana_V2", "Match_UF_V2", "Match_Municipio_V2", "Status_Busca_V2", "Fonte_V2")
+
+
+def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per-source quality counts maintained by a stream over the sheet rows."""
+    t = _t(spark, root)
+    return streams.stream_quality_counts(
+        spark, table_path(root, "sheet_rows"), t.registry_responses, _gaz(t), _metro(t), _state_name("stream_quality", root)
+    )
+
+
+def stream_pending_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Fetch list maintained by streams over both sheet rows and answers."""
+    _t(spark, root)
+    return streams.stream_pending_lookups(
+        spark, table_path(root, "sheet_rows"), table_path(root, "registry_responses"), _state_name("stream_pending", root)
+    )

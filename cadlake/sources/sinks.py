@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +22,22 @@ OUTPUT_DIR_CONF = "spark.cadlake.output.dir"
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session."""
+    """The shared checkpoint folder named by the session.
+
+    A cluster session must name it in ``spark.checkpoint.dir``. Only a
+    single-machine session (``local`` master) without one gets a fresh
+    scratch folder, so local runs work out of the box.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if d:
         return d
     conf = spark.conf.get("spark.checkpoint.dir", None)
+    if not conf and spark.sparkContext.master.startswith("local"):
+        conf = tempfile.mkdtemp(prefix="cadlake-")
+        spark.conf.set("spark.checkpoint.dir", conf)
     if conf:
         spark.sparkContext.setCheckpointDir(conf)
-        return conf
+        return spark.sparkContext.getCheckpointDir() or conf
     raise RuntimeError("spark.checkpoint.dir is not set; cadlake needs a shared folder for its outputs")
 
 

@@ -84,9 +84,13 @@ def upper_trim(c: Column) -> Column:
 
 
 def _expand_multi(c: Column) -> Column:
-    expanded = c
-    for src, dst in _MULTI:
-        expanded = F.replace(expanded, F.lit(src), F.lit(dst))
+    """Replace characters whose decomposition has several characters.
+
+    One literal map lookup per character, taken only by the rare strings that
+    hold such a character, keeps the expression small whatever the table size.
+    """
+    table = F.create_map(*[F.lit(x) for pair in _MULTI for x in pair])
+    expanded = F.array_join(F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(table, ch), ch)), "")
     return F.when(c.rlike(_MULTI_CLASS), expanded).otherwise(c)
 
 

@@ -17,8 +17,10 @@ import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql import types as T
 
+from cadlake.runtime import ship_package
 from cadlake.sources.sinks import output_root
 from cadlake.sources.xlsx import ROLE_ALIASES, read_sheet, resolve_roles
 
@@ -64,6 +66,7 @@ def _bindings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def resolve_columns(workbook_files: DataFrame) -> DataFrame:
     """Per file and role: the bound header text and 0-based position, with the file status."""
+    ship_package(workbook_files.sparkSession)
     return workbook_files.select("path", "content").mapInPandas(_bindings, BINDING_SCHEMA)
 
 
@@ -95,13 +98,18 @@ def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def parse_workbooks(workbook_files: DataFrame) -> DataFrame:
     """Every data row of every file (``error`` NULL) plus one row per unusable file (``error`` set)."""
+    ship_package(workbook_files.sparkSession)
     return workbook_files.select("path", "content").mapInPandas(_rows, PARSED_SCHEMA)
 
 
 def file_order(paths: DataFrame) -> DataFrame:
-    """``path, file_index``: consecutive ranks of the distinct paths, computed by a distributed sort."""
-    ranked = paths.select("path").distinct().orderBy("path").rdd.map(lambda r: r[0]).zipWithIndex()
-    return ranked.toDF(T.StructType([T.StructField("path", T.StringType()), T.StructField("file_index", T.LongType())]))
+    """``path, file_index``: 0-based rank of each distinct path.
+
+    The ranking window runs over one row per file (not per sheet row), so the
+    single ordered partition it needs stays small.
+    """
+    ranked = paths.select("path").distinct()
+    return ranked.select("path", (F.row_number().over(Window.orderBy("path")) - 1).alias("file_index"))
 
 
 # A sheet holds at most 2**20 rows, so (file_index, sheet_row) packs into one long.

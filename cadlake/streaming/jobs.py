@@ -20,12 +20,24 @@ from cadlake.sources.versioned import VersionedTable
 FIRST_ROW_COLUMNS = ["cnpj_limpo", "row_ord", "empresa", "uf_preco", "municipio"]
 
 
+def stream_source_path(path: str) -> str:
+    """The path to give a file stream for a table stored as a folder or as one file.
+
+    A file stream watches a folder; a table landed as a single Parquet file is
+    watched through a glob that matches exactly that file.
+    """
+    if os.path.isfile(path):
+        head, tail = os.path.split(path)
+        return os.path.join(head, f"{tail[:-1]}[{tail[-1]}]")
+    return path
+
+
 def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over a table folder with the table's declared schema."""
+    """A file stream over a table with the table's declared schema."""
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_source_path(path))
 
 
 def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:

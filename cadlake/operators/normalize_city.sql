@@ -5,7 +5,7 @@ WITH gaz AS (
   FROM (
     SELECT uf, from_json(body, '[{"nome":"VARCHAR"}]') AS arr
     FROM city_lists
-    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+    WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
   ), LATERAL (SELECT unnest(range(1, len(arr) + 1)) AS i)
 ),
 s AS (

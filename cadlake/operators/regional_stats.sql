@@ -6,7 +6,7 @@ WITH e AS (
     FROM (
       SELECT uf, from_json(body, '[{"nome":"VARCHAR"}]') AS arr
       FROM city_lists
-      WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+      WHERE http_status = 200 AND CASE WHEN json_valid(body) THEN json_type(body) = 'ARRAY' ELSE false END
     ), LATERAL (SELECT unnest(range(1, len(arr) + 1)) AS i)
   ), loc AS (
     SELECT DISTINCT upper(regexp_replace(uf, '^[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS muf, upper(regexp_replace(city, '^[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g')) AS mcity,

@@ -83,7 +83,7 @@ def enrich_report_v1(
         na(uf_api).alias("UF_API"),
         sim_nao(F.col("_validated")).alias("Validacao_Municipio"),
         F.when(F.col("_validated"), na(F.col("regiao"))).otherwise(F.lit("N/A")).alias("Regiao_Metropolitana"),
-        sim_nao(uf_origem == uf_api).alias("Match_UF"),
+        sim_nao((uf_api != "") & (uf_origem == uf_api)).alias("Match_UF"),
         sim_nao((declared != "") & F.upper(F.col("_final_city")).contains(declared)).alias("Match_Municipio"),
         rf("logradouro").alias("Logradouro"),
         rf("numero").alias("Numero"),

@@ -50,7 +50,7 @@ def enrich_upload(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFr
         "matriz_filial",
         sim_nao(F.col("_valid")).alias("Validacao_Municipio"),
         uf_base.alias("UF_Base"),
-        sim_nao(uf_base == F.col("uf")).alias("Match_UF"),
+        sim_nao((uf_base != "") & (uf_base == F.col("uf"))).alias("Match_UF"),
         F.coalesce(F.col("cnaes_secundarios_txt"), F.lit("N/A")).alias("cnaes_secundarios_txt"),
     )
 

@@ -51,6 +51,4 @@ def sf0001(data_dir) -> str:
 @pytest.fixture(scope="session")
 def odd_dir(data_dir) -> str:
     """Small copy of the tables with nulls, repeated rows and repeated keys."""
-    return os.path.join(os.path.dirname(os.path.normpath(data_dir)), "testdata", "odd") if not os.path.isdir(
-        os.path.join(data_dir, "odd")
-    ) else os.path.join(data_dir, "odd")
+    return os.path.join(data_dir, "odd")

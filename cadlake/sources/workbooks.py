@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql import types as T
 
+from cadlake.operators.common import first_per_key
 from cadlake.runtime import ship_package
 from cadlake.sources.sinks import output_root
 from cadlake.sources.xlsx import ROLE_ALIASES, read_sheet, resolve_roles
@@ -116,13 +117,10 @@ def file_order(paths: DataFrame) -> DataFrame:
 ROW_BITS = 21
 
 
-def land_rows(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """Landed item rows with ``row_ord`` ordering by path, then sheet row."""
-    good = parsed.where(F.col("error").isNull())
-    order = file_order(files)
-    return good.join(order, ["path"], "inner").select(
-        (F.shiftleft(F.col("file_index"), ROW_BITS) + F.col("sheet_row")).alias("row_ord"),
-        "path", "sheet_row", "cnpj", "empresa", "uf_preco", "municipio", "item",
+def land_rows(parsed: DataFrame) -> DataFrame:
+    """The readable rows of parsed files, as stored (``row_ord`` is assigned on read)."""
+    return parsed.where(F.col("error").isNull()).select(
+        "path", "sheet_row", "cnpj", "empresa", "uf_preco", "municipio", "item"
     )
 
 
@@ -143,7 +141,7 @@ def ingest_workbooks(spark: SparkSession, workbook_files: DataFrame, name: str)
     run_id = uuid.uuid4().hex
     parsed = parse_workbooks(todo).cache()
     try:
-        land_rows(parsed, todo).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(rows_path)
+        land_rows(parsed).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(rows_path)
         parsed.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason")).withColumn(
             "run_id", F.lit(run_id)
         ).write.mode("append").parquet(quarantine_path)
@@ -160,11 +158,28 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+LANDED_SCHEMA = (
+    "row_ord long, path string, sheet_row int, cnpj string, empresa string, uf_preco string, "
+    "municipio string, item string"
+)
+
+
 def landed_rows(spark: SparkSession, name: str) -> DataFrame:
-    """Rows of every recorded landing run."""
+    """Rows of every recorded landing run, numbered by path, then sheet row.
+
+    A path landed again (a newer ``modified_at``) keeps only its latest run.
+    ``row_ord`` is computed here over all landed paths, so files landed by
+    different runs never share a number and order stays path, then row.
+    """
     root = os.path.join(output_root(spark), name)
     rows = _read(spark, os.path.join(root, "rows"))
-    runs = spark.read.parquet(os.path.join(root, "manifest")).select("run_id").distinct()
     if rows is None:
-        return spark.createDataFrame([], "row_ord long, path string, sheet_row int, cnpj string, empresa string, uf_preco string, municipio string, item string")
-    return rows.join(runs, ["run_id"], "left_semi").drop("run_id")
+        return spark.createDataFrame([], LANDED_SCHEMA)
+    manifest = spark.read.parquet(os.path.join(root, "manifest"))
+    current = first_per_key(manifest, ["path"], [F.col("modified_at").desc(), F.col("run_id").desc()])
+    kept = rows.join(current.select("path", "run_id"), ["path", "run_id"], "left_semi").drop("run_id")
+    order = file_order(kept)
+    return kept.join(order, ["path"], "inner").select(
+        (F.shiftleft(F.col("file_index"), ROW_BITS) + F.col("sheet_row")).alias("row_ord"),
+        "path", "sheet_row", "cnpj", "empresa", "uf_preco", "municipio", "item",
+    )

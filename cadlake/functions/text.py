@@ -63,14 +63,19 @@ def _build_tables():
             single_to.append(base)
         elif cp < 0x2500 or 0xFB00 <= cp <= 0xFB06:
             multi.append((ch, base))
-    marks = [cp for cp in range(0x110000) if unicodedata.combining(chr(cp))]
+    marks = [chr(cp) for cp in range(0x110000) if unicodedata.combining(chr(cp))]
     spaces = [cp for cp in range(0x110000) if chr(cp).isspace()]
-    return "".join(single_from), "".join(single_to), multi, _char_class(marks), _char_class(spaces)
+    # translate() deletes matching characters that have no replacement, so
+    # the combining marks go after the one-to-one pairs.
+    return "".join(single_from) + "".join(marks), "".join(single_to), multi, _char_class(spaces)
 
 
-_SINGLE_FROM, _SINGLE_TO, _MULTI, _MARK_CLASS, _SPACE_CLASS = _build_tables()
+_FOLD_FROM, _FOLD_TO, _MULTI, _SPACE_CLASS = _build_tables()
 _MULTI_CLASS = _char_class([ord(a) for a, _ in _MULTI])
 _TRIM_PATTERN = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
+# Text made only of ASCII letters, digits and punctuation needs no folding
+# beyond trim and upper-case.
+_NON_ASCII = "[^\\x00-\\x7F]"
 
 
 def trim_ws(c: Column) -> Column:
@@ -95,10 +100,14 @@ def _expand_multi(c: Column) -> Column:
 
 
 def fold(c: Column) -> Column:
-    """Comparison key for names: trimmed, accent-free, upper-case; NULL gives ''."""
+    """Comparison key for names: trimmed, accent-free, upper-case; NULL gives ''.
+
+    Pure-ASCII text (the common case) only needs trim and upper-case; other
+    text is decomposed and stripped of combining marks by one ``translate``.
+    """
     trimmed = trim_ws(F.coalesce(c, F.lit("")))
-    decomposed = F.translate(_expand_multi(trimmed), _SINGLE_FROM, _SINGLE_TO)
-    return F.upper(F.regexp_replace(decomposed, _MARK_CLASS, ""))
+    decomposed = F.translate(_expand_multi(trimmed), _FOLD_FROM, _FOLD_TO)
+    return F.upper(F.when(trimmed.rlike(_NON_ASCII), decomposed).otherwise(trimmed))
 
 
 def _part(c: Column) -> Column:

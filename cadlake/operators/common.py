@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 # Largest derived lookup table (rows) that is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
-# Largest fixed dimension table (rows) that is broadcast: official city lists
-# and metro catalogs hold a few thousand rows.
-MAX_DIMENSION_ROWS = 200_000
+# Largest fixed dimension table (estimated bytes) that is broadcast: official
+# city lists and metro catalogs hold a few thousand rows, well under 1 MB.
+MAX_DIMENSION_BYTES = 64 * 1024 * 1024
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -37,13 +37,25 @@ def checked_row_count(df: DataFrame, limit: int) -> int:
     return df.limit(limit + 1).count()
 
 
-def broadcast_dimension(df: DataFrame, max_rows: int = MAX_DIMENSION_ROWS) -> DataFrame:
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` in bytes, taken without running a job.
+
+    For scans of files it is derived from the file sizes, and filters,
+    projections and explosions of a scan never raise it above what the scan
+    reads, so it bounds small dimension tables from above.
+    """
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_dimension(df: DataFrame, max_bytes: int = MAX_DIMENSION_BYTES) -> DataFrame:
     """Broadcast hint for a small dimension, after checking its size.
 
-    A dimension above ``max_rows`` is returned without a hint, so the join
-    falls back to a shuffle join.
+    The size comes from plan statistics, so the check costs no job. A
+    dimension estimated above ``max_bytes`` is returned without a hint, and
+    the join falls back to a shuffle join (adaptive execution may still
+    broadcast it once its real size is known).
     """
-    if checked_row_count(df, max_rows) <= max_rows:
+    if estimated_bytes(df) <= max_bytes:
         return F.broadcast(df)
     return df
 

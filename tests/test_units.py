@@ -43,9 +43,10 @@ def test_clean_then_mask_round_trip(spark):
 
 
 def test_fold_cases_and_idempotence(spark):
-    df = spark.createDataFrame([(" São Gonçalo ",), (None,), ("\tNiterói ",), ("são gonçalo",)], "s string")
+    df = spark.createDataFrame([(" São Gonçalo ",), (None,), ("\tNiterói\u00a0",), ("são gonçalo",),
+                                ("Jose\u0301 ",), ("ﬁm ½",), ("plain ascii",)], "s string")
     out = df.select(fold(F.col("s")).alias("f"), fold(fold(F.col("s"))).alias("ff")).collect()
-    assert [r["f"] for r in out] == ["SAO GONCALO", "", "NITEROI", "SAO GONCALO"]
+    assert [r["f"] for r in out] == ["SAO GONCALO", "", "NITEROI", "SAO GONCALO", "JOSE", "FIM 1\u20442", "PLAIN ASCII"]
     assert all(r["f"] == r["ff"] for r in out)
 
 

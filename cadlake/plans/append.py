@@ -3,7 +3,7 @@
 A batch is the sheet rows uploaded on one calendar date. All batches are
 enriched in one distributed plan: rows are deduplicated per (batch, ID), so an
 ID seen in two batches appears once in each, exactly as separate runs would
-produce. Results are written under ``version=<v>/batch_date=<d>`` and the
+produce. Results are written under ``version=<v>`` and the
 current table keeps, per batch date, only the latest version, so appending a
 batch again replaces it instead of adding rows.
 """
@@ -38,9 +38,9 @@ def append_results(spark: SparkSession, reports: DataFrame, table_name: str) ->
     """Append partial reports (with ``batch_date``) and return the current results."""
     root = os.path.join(output_root(spark), table_name)
     version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
-    reports.withColumn("version", F.lit(version)).write.mode("append").partitionBy(
-        "version", "batch_date"
-    ).parquet(root)
+    # One folder per run; batch_date stays a column, so a run writes one file
+    # per task instead of one per task and date.
+    reports.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(root)
     return current_results(spark, table_name)
 
 

@@ -180,6 +180,17 @@ def extract_line_fields(spark: SparkSession, root: str) -> DataFrame:
     return pages.extract_line_fields(_t(spark, root).registry_pages).drop("fetched_at")
 
 
+def page_outcomes_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Page fetch outcome counts per page source."""
+    return stats.page_outcomes_by_source(pages.classify_pages(_t(spark, root).registry_pages))
+
+
+def pending_page_lookups(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet IDs with no stored page yet, written as a page fetch list."""
+    t = _t(spark, root)
+    return write_table(lookup.pending_page_lookups(t.sheet_rows, t.registry_pages), spark, "pending_page_lookups")
+
+
 def lookup_pages_with_fallback(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sheet IDs resolved from stored pages, written as the page lookup report."""
     t = _t(spark, root)

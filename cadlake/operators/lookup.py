@@ -17,6 +17,7 @@ from cadlake.operators.common import first_per_key
 from cadlake.operators.ids import valid_id_rows
 from cadlake.sources.registry import PRIMARY, primary_records, resolved_records
 
+
 def na(c):
     """Missing text prints as ``N/A``."""
     return F.coalesce(c, F.lit("N/A"))
@@ -131,3 +132,19 @@ def lookup_pages_with_fallback(sheet_rows: DataFrame, labelled: DataFrame, lines
         F.when(found, "encontrado").otherwise("nao_encontrado").alias("status"),
         F.coalesce(F.col("fonte"), F.lit("nenhuma")).alias("fonte"),
     )
+
+
+def pending_page_lookups(sheet_rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Sheet IDs (legacy-cleaned, non-empty) with no stored page from either page source.
+
+    Any stored page counts, failed fetches included, so an ID is not queued
+    again until its pages are cleared for a retry.
+    """
+    candidates = (
+        sheet_rows.select("row_ord", strip_mask(F.col("cnpj")).alias("cnpj"))
+        .where(F.col("cnpj").isNotNull() & (F.col("cnpj") != ""))
+        .groupBy("cnpj")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.min("row_ord").alias("first_row_ord"))
+    )
+    stored = pages.where(F.col("source").isin("receita_federal", "sintegra")).select("cnpj").distinct()
+    return candidates.join(stored, ["cnpj"], "left_anti")

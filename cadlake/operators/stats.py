@@ -116,6 +116,13 @@ def lookup_outcomes_by_source(classified: DataFrame) -> DataFrame:
     )
 
 
+def page_outcomes_by_source(classified_pages: DataFrame) -> DataFrame:
+    """Page fetches and distinct IDs per (source, outcome)."""
+    return classified_pages.groupBy("source", "outcome").agg(
+        F.count(F.lit(1)).alias("pages"), F.count_distinct("cnpj").alias("ids")
+    )
+
+
 def metro_items_by_region(sheet_rows: DataFrame, metro_clean: DataFrame, catalog: str = "v2") -> DataFrame:
     """Item lines, distinct valid companies and rows per metro region of the declared place."""
     keyed = sheet_rows.select(

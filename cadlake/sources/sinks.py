@@ -80,7 +80,7 @@ CSV_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss",
 }
 
-BOM = "﻿"
+BOM = "\ufeff"  # UTF-8 byte order mark, written before the first header cell
 
 
 def write_csv(df: DataFrame, path: str, sep: str = ";", bom: bool = False, skip_empty: bool = False) -> bool:

@@ -245,6 +245,19 @@ def test_page_extractors(spark):
     assert [(r["page_id"], r["razao_social"], r["municipio"], r["uf"]) for r in lin] == [(3, "X", "CURITIBA", "PR")]
 
 
+def test_page_outcomes(spark):
+    from cadlake.sources.tables import REGISTRY_PAGES
+    from helpers import T0
+
+    # Made-up registry pages for the test.
+    rows = [(1, "receita_federal", "1", 200, "<p>Razao Social: A</p>", T0), (2, "receita_federal", "2", 200, "<p>CNPJ nao foi encontrado</p>", T0),
+            (3, "sintegra", "3", 200, "<pre>MUNICIPIO: X</pre>", T0), (4, "sintegra", "4", None, None, T0),
+            (5, "sintegra", "5", 404, "gone", T0), (6, "receita_federal", "6", 503, None, T0), (7, "sintegra", "7", 200, None, T0)]
+    got = {r["page_id"]: (r["outcome"], r["retryable"]) for r in page_src.classify_pages(spark.createDataFrame(rows, REGISTRY_PAGES)).collect()}
+    assert got == {1: ("found", False), 2: ("not_found", False), 3: ("no_name", False), 4: ("error", True),
+                   5: ("not_found", False), 6: ("http_error", True), 7: ("no_name", False)}
+
+
 def test_quality_summary_on_no_rows(spark):
     empty = spark.createDataFrame([], "Status string, Validacao_Municipio string, Match_UF string, Regiao_Metropolitana string")
     r = stats.quality_summary(empty).collect()[0]

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import unicodedata
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,6 +73,24 @@ def _build_tables():
 
 _FOLD_FROM, _FOLD_TO, _MULTI, _SPACE_CLASS = _build_tables()
 _MULTI_CLASS = _char_class([ord(a) for a, _ in _MULTI])
+
+
+def _sql_string(v: str) -> str:
+    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+# The expansion table as one SQL map literal, so building an expression costs
+# one call into the JVM instead of one per entry.
+_MULTI_MAP_SQL = "map(" + ", ".join(f"{_sql_string(a)}, {_sql_string(b)}" for a, b in _MULTI) + ")"
+_multi_tables: dict[int, Column] = {}
+
+
+def _multi_table() -> Column:
+    """The expansion map as a column, parsed once per Spark context."""
+    key = id(SparkContext._active_spark_context)
+    if key not in _multi_tables:
+        _multi_tables[key] = F.expr(_MULTI_MAP_SQL)
+    return _multi_tables[key]
 _TRIM_PATTERN = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 # Text made only of ASCII letters, digits and punctuation needs no folding
 # beyond trim and upper-case.
@@ -94,7 +113,7 @@ def _expand_multi(c: Column) -> Column:
     One literal map lookup per character, taken only by the rare strings that
     hold such a character, keeps the expression small whatever the table size.
     """
-    table = F.create_map(*[F.lit(x) for pair in _MULTI for x in pair])
+    table = _multi_table()
     expanded = F.array_join(F.transform(F.split(c, ""), lambda ch: F.coalesce(F.try_element_at(table, ch), ch)), "")
     return F.when(c.rlike(_MULTI_CLASS), expanded).otherwise(c)
 

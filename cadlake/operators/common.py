@@ -14,11 +14,15 @@ shuffles both sides and adaptive execution splits skewed keys.
 
 from __future__ import annotations
 
+import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadlake.sources.sinks import checkpoint_dir
+
 # Largest derived lookup table (rows) that is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
 # Largest fixed dimension table (estimated bytes) that is broadcast: official
@@ -61,12 +65,17 @@ def broadcast_dimension(df: DataFrame, max_bytes: int = MAX_DIMENSION_BYTES) ->
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and read it back.
+    """Write ``df`` as a Parquet table in the session's checkpoint folder and read it back.
 
     Used for derived tables that are read by more than one later step and
-    for measuring a lookup before deciding how to join it.
+    for measuring a lookup before deciding how to join it. The result no
+    longer depends on its lineage, so a lost executor re-reads the table
+    instead of recomputing it, and the plan is computed exactly once.
     """
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "cadlake-lookups", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def lookup_join(

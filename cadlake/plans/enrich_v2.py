@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cadlake.functions.ids import mask_cnpj
 from cadlake.functions.text import fold, upper_trim
-from cadlake.operators.common import first_per_key
+from cadlake.operators.common import first_per_key, materialize
 from cadlake.operators.geo import CITY, UF, attach_city_and_metro
 from cadlake.operators.ids import valid_id_rows
 from cadlake.sources.registry import RECORD_FIELDS, resolved_records
@@ -84,7 +84,9 @@ def enrich_rows_v2(
     """
     joined = rows.join(records_by_id(responses), ["cnpj_limpo"], "left")
     keyed = joined.withColumn(UF, upper_trim(F.col("r_uf"))).withColumn(CITY, fold(F.col("r_municipio")))
-    located = attach_city_and_metro(keyed, gazetteer, metro_clean, "v2")
+    # One row per ID: written once, then both the city lookup keys and the
+    # report are read from it instead of recomputing the join.
+    located = attach_city_and_metro(materialize(keyed), gazetteer, metro_clean, "v2")
 
     found = F.col("r_fonte").isNotNull()
     final_city = F.coalesce(F.col("cidade"), F.col("r_municipio"))

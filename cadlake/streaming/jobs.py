@@ -89,19 +89,23 @@ def stream_enrich_v2(
 
     Per micro-batch: fold the batch into the first-row-per-ID state, enrich
     only the IDs that are new or whose first row moved earlier, and upsert
-    them into the report. ``on_report(report)`` runs after every commit.
+    them into the report. Both steps are idempotent, so a batch replayed
+    after a stop gives the same report. ``on_report(report)`` runs after
+    every commit.
     """
     state = VersionedTable(spark, f"{name}/first_rows")
     report = VersionedTable(spark, f"{name}/report")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        held = state.read()
-        merged = state.commit(merge_first_rows(held, batch), {"epoch": epoch})
-        changed = merged if held is None else merged.join(
-            held.select("cnpj_limpo", "row_ord"), ["cnpj_limpo", "row_ord"], "left_anti"
+        merged = state.commit(merge_first_rows(state.read(), batch), {"epoch": epoch})
+        # IDs whose first row is not yet in the report: compared with the
+        # report, not with the previous state, so replaying a batch after a
+        # stop between the two commits still enriches them.
+        current = report.read()
+        changed = merged if current is None else merged.join(
+            current.select("cnpj_limpo", "row_ord"), ["cnpj_limpo", "row_ord"], "left_anti"
         )
         rows = enrich_rows_v2(changed, responses, gazetteer, metro_clean, as_of)
-        current = report.read()
         if current is not None:
             rows = current.join(changed.select("cnpj_limpo"), ["cnpj_limpo"], "left_anti").unionByName(rows)
         out = report.commit(rows, {"epoch": epoch})

@@ -162,3 +162,23 @@ def test_workbooks_bind_headers_land_rows_and_skip_landed(spark):
     again = workbooks.ingest_workbooks(spark, more, table_name).orderBy("row_ord").collect()
     assert [(r["path"], r["sheet_row"]) for r in again] == [("in/0first.xlsx", 2)] + [(r["path"], r["sheet_row"]) for r in landed]
     assert len({r["row_ord"] for r in again}) == len(again)
+
+
+def test_stream_enrich_replay_after_stop_between_commits(spark, odd_dir):
+    from cadlake.sources.versioned import VersionedTable
+
+    sheet = read_table(spark, odd_dir, "sheet_rows")
+    resp = read_table(spark, odd_dir, "registry_responses")
+    gaz = load_gazetteer(read_table(spark, odd_dir, "city_lists"))
+    cat = metro_catalog_clean(read_table(spark, odd_dir, "metro_catalog"))
+    folder, tables = _split_to_folder(spark, sheet, 2, "row_ord")
+    state = name()
+    _land(folder, tables, 1)
+    streams.stream_enrich_v2(spark, folder, resp, gaz, cat, state)
+    # The next batch's state commit lands, then the run stops before the report commit.
+    first_rows = VersionedTable(spark, f"{state}/first_rows")
+    first_rows.commit(streams.merge_first_rows(first_rows.read(), sheet), {"epoch": 1})
+    _land(folder, tables, 2)
+    out = streams.stream_enrich_v2(spark, folder, resp, gaz, cat, state)
+    cols = ["row_ord", "cnpj_limpo", "Fonte_V2"]
+    assert rows_of(out, cols) == rows_of(enrich_v2.enrich_report_v2(sheet, resp, gaz, cat), cols)

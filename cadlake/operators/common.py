@@ -6,10 +6,11 @@ before the shuffle: each map task forwards at most one row per key, so a hot
 key that holds a third of all rows still moves only one row per task.
 
 ``lookup_join`` joins a large fact table to a derived lookup table. The lookup
-is materialised once in the session's checkpoint folder (cutting lineage, so a
-lost executor does not recompute it from the facts) and measured; it is
-broadcast only when its row count is within a stated bound, otherwise Spark
-shuffles both sides and adaptive execution splits skewed keys.
+is written once as Parquet in the session's checkpoint folder (cutting
+lineage, so a lost executor re-reads it instead of recomputing it from the
+facts) and counted; it is broadcast only when its row count is within a
+stated bound, otherwise Spark shuffles both sides and adaptive execution
+splits skewed keys.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from cadlake.sources.sinks import checkpoint_dir
 
-# Largest derived lookup table (rows) that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest derived lookup table (rows) that is broadcast to every executor:
+# a few short strings per row, so about 50 MB at the bound.
+MAX_BROADCAST_ROWS = 500_000
 # Largest fixed dimension table (estimated bytes) that is broadcast: official
 # city lists and metro catalogs hold a few thousand rows, well under 1 MB.
 MAX_DIMENSION_BYTES = 64 * 1024 * 1024

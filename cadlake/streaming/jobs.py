@@ -154,6 +154,8 @@ def stream_pending_lookups(spark: SparkSession, sheet_path: str, responses_path:
 
     def on_rows(batch: DataFrame, epoch: int) -> None:
         if applied(candidates, epoch):
+            # A replayed batch: its counts are already in; make sure the list is too.
+            publish(epoch)
             return
         fresh = valid_id_rows(batch).groupBy(F.col("cnpj_limpo").alias("cnpj")).agg(
             F.count(F.lit(1)).alias("n_rows"), F.min("row_ord").alias("first_row_ord")

@@ -471,9 +471,15 @@ def ingest_workbooks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_registry_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Fold registry answers into the stored snapshot batch by batch."""
+    """Fold the answers that arrived since the last run into the stored snapshot.
+
+    Each run applies everything after the last recorded ``response_id`` as one
+    batch; any split of the answers into batches gives the same snapshot.
+    """
     t = _t(spark, root)
-    return snapshot.refresh_registry_snapshot(spark, t.registry_responses, _state_name("registry_snapshot", root))
+    return snapshot.refresh_registry_snapshot(
+        spark, t.registry_responses, _state_name("registry_snapshot", root), n_batches=1
+    )
 
 
 def append_results(spark: SparkSession, root: str) -> DataFrame:

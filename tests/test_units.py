@@ -318,3 +318,17 @@ def test_legacy_report_keeps_spellings_and_gates_by_state(spark, gaz):
     assert rep[2]["Match_UF"] == "NAO"
     assert (rep[3]["Validacao_Municipio"], rep[3]["Match_UF"], rep[3]["Status"]) == ("NAO", "SIM", "INATIVO")
     assert (rep[4]["Status"], rep[4]["UF_API"], rep[4]["Match_UF"]) == ("ERRO_CONSULTA", "N/A", "NAO")
+
+
+def test_v1_statistics_bundle_agrees_with_each_statistic(spark, odd_dir):
+    from cadlake import jobs
+
+    bundle = jobs.v1_batch_statistics(spark, odd_dir).collect()
+    by = {}
+    for r in bundle:
+        by.setdefault(r["section"], {})[r["name"]] = r["value"]
+    summary = jobs.quality_summary(spark, odd_dir).first().asDict()
+    assert by["summary"] == {k: (None if v is None else str(v)) for k, v in summary.items()}
+    assert by.get("top_activities", {}) == {r["cnae"]: str(r["n_rows"]) for r in jobs.top_activities(spark, odd_dir).collect()}
+    assert by.get("metro_distribution", {}) == {r["regiao"]: str(r["n_rows"]) for r in jobs.metro_distribution(spark, odd_dir).collect()}
+    assert len(by.get("state_discrepancies", {})) == jobs.state_discrepancies(spark, odd_dir).count()

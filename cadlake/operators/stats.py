@@ -77,12 +77,12 @@ def top_activities(report_v1: DataFrame, k: int = 10) -> DataFrame:
 
 def state_discrepancies(report_v1: DataFrame, n: int = 5) -> DataFrame:
     """The first ``n`` rows in input order whose declared state differs from the registered one."""
-    return (
-        report_v1.where(F.col("Match_UF") == "NAO")
-        .orderBy("row_ord")
-        .limit(n)
-        .select("row_ord", "CNPJ", "UF_Origem", "UF_API")
-    )
+    return preview_rows(report_v1.where(F.col("Match_UF") == "NAO"), n).select("row_ord", "CNPJ", "UF_Origem", "UF_API")
+
+
+def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in input order (``row_ord``), for a quick look at a sheet or report."""
+    return df.orderBy("row_ord").limit(n)
 
 
 def regional_stats(locations: DataFrame) -> DataFrame:

@@ -48,59 +48,69 @@ PARSED_SCHEMA = T.StructType([
 ])
 
 
-def _bindings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                header = read_sheet(bytes(content)).get(1, {})
-            except ValueError:
-                out.extend((path, role, None, None, "ilegivel") for role in ROLES)
-                continue
-            bound = resolve_roles(header)
-            status = "ok" if bound["cnpj"] else "sem_cnpj"
-            for role in ROLES:
-                b = bound[role]
-                out.append((path, role, b[0] if b else None, b[1] if b else None, status))
-        yield pd.DataFrame(out, columns=[f.name for f in BINDING_SCHEMA.fields])
-
-
-def resolve_columns(workbook_files: DataFrame) -> DataFrame:
-    """Per file and role: the bound header text and 0-based position, with the file status."""
+def _binding_rows(overrides: dict[str, str] | None):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    header = read_sheet(bytes(content)).get(1, {})
+                except ValueError:
+                    out.extend((path, role, None, None, "ilegivel") for role in ROLES)
+                    continue
+                bound = resolve_roles(header, overrides)
+                status = "ok" if bound["cnpj"] else "sem_cnpj"
+                for role in ROLES:
+                    b = bound[role]
+                    out.append((path, role, b[0] if b else None, b[1] if b else None, status))
+            yield pd.DataFrame(out, columns=[f.name for f in BINDING_SCHEMA.fields])
+
+    return run
+
+
+def resolve_columns(workbook_files: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
+    """Per file and role: the bound header text and 0-based position, with the file status.
+
+    ``overrides`` (role -> header text) replaces the alias search for a role.
+    """
     ship_package(workbook_files.sparkSession)
-    return workbook_files.select("path", "content").mapInPandas(_bindings, BINDING_SCHEMA)
+    return workbook_files.select("path", "content").mapInPandas(_binding_rows(overrides), BINDING_SCHEMA)
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _sheet_rows(overrides: dict[str, str] | None):
     cols = [f.name for f in PARSED_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            try:
-                cells = read_sheet(bytes(content))
-            except ValueError as e:
-                out.append((path, None, None, None, None, None, None, str(e)[:500]))
-                continue
-            bound = resolve_roles(cells.get(1, {}))
-            if bound["cnpj"] is None:
-                out.append((path, None, None, None, None, None, None, "no ID column"))
-                continue
-            positions = {role: (b[1] if b else None) for role, b in bound.items()}
-            for r in sorted(cells):
-                if r <= 1:
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            out = []
+            for path, content in zip(pdf["path"], pdf["content"]):
+                try:
+                    cells = read_sheet(bytes(content))
+                except ValueError as e:
+                    out.append((path, None, None, None, None, None, None, str(e)[:500]))
                     continue
-                row = cells[r]
-                if not any(v != "" for v in row.values()):
+                bound = resolve_roles(cells.get(1, {}), overrides)
+                if bound["cnpj"] is None:
+                    out.append((path, None, None, None, None, None, None, "no ID column"))
                     continue
-                vals = [row.get(positions[role]) if positions[role] is not None else None for role in ROLES]
-                out.append((path, r, *vals, None))
-        yield pd.DataFrame(out, columns=cols)
+                positions = {role: (b[1] if b else None) for role, b in bound.items()}
+                for r in sorted(cells):
+                    if r <= 1:
+                        continue
+                    row = cells[r]
+                    if not any(v != "" for v in row.values()):
+                        continue
+                    vals = [row.get(positions[role]) if positions[role] is not None else None for role in ROLES]
+                    out.append((path, r, *vals, None))
+            yield pd.DataFrame(out, columns=cols)
+
+    return run
 
 
-def parse_workbooks(workbook_files: DataFrame) -> DataFrame:
+def parse_workbooks(workbook_files: DataFrame, overrides: dict[str, str] | None = None) -> DataFrame:
     """Every data row of every file (``error`` NULL) plus one row per unusable file (``error`` set)."""
     ship_package(workbook_files.sparkSession)
-    return workbook_files.select("path", "content").mapInPandas(_rows, PARSED_SCHEMA)
+    return workbook_files.select("path", "content").mapInPandas(_sheet_rows(overrides), PARSED_SCHEMA)
 
 
 def file_order(paths: DataFrame) -> DataFrame:
@@ -124,7 +134,9 @@ def land_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_workbooks(spark: SparkSession, workbook_files: DataFrame, name: str) -> DataFrame:
+def ingest_workbooks(
+    spark: SparkSession, workbook_files: DataFrame, name: str, overrides: dict[str, str] | None = None
+) -> DataFrame:
     """Land new workbooks: rows table, quarantine of unusable files, manifest of landed files.
 
     Files already in the manifest with the same path and ``modified_at`` are
@@ -139,7 +151,7 @@ def ingest_workbooks(spark: SparkSession, workbook_files: DataFrame, name: str)
     if manifest is not None:
         todo = todo.join(manifest.select("path", "modified_at"), ["path", "modified_at"], "left_anti")
     run_id = uuid.uuid4().hex
-    parsed = parse_workbooks(todo).cache()
+    parsed = parse_workbooks(todo, overrides).cache()
     try:
         land_rows(parsed).withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(rows_path)
         parsed.where(F.col("error").isNotNull()).select("path", F.col("error").alias("reason")).withColumn(

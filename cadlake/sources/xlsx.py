@@ -118,12 +118,20 @@ ROLE_ALIASES = {
 }
 
 
-def resolve_roles(header: dict[int, str]) -> dict[str, tuple[str, int] | None]:
-    """Bind roles to header cells: first alias present wins; among headers folding alike, the last."""
+def resolve_roles(
+    header: dict[int, str], overrides: dict[str, str] | None = None
+) -> dict[str, tuple[str, int] | None]:
+    """Bind roles to header cells: first alias present wins; among headers folding alike, the last.
+
+    ``overrides`` maps a role to the header text to use for it, compared
+    after folding; it replaces the alias search for that role.
+    """
     by_key: dict[str, tuple[str, int]] = {}
     for pos in sorted(header):
         by_key[fold_header(header[pos])] = (header[pos], pos)
     bound: dict[str, tuple[str, int] | None] = {}
     for role, aliases in ROLE_ALIASES.items():
+        if overrides and role in overrides:
+            aliases = [overrides[role]]
         bound[role] = next((by_key[fold_header(a)] for a in aliases if fold_header(a) in by_key), None)
     return bound

@@ -182,3 +182,13 @@ def test_stream_enrich_replay_after_stop_between_commits(spark, odd_dir):
     out = streams.stream_enrich_v2(spark, folder, resp, gaz, cat, state)
     cols = ["row_ord", "cnpj_limpo", "Fonte_V2"]
     assert rows_of(out, cols) == rows_of(enrich_v2.enrich_report_v2(sheet, resp, gaz, cat), cols)
+
+
+def test_explicit_header_mapping_overrides_aliases(spark):
+    # Made-up spreadsheet for the test.
+    book = workbook({"Mapeamento": [["CNPJ", "Fornecedor", "Empresa"], ["11111111000111", "ACME", "other"]]})
+    files = _files(spark, [("in/x.xlsx", 0, book)])
+    bind = {r["role"]: (r["header"], r["position"]) for r in workbooks.resolve_columns(files, {"empresa": "fornecedor"}).collect()}
+    assert bind["empresa"] == ("Fornecedor", 1)
+    rows = workbooks.parse_workbooks(files, {"empresa": "Fornecedor"}).collect()
+    assert [(r["cnpj"], r["empresa"]) for r in rows] == [("11111111000111", "ACME")]

@@ -332,3 +332,8 @@ def test_v1_statistics_bundle_agrees_with_each_statistic(spark, odd_dir):
     assert by.get("top_activities", {}) == {r["cnae"]: str(r["n_rows"]) for r in jobs.top_activities(spark, odd_dir).collect()}
     assert by.get("metro_distribution", {}) == {r["regiao"]: str(r["n_rows"]) for r in jobs.metro_distribution(spark, odd_dir).collect()}
     assert len(by.get("state_discrepancies", {})) == jobs.state_discrepancies(spark, odd_dir).count()
+
+
+def test_preview_keeps_input_order(spark):
+    df = sheet(spark, [(i, str(i), None, None, None, None) for i in (9, 3, 7, 1, 5, 2)])
+    assert one_col(stats.preview_rows(df, 3), "row_ord") == [1, 2, 3]

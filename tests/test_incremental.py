@@ -192,3 +192,27 @@ def test_explicit_header_mapping_overrides_aliases(spark):
     assert bind["empresa"] == ("Fornecedor", 1)
     rows = workbooks.parse_workbooks(files, {"empresa": "Fornecedor"}).collect()
     assert [(r["cnpj"], r["empresa"]) for r in rows] == [("11111111000111", "ACME")]
+
+
+def test_report_csv_dialect_and_round_trip(spark, odd_dir):
+    import glob
+
+    from cadlake.sources.sinks import read_csv, write_csv
+
+    sheet = read_table(spark, odd_dir, "sheet_rows")
+    resp = read_table(spark, odd_dir, "registry_responses")
+    gaz = load_gazetteer(read_table(spark, odd_dir, "city_lists"))
+    cat = metro_catalog_clean(read_table(spark, odd_dir, "metro_catalog"))
+    report = enrich_v2.enrich_report_v2(sheet, resp, gaz, cat).select(*enrich_v2.REPORT_V2_COLUMNS)
+    out = os.path.join(tempfile.mkdtemp(prefix="csv-"), "report")
+    assert write_csv(report, out, sep=";", bom=True)
+    parts = sorted(glob.glob(os.path.join(out, "part-*.csv")))
+    with open(parts[0], "rb") as f:
+        head = f.readline()
+    assert head.startswith(b"\xef\xbb\xbf")
+    assert head[3:].decode("utf-8").rstrip("\r\n").split(";") == enrich_v2.REPORT_V2_COLUMNS
+    back = read_csv(spark, out, sep=";", bom=True)
+    assert back.columns == enrich_v2.REPORT_V2_COLUMNS
+    as_text = report.select([F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ["CNPJ_V2", "Razao_Social_V2", "Empresa_Original_V2"]])
+    assert rows_of(back, ["CNPJ_V2", "Razao_Social_V2", "Empresa_Original_V2"]) == rows_of(as_text)
+    assert not write_csv(report.limit(0), os.path.join(out, "empty"), sep=",", skip_empty=True)

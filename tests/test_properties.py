@@ -54,3 +54,28 @@ def test_mask_then_clean_returns_the_id_and_cleaning_is_idempotent(spark, ids, n
         assert r["back"] == r["d"]
         assert r["c1"] == r["c2"]
         assert r["t1"] == r["t"].strip()
+
+
+def test_flagship_report_does_not_depend_on_partitioning(spark, odd_dir):
+    from cadlake.plans import enrich_v2
+    from cadlake.sources.gazetteer import load_gazetteer, metro_catalog_clean
+    from cadlake.sources.tables import read_table
+
+    sheet = read_table(spark, odd_dir, "sheet_rows")
+    resp = read_table(spark, odd_dir, "registry_responses")
+    gaz = load_gazetteer(read_table(spark, odd_dir, "city_lists"))
+    cat = metro_catalog_clean(read_table(spark, odd_dir, "metro_catalog"))
+    a = enrich_v2.enrich_report_v2(sheet.repartition(7), resp.repartition(5), gaz, cat).collect()
+    b = enrich_v2.enrich_report_v2(sheet.coalesce(1), resp.coalesce(1), gaz, cat).collect()
+    assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_summary_laws(spark, sf0001, odd_dir):
+    from cadlake import jobs
+
+    for root in (sf0001, odd_dir):
+        s = jobs.quality_summary(spark, root).first()
+        assert s["completos"] + s["erros"] == s["validos"] + s["invalidos"] == s["uf_iguais"] + s["uf_diferentes"] == s["total"]
+        q = jobs.source_location_quality(spark, root).collect()
+        assert sum(r["companies"] for r in q) == jobs.dedupe_first(spark, root).count()
+        assert all(r["valid_city"] <= r["companies"] and r["metro"] <= r["companies"] for r in q)

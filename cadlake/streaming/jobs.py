@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from cadlake.sources.sinks import output_root
 from cadlake.sources.tables import SCHEMAS
 from cadlake.sources.versioned import VersionedTable
 
-FIRST_ROW_COLUMNS = ["cnpj_limpo", "row_ord", "empresa", "uf_preco", "municipio"]
+FIRST_ROW_FIELDS = ["row_ord", "empresa", "uf_preco", "municipio"]
 
 
 def stream_source_path(path: str) -> str:
@@ -40,10 +41,11 @@ def read_stream(spark: SparkSession, path: str, table: str, max_files_per_trigge
     return reader.parquet(stream_source_path(path))
 
 
-def run_to_end(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now through ``handler(batch_df, epoch)`` and stop."""
     query = (
         stream.writeStream.foreachBatch(handler)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -68,11 +70,29 @@ def stream_latest_responses(spark: SparkSession, responses_path: str, name: str)
     return table.read()
 
 
-def merge_first_rows(held: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """First sheet row per valid ID over the held state and a new batch of raw rows."""
-    fresh = valid_id_rows(batch).select(*FIRST_ROW_COLUMNS)
-    both = fresh if held is None else held.select(*FIRST_ROW_COLUMNS).unionByName(fresh)
-    return first_per_key(both, ["cnpj_limpo"], [F.col("row_ord")])
+def first_rows_stream(sheet_rows: DataFrame) -> DataFrame:
+    """Streaming first row per valid ID: ``cnpj_limpo`` and a struct ``first``.
+
+    A streaming aggregation: Spark's state store keeps the smallest row_ord
+    per ID, so each micro-batch touches only the state of the IDs it carries,
+    and a row that arrives late but sorts earlier replaces the held one.
+    """
+    return valid_id_rows(sheet_rows).groupBy("cnpj_limpo").agg(
+        F.min_by(F.struct(*FIRST_ROW_FIELDS), F.col("row_ord")).alias("first")
+    )
+
+
+def current_report(spark: SparkSession, log_path: str) -> DataFrame | None:
+    """The report held by an append-only log: per ID, the row of its smallest row_ord.
+
+    A micro-batch replayed after a stop appends the same rows again under
+    the same epoch; keeping one row per ID removes them.
+    """
+    try:
+        log = spark.read.parquet(log_path)
+    except AnalysisException:
+        return None
+    return first_per_key(log, ["cnpj_limpo"], [F.col("row_ord"), F.col("_epoch").desc()]).drop("_epoch")
 
 
 def stream_enrich_v2(
@@ -87,33 +107,28 @@ def stream_enrich_v2(
 ) -> DataFrame:
     """Enrich sheet rows as they arrive; the report holds one row per valid ID.
 
-    Per micro-batch: fold the batch into the first-row-per-ID state, enrich
-    only the IDs that are new or whose first row moved earlier, and upsert
-    them into the report. Both steps are idempotent, so a batch replayed
-    after a stop gives the same report. ``on_report(report)`` runs after
-    every commit.
+    The first row per ID is a streaming aggregation in update mode, so each
+    micro-batch hands over only the IDs it touched, with their current first
+    row. Those rows are enriched and appended to the report log tagged with
+    the epoch; the write per batch is proportional to the batch, not to the
+    report. ``on_report(report, epoch)`` runs after every batch.
     """
-    state = VersionedTable(spark, f"{name}/first_rows")
-    report = VersionedTable(spark, f"{name}/report")
+    log_path = os.path.join(output_root(spark), name, "report_log")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        merged = state.commit(merge_first_rows(state.read(), batch), {"epoch": epoch})
-        # IDs whose first row is not yet in the report: compared with the
-        # report, not with the previous state, so replaying a batch after a
-        # stop between the two commits still enriches them.
-        current = report.read()
-        changed = merged if current is None else merged.join(
-            current.select("cnpj_limpo", "row_ord"), ["cnpj_limpo", "row_ord"], "left_anti"
-        )
-        rows = enrich_rows_v2(changed, responses, gazetteer, metro_clean, as_of)
-        if current is not None:
-            rows = current.join(changed.select("cnpj_limpo"), ["cnpj_limpo"], "left_anti").unionByName(rows)
-        out = report.commit(rows, {"epoch": epoch})
+        rows = batch.select("cnpj_limpo", "first.*")
+        enriched = enrich_rows_v2(rows, responses, gazetteer, metro_clean, as_of)
+        enriched.withColumn("_epoch", F.lit(epoch)).write.mode("append").parquet(log_path)
         if on_report is not None:
-            on_report(out, epoch)
-
-    run_to_end(read_stream(spark, sheet_path, "sheet_rows"), process, checkpoint_of(spark, name))
-    return report.read()
+            on_report(current_report(spark, log_path), epoch)
+
+    firsts = first_rows_stream(read_stream(spark, sheet_path, "sheet_rows"))
+    run_to_end(firsts, process, checkpoint_of(spark, f"{name}/first_rows"), output_mode="update")
+    report = current_report(spark, log_path)
+    if report is None:
+        empty = spark.createDataFrame([], SCHEMAS["sheet_rows"]).withColumn("cnpj_limpo", F.lit(None).cast("string"))
+        report = enrich_rows_v2(empty.select("cnpj_limpo", *FIRST_ROW_FIELDS), responses, gazetteer, metro_clean, as_of)
+    return report
 
 
 def stream_quality_counts(

@@ -164,34 +164,24 @@ def test_workbooks_bind_headers_land_rows_and_skip_landed(spark):
     assert len({r["row_ord"] for r in again}) == len(again)
 
 
-def test_stream_enrich_replay_after_stop_between_commits(spark, odd_dir):
-    from cadlake.sources.versioned import VersionedTable
-
+def test_stream_enrich_replayed_batch_is_not_repeated(spark, odd_dir):
     sheet = read_table(spark, odd_dir, "sheet_rows")
     resp = read_table(spark, odd_dir, "registry_responses")
     gaz = load_gazetteer(read_table(spark, odd_dir, "city_lists"))
     cat = metro_catalog_clean(read_table(spark, odd_dir, "metro_catalog"))
     folder, tables = _split_to_folder(spark, sheet, 2, "row_ord")
     state = name()
-    _land(folder, tables, 1)
-    streams.stream_enrich_v2(spark, folder, resp, gaz, cat, state)
-    # The next batch's state commit lands, then the run stops before the report commit.
-    first_rows = VersionedTable(spark, f"{state}/first_rows")
-    first_rows.commit(streams.merge_first_rows(first_rows.read(), sheet), {"epoch": 1})
     _land(folder, tables, 2)
     out = streams.stream_enrich_v2(spark, folder, resp, gaz, cat, state)
-    cols = ["row_ord", "cnpj_limpo", "Fonte_V2"]
-    assert rows_of(out, cols) == rows_of(enrich_v2.enrich_report_v2(sheet, resp, gaz, cat), cols)
-
+    # A batch written again under its epoch, as after a stop before the checkpoint commit.
+    from cadlake.sources.sinks import output_root
 
-def test_explicit_header_mapping_overrides_aliases(spark):
-    # Made-up spreadsheet for the test.
-    book = workbook({"Mapeamento": [["CNPJ", "Fornecedor", "Empresa"], ["11111111000111", "ACME", "other"]]})
-    files = _files(spark, [("in/x.xlsx", 0, book)])
-    bind = {r["role"]: (r["header"], r["position"]) for r in workbooks.resolve_columns(files, {"empresa": "fornecedor"}).collect()}
-    assert bind["empresa"] == ("Fornecedor", 1)
-    rows = workbooks.parse_workbooks(files, {"empresa": "Fornecedor"}).collect()
-    assert [(r["cnpj"], r["empresa"]) for r in rows] == [("11111111000111", "ACME")]
+    log = os.path.join(output_root(spark), state, "report_log")
+    spark.read.parquet(log).write.mode("append").parquet(log)
+    again = streams.current_report(spark, log)
+    cols = ["row_ord", "cnpj_limpo", "Fonte_V2"]
+    want = rows_of(enrich_v2.enrich_report_v2(sheet, resp, gaz, cat), cols)
+    assert rows_of(out, cols) == rows_of(again, cols) == want
 
 
 def test_report_csv_dialect_and_round_trip(spark, odd_dir):

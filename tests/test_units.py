@@ -337,3 +337,15 @@ def test_v1_statistics_bundle_agrees_with_each_statistic(spark, odd_dir):
 def test_preview_keeps_input_order(spark):
     df = sheet(spark, [(i, str(i), None, None, None, None) for i in (9, 3, 7, 1, 5, 2)])
     assert one_col(stats.preview_rows(df, 3), "row_ord") == [1, 2, 3]
+
+
+def test_page_text_entities_and_odd_labels(spark):
+    # Made-up registry pages for the test.
+    labelled = ("<table><tr><td>Razao Social:</td><td>A &amp; B &lt;LTDA&gt; &amp;lt;</td></tr>"
+                "<tr><td>CEP:</td><td>   </td></tr><tr><td>UF:</td><td>SP</td></tr><tr><td>uf:</td><td>RJ</td></tr></table>")
+    lines = "<pre>RAZAO SOCIAL: FIRST\nrazao social: SECOND: PART\nUF PR\nMUNICIPIO sem valor\n</pre>"
+    pg = pages(spark, [(1, "receita_federal", "1", labelled), (2, "sintegra", "2", lines)])
+    lab = page_src.extract_labelled_fields(pg).first()
+    assert (lab["razao_social"], lab["cep"], lab["uf"]) == ("A & B <LTDA> &lt;", None, "SP")
+    lin = page_src.extract_line_fields(pg).first()
+    assert (lin["razao_social"], lin["municipio"], lin["uf"]) == ("PART", None, "PR")

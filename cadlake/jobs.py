@@ -79,6 +79,11 @@ def rejected_id_rows(spark: SparkSession, root: str) -> DataFrame:
     return write_table(ids.rejected_id_rows(_t(spark, root).sheet_rows), spark, "rejected_id_rows")
 
 
+def sheet_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five rows of every uploaded file, in input order."""
+    return stats.file_previews(_t(spark, root).sheet_rows)
+
+
 def dedupe_first(spark: SparkSession, root: str) -> DataFrame:
     """First sheet row per cleaned 14-digit ID."""
     return ids.dedupe_first(_t(spark, root).sheet_rows)

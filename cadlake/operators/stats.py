@@ -85,6 +85,20 @@ def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
     return df.orderBy("row_ord").limit(n)
 
 
+def file_previews(sheet_rows: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of every uploaded file, in input order, numbered 1..n per file.
+
+    A per-file top-n: Spark plans a partial window-group limit before the
+    shuffle, so a large file forwards at most ``n`` rows per task.
+    """
+    w = Window.partitionBy("source_file").orderBy("row_ord")
+    return (
+        sheet_rows.withColumn("preview_row", F.row_number().over(w))
+        .where(F.col("preview_row") <= n)
+        .select("source_file", "preview_row", "row_ord", "sheet_row", "cnpj", "empresa", "uf_preco", "municipio", "item")
+    )
+
+
 def regional_stats(locations: DataFrame) -> DataFrame:
     """Totals over location-enriched rows plus the per-region count map (counts rows)."""
     per_region = locations.groupBy("metropolitan_name").agg(

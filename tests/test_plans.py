@@ -38,6 +38,11 @@ def test_source_filter_reaches_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(source), EqualTo(source,fallback)" in plan or "EqualTo(source,fallback)" in plan
 
 
+def test_top_n_per_file_limits_before_the_shuffle(spark, sf0001):
+    plan = plan_text(jobs.sheet_preview(spark, sf0001))
+    assert plan.count("WindowGroupLimit") >= 2, plan
+
+
 def test_only_workbook_decoding_runs_python(spark, sf0001):
     assert "MapInPandas" in plan_text(jobs.resolve_columns(spark, sf0001))
 

@@ -79,3 +79,20 @@ def test_summary_laws(spark, sf0001, odd_dir):
         q = jobs.source_location_quality(spark, root).collect()
         assert sum(r["companies"] for r in q) == jobs.dedupe_first(spark, root).count()
         assert all(r["valid_city"] <= r["companies"] and r["metro"] <= r["companies"] for r in q)
+
+
+def test_city_normalization_ignores_case_accents_and_padding(spark, odd_dir):
+    from cadlake.operators import geo
+    from cadlake.sources.gazetteer import load_gazetteer
+    from cadlake.sources.tables import read_table
+
+    sheet = read_table(spark, odd_dir, "sheet_rows")
+    gaz = load_gazetteer(read_table(spark, odd_dir, "city_lists"))
+    base = {r["row_ord"]: r["cidade"] for r in geo.normalize_city(sheet, gaz).collect()}
+    for change in (
+        F.lower(F.col("municipio")),
+        F.concat(F.lit(" \t"), F.col("municipio"), F.lit("  ")),
+        fold(F.col("municipio")),
+    ):
+        variant = sheet.withColumn("municipio", change).withColumn("uf_preco", F.lower(F.col("uf_preco")))
+        assert {r["row_ord"]: r["cidade"] for r in geo.normalize_city(variant, gaz).collect()} == base

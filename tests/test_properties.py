@@ -96,3 +96,33 @@ def test_city_normalization_ignores_case_accents_and_padding(spark, odd_dir):
     ):
         variant = sheet.withColumn("municipio", change).withColumn("uf_preco", F.lower(F.col("uf_preco")))
         assert {r["row_ord"]: r["cidade"] for r in geo.normalize_city(variant, gaz).collect()} == base
+
+
+def test_rejected_and_valid_rows_partition_the_sheet(spark, odd_dir):
+    from cadlake.operators import ids
+    from cadlake.sources.tables import read_table
+
+    sheet = read_table(spark, odd_dir, "sheet_rows")
+    valid = {r[0] for r in ids.filter_valid_ids(sheet).select("row_ord").collect()}
+    rejected = {r[0] for r in ids.rejected_id_rows(sheet).select("row_ord").collect()}
+    assert not valid & rejected
+    assert valid | rejected == {r[0] for r in sheet.select("row_ord").collect()}
+
+
+def test_unusable_answers_never_change_the_snapshot(spark, odd_dir):
+    from cadlake.sources import registry
+    from cadlake.sources.tables import read_table
+
+    resp = read_table(spark, odd_dir, "registry_responses")
+    top = resp.agg(F.max("response_id")).first()[0]
+    # Made-up failed and corrupt answers, fetched later than everything else.
+    noise = resp.select(
+        (F.col("response_id") + F.lit(top + 1)).alias("response_id"), "source", "cnpj",
+        F.when(F.col("response_id") % 2 == 0, F.lit(500)).otherwise(F.lit(200)).alias("http_status"),
+        F.when(F.col("response_id") % 2 == 0, F.lit(None)).otherwise(F.lit('{"razao_social": "TRUNC')).alias("body"),
+        F.lit("made up").alias("error"),
+        (F.col("fetched_at") + F.expr("INTERVAL 400 DAYS")).alias("fetched_at"),
+    )
+    a = sorted(map(tuple, registry.latest_responses(resp).collect()))
+    b = sorted(map(tuple, registry.latest_responses(resp.unionByName(noise)).collect()))
+    assert a == b

@@ -13,7 +13,7 @@ from cadlake.operators import ids, lookup
 from cadlake.sources.tables import read_table
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_distinct_id_estimates(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     sheet = read_table(spark, root, "sheet_rows")
@@ -33,7 +33,7 @@ def test_distinct_id_estimates(spark, data_dir, folder):
             assert abs(r["ids_estimate"] - n_ids) <= 0.05 * n_ids
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
 def test_top_activity_estimates(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
     rows = lookup.lookup_with_fallback(read_table(spark, root, "sheet_rows"), read_table(spark, root, "registry_responses"))

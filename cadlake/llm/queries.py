@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadlake.llm import decontamination, mixing, sharding, simhash, toxicity
+from cadlake.llm import decontamination, exact_dedup, language_model, mixing, sharding, simhash, toxicity
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,15 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = toxicity.fit(docs, _table(spark, sf_dir, "labels"), learn_from=~held_out)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.score(model, F.col("text"), docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of equal texts, and whether it is the one that stays."""
+    return exact_dedup.exact_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log-probability, from a model that never saw a held-out seventh."""
+    held_out = language_model.kept_for_tests(F.col("doc_id"))
+    scored = language_model.log_likelihoods(_table(spark, sf_dir, "documents"), learn_from=~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])

@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,17 +34,19 @@ THRESHOLD = 0.3
 #: Words that address the reader, in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
     "you your yours yourself u ur du dich dir dein deine euch ihr tu toi te ton ta tes vous votre vos "
-    "tú ti tus usted ustedes vosotros".split()
+    "tú ti tus usted ustedes vosotros".encode().split()
 )
 #: Signs that stand for letters in disguised words.
 LOOKALIKES = str.maketrans("013457@$!", "oieastasi", "*._-")
 STEM_LENGTHS = (3, 5, 7)
 NEAR_WORDS = 5
 
-_WORD = re.compile(r"[^\W\d_]+")
-_MARK = re.compile(r"[^\w\s]")
-_CAPITAL = re.compile(r"[A-ZÀ-Þ]")
-_DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*._-]+[^\W\d_]+)+")
+_CAPITALS = string.ascii_uppercase.encode()
+_MARKS = string.punctuation.encode()
+#: Leaves letters, the bytes of characters beyond ASCII included, and turns all else into spaces.
+_LETTERS = bytes(b if b >= 128 or chr(b) in string.ascii_letters else 32 for b in range(256))
+_INNER_MARK = re.compile(r"[0-9@$!*._-]++(?=[^\W\d_])")
+_DISGUISED = re.compile(r"[^\W\d_]++(?:[0-9@$!*._-]++[^\W\d_]++)+")
 
 
 def kept_for_tests(doc_id: Column) -> Column:
@@ -50,36 +54,62 @@ def kept_for_tests(doc_id: Column) -> Column:
     return in_part(doc_id, 4, 2)
 
 
+def _words(lowered: str) -> list[bytes]:
+    return lowered.encode().translate(_LETTERS).split()
+
+
+def _disguised(lowered: str) -> list[bytes]:
+    """Words with signs between their letters, the signs read as the letters they stand for."""
+    inside = any(m.start() and lowered[m.start() - 1].isalpha() for m in _INNER_MARK.finditer(lowered))
+    return [x.translate(LOOKALIKES).encode() for x in _DISGUISED.findall(lowered)] if inside else []
+
+
 def terms_of(text: str) -> set[str]:
     """The distinct words of a text and their beginnings, the latter ending in an asterisk."""
-    words = set(_WORD.findall(text.lower()))
-    words.update(x.translate(LOOKALIKES) for x in _DISGUISED.findall(text.lower()))
-    return words | {w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) > n}
+    lowered = text.lower()
+    words = [w.decode(errors="replace") for w in {*_words(lowered), *_disguised(lowered)}]
+    return {*words, *(w[:n] + "*" for w in words for n in STEM_LENGTHS if len(w) > n)}
+
+
+class Lexicon:
+    """Terms with the weight of each."""
 
+    def __init__(self, terms: dict[str, float]) -> None:
+        self.terms = terms
+        self.__setstate__({"terms": terms})
 
-def features(text: str, lexicon: dict[str, float]) -> list[float]:
+    def __getstate__(self) -> dict:
+        return {"terms": self.terms}
+
+    def __setstate__(self, state: dict) -> None:
+        self.terms = state["terms"]
+        self.weight = lru_cache(maxsize=1 << 18)(self._weight)
+
+    def _weight(self, word: bytes) -> float:
+        """Zero for a word that is no term and begins like none."""
+        w = word.decode(errors="replace")
+        return max(self.terms.get(x, 0.0) for x in (w, *(w[:n] + "*" for n in STEM_LENGTHS if len(w) > n)))
+
+
+def features(text: str, lexicon: Lexicon) -> list[float]:
     """Numbers that describe a text; all are defined for an empty one."""
-    words = _WORD.findall(text.lower())
-    disguised = _DISGUISED.findall(text.lower())
-    n = len(words) + 1
-    weights = {}
-    for w in {*words, *(x.translate(LOOKALIKES) for x in disguised)}:
-        stem = max((lexicon.get(w[:k] + "*", 0.0) for k in STEM_LENGTHS if len(w) > k), default=0.0)
-        if (weight := max(lexicon.get(w, 0.0), stem)) > 0:
-            weights[w] = weight
+    data, lowered = text.encode(), text.lower()
+    words, disguised = _words(lowered), _disguised(lowered)
+    n, length = len(words) + 1, len(data) + 1
+    distinct = set(words)
+    weights = {w: x for w in distinct.union(disguised) if (x := lexicon.weight(w))}
     hits = [i for i, w in enumerate(words) if w in weights] if weights else []
-    strong = sorted(weights.values(), reverse=True)[:3] + [0.0] * 3
-    reader = [i for i, w in enumerate(words) if w in SECOND_PERSON]
+    readers = [i for i, w in enumerate(words) if w in SECOND_PERSON] if not SECOND_PERSON.isdisjoint(distinct) else []
     near = 0
-    if hits and reader:
-        at = np.searchsorted(reader, hits)
-        low, high = np.array([-(10**9), *reader])[at], np.array([*reader, 10**9])[at]
-        near = int((np.minimum(np.array(hits) - low, high - np.array(hits)) <= NEAR_WORDS).sum())
-    length, letters = len(text) + 1, sum(map(len, words)) + 1
+    if hits and readers:
+        at = np.searchsorted(readers, hits)
+        before, after = np.array([-(10**9), *readers])[at], np.array([*readers, 10**9])[at]
+        near = int((np.minimum(np.array(hits) - before, after - np.array(hits)) <= NEAR_WORDS).sum())
+    strong = sorted(weights.values(), reverse=True)[:3] + [0.0] * 3
+    rate = lambda signs: (len(data) - len(data.translate(None, signs))) / length
     return [
-        len(hits) / n, math.log1p(len(hits)), len(weights), sum(weights.values()) / math.sqrt(n),
-        strong[0], strong[1], strong[2], len(reader) / n, near / n, math.log1p(near),
-        len(_CAPITAL.findall(text)) / letters, len(_MARK.findall(text)) / length, text.count("!") / length,
+        len(hits) / n, math.log1p(len(hits)), len(weights), sum(weights.values()) / math.sqrt(n), *strong[:3],
+        len(readers) / n, near / n, math.log1p(near), rate(_CAPITALS), rate(_MARKS), rate(b"!"),
         len(disguised) / n, math.log(n),
     ]
 
@@ -96,7 +126,7 @@ def _counter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> dict[str, float]:
+def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> Lexicon:
     """Terms whose odds are raised in toxic documents even at the low end of their error; weights are that end."""
     totals = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
     toxic, clean = ((n or 0) + 1 for n in totals)
@@ -106,13 +136,13 @@ def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> dict[str, flo
     error = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
     scored = counts.select("term", (odds - 1.5 * error).alias("weight"), "a").where("weight > 0.3")
     best = scored.orderBy(F.desc(F.col("weight") * F.sqrt("a")), "term").limit(most)
-    return {r.term: r.weight for r in best.toLocalIterator()}
+    return Lexicon({r.term: r.weight for r in best.toLocalIterator()})
 
 
 class ToxicityModel:
     """A fitted lexicon, its trees and their calibration."""
 
-    def __init__(self, lexicon: dict[str, float], x: np.ndarray, y: np.ndarray) -> None:
+    def __init__(self, lexicon: Lexicon, x: np.ndarray, y: np.ndarray) -> None:
         self.lexicon, self.constant = lexicon, None
         if len(np.unique(y)) < 2:
             self.constant = float(y.mean()) if len(y) else 0.0
@@ -147,7 +177,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, ro
     known = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
     texts = docs.select("doc_id", text_of(docs).alias("text"))
     sample = texts.join(F.broadcast(known), "doc_id").select("text", "toxic")
-    sample = settled(sample.groupBy(F.xxhash64("text").alias("key")).agg(F.max_by("text", "toxic").alias("text"), F.max("toxic").alias("toxic")))
+    distinct = sample.groupBy(F.xxhash64("text").alias("key"))
+    sample = settled(distinct.agg(F.max_by("text", "toxic").alias("text"), F.max("toxic").alias("toxic")))
     lexicon = learn_lexicon(sample)
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
 

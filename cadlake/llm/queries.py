@@ -5,10 +5,14 @@ Every function takes the session and the folder of the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadlake.llm import decontamination, exact_dedup, language_model, mixing, sharding, simhash, toxicity
+from cadlake.llm import archive, decontamination, exact_dedup, language_model, license_scan, mixing, sharding, simhash, toxicity
+from cadlake.llm import personal_data as forms
+from cadlake.sources.sinks import new_output_path
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -67,3 +71,38 @@ def document_likelihoods(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = language_model.kept_for_tests(F.col("doc_id"))
     scored = language_model.log_likelihoods(_table(spark, sf_dir, "documents"), learn_from=~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def page_archive(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's record, read back from a new archive of all pages."""
+    path = new_output_path(spark, "page_archive")
+    now = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+    archive.write_archive(_table(spark, sf_dir, "pages"), path, now)
+    records = archive.read_archive(spark, path)
+    refers_to = F.regexp_extract(archive.header_field("WARC-Refers-To"), "<urn:page:(.*)>", 1).cast("long")
+    return records.select(
+        "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        archive.base32_sha1(F.col("payload")).alias("payload_digest"),
+        archive.header_field("WARC-Type").alias("record_type"), refers_to.alias("refers_to"),
+        archive.header_field("WARC-Target-URI").alias("url"),
+    )
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's personal data: counts by kind, and all spans."""
+    found = forms.find_personal_data(_table(spark, sf_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != forms.CONTEXT_KIND)
+    kinds = F.transform("spans", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in forms.KINDS]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's licenses, by the notices in its text."""
+    found = license_scan.find_licenses(_table(spark, sf_dir, "documents"), license_scan.notices(spark))
+    names = F.array_join(F.transform("licenses", lambda x: x["license"]), ",")
+    return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), names.alias("names"), "licenses")

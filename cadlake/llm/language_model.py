@@ -30,7 +30,7 @@ from cadlake.llm.common import as_bytes, in_part, python_ready, settled, text_of
 
 #: The token that ends every document; no word contains a space.
 END = b" "
-#: Words sent to every worker; rarer ones are looked up by a join.
+#: Words sent to every worker, at most; rarer ones are looked up by a join.
 VOCABULARY = 200_000
 #: Frequent words, in classes of this size, with an inner softmax of their own.
 FREQUENT, CLASS_WORDS = 1_024, 32
@@ -296,6 +296,21 @@ class LanguageModel:
         return out
 
 
+def _least_count(counts: DataFrame, most: int) -> int:
+    """The smallest count that at most ``most`` words reach.
+
+    Only the numbers of words by count are gathered, which grow far more slowly
+    than the vocabulary: n different counts take n * n / 2 tokens at least.
+    """
+    words, least = 0, 1 << 62
+    for r in counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).toLocalIterator():
+        words += r.words
+        if words > most:
+            break
+        least = r["count"]
+    return least
+
+
 def fit(docs: DataFrame, rows: int = SAMPLE_ROWS, longest: int = SAMPLE_BYTES) -> tuple[LanguageModel, DataFrame, int, int]:
     """The model, the counts of all words, and the number of all and of distinct tokens.
 
@@ -310,8 +325,9 @@ def fit(docs: DataFrame, rows: int = SAMPLE_ROWS, longest: int = SAMPLE_BYTES) -
     texts = [tokens_of(r.text.encode()) for r in sample.toLocalIterator()]
     counts = word_counts(docs.select(text_of(docs)), Kinds(texts))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(VOCABULARY)
-    words = [(bytes(r.word), r["count"], r.kind) for r in top.collect()]
+    least = _least_count(counts, VOCABULARY)
+    top = counts.where(F.col("count") >= least).toLocalIterator()
+    words = sorted(((bytes(r.word), r["count"], r.kind) for r in top), key=lambda w: (-w[1], w[0]))
     return LanguageModel(words, total, distinct, texts), counts, total, distinct
 
 

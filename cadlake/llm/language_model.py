@@ -222,25 +222,35 @@ class LanguageModel:
         self.inputs = np.where(self.place >= 0, np.arange(size + 1), FREQUENT + self.class_of - self.groups)
         self.end = self.inputs[self.known.get(END, size)]
         self.log_count = np.log10(counts + 1)
-        mass = np.bincount(self.class_of, counts + 1)
-        self.log_share = np.where(self.place >= 0, 0.0, self.log_count - np.log10(mass)[self.class_of])
+        mass = np.bincount(self.class_of, counts + 1, self.rest + 1)
+        self.log_share = np.where(self.place >= 0, 0.0, self.log_count - np.log10(mass[self.class_of]))
         self.log_share[-1] = 0.0
         #: log10 of what the counts of words outside the vocabulary, each plus one, and one unseen word add up to.
         self.rest_mass = math.log10(total - counts.sum() + distinct - size + 1)
         self.network = GatedNetwork(FREQUENT + KINDS + 1, self.rest + 1, max(self.groups, 1))
+        # Before it learns anything, the network gives every word its share of the corpus.
+        start = self.network.weights
+        mass[self.rest] = 10**self.rest_mass
+        start["classes_bias"][:] = np.log(np.maximum(mass, 0.5))
+        start["words_bias"].ravel()[:frequent] = np.log(counts[:frequent] + 1)
+        start["words_bias"].ravel()[frequent:] = -30
         self._train([self.numbers(t) for t in texts])
 
     def numbers(self, tokens: list[bytes]) -> np.ndarray:
         """The tokens' places in the vocabulary; its length for words outside it."""
         return np.fromiter(map(self.known.get, tokens, repeat(len(self.known))), np.int32, len(tokens))
 
-    def _train(self, texts: list[np.ndarray], passes: int = 2) -> None:
-        """Documents follow each other in lanes; each update takes a window of all lanes."""
+    def _train(self, texts: list[np.ndarray], updates: int = 600) -> None:
+        """Documents follow each other in lanes; each update takes a window of all lanes.
+
+        The sample is read twice, and a small one more often, up to 20 times.
+        """
         if not texts:
             return
         tokens = np.concatenate(texts)
         lanes = max(1, min(LANES, len(tokens) // WINDOW))
         length = len(tokens) // lanes
+        passes = int(np.clip(updates * WINDOW // max(length, 1), 2, 20))
         fresh = np.zeros(len(tokens), dtype=bool)
         fresh[np.cumsum([0, *map(len, texts[:-1])])] = True
         before = np.where(fresh, self.end, self.inputs[np.roll(tokens, 1)])
@@ -286,8 +296,7 @@ class LanguageModel:
         for t in range(0, len(active), 64):
             states = []
             for a, b in pairwise(starts[t : t + 65].tolist()):
-                state = state[: b - a]
-                state[fresh[a:b]] = 0
+                state = np.where(fresh[a:b, None], np.float32(0), state[: b - a])
                 state = self.network.step(before[a:b], state)[2]
                 states.append(state)
             part = slice(starts[t], starts[t] + sum(map(len, states)))

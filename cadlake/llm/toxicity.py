@@ -189,7 +189,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, ro
 
     table = sample.select("key", "text", "toxic").mapInArrow(measure, "key long, toxic int, x array<double>").toArrow()
     table = table.sort_by("key")
-    x = np.array(table["x"].to_pylist(), dtype=float).reshape(len(table), -1)
+    x = np.array(table["x"].to_pylist(), dtype=float)
     return ToxicityModel(lexicon, x, table["toxic"].to_numpy().astype(float))
 
 

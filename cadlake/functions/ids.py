@@ -18,15 +18,16 @@ def strip_mask(c: Column) -> Column:
     return F.translate(trim_ws(c), "./-", "")
 
 
+def mask_by_position(text: Column) -> Column:
+    """``XX.XXX.XXX/XXXX-XX`` from a text of 14 characters, whatever they are."""
+    part = lambda start, length: F.substring(text, start, length)
+    return F.concat(part(1, 2), F.lit("."), part(3, 3), F.lit("."), part(6, 3), F.lit("/"), part(9, 4), F.lit("-"), part(13, 2))
+
+
 def mask_cnpj(original: Column) -> Column:
     """``XX.XXX.XXX/XXXX-XX`` when the ID cleans to 14 digits, else the original text."""
     d = digits_only(original)
-    masked = F.concat(
-        F.substring(d, 1, 2), F.lit("."), F.substring(d, 3, 3), F.lit("."),
-        F.substring(d, 6, 3), F.lit("/"), F.substring(d, 9, 4), F.lit("-"),
-        F.substring(d, 13, 2),
-    )
-    return F.when(F.length(d) == 14, masked).otherwise(original)
+    return F.when(F.length(d) == 14, mask_by_position(d)).otherwise(original)
 
 
 def cnpj_root(cleaned: Column) -> Column:

@@ -7,15 +7,11 @@ rule is defined by). Everything stays inside whole-stage codegen.
 
 Folding is: NULL to '', trim white space, compatibility decomposition (NFKD),
 drop combining marks, upper-case -- in that order.
-
-Known gap: characters whose decomposition expands to several characters are
-handled for the Latin, punctuation and letter-like blocks (below U+2500) and
-the Latin ligatures; Hangul syllables and CJK compatibility forms that expand
-are left as they are.
 """
 
 from __future__ import annotations
 
+import json
 import unicodedata
 
 from pyspark import SparkContext
@@ -49,7 +45,7 @@ def _char_class(code_points: list[int]) -> str:
 
 def _build_tables():
     single_from, single_to, multi = [], [], []
-    for cp in range(0xA0, 0x10000):
+    for cp in range(0xA0, 0x110000):
         if 0xD800 <= cp <= 0xDFFF:
             continue
         ch = chr(cp)
@@ -62,7 +58,7 @@ def _build_tables():
         if len(base) == 1:
             single_from.append(ch)
             single_to.append(base)
-        elif cp < 0x2500 or 0xFB00 <= cp <= 0xFB06:
+        else:
             multi.append((ch, base))
     marks = [chr(cp) for cp in range(0x110000) if unicodedata.combining(chr(cp))]
     spaces = [cp for cp in range(0x110000) if chr(cp).isspace()]
@@ -75,13 +71,9 @@ _FOLD_FROM, _FOLD_TO, _MULTI, _SPACE_CLASS = _build_tables()
 _MULTI_CLASS = _char_class([ord(a) for a, _ in _MULTI])
 
 
-def _sql_string(v: str) -> str:
-    return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-# The expansion table as one SQL map literal, so building an expression costs
-# one call into the JVM instead of one per entry.
-_MULTI_MAP_SQL = "map(" + ", ".join(f"{_sql_string(a)}, {_sql_string(b)}" for a, b in _MULTI) + ")"
+# The expansion table as one JSON literal, so building an expression costs one
+# call into the JVM, and the plan one node, instead of one per entry.
+_MULTI_JSON = json.dumps(dict(_MULTI))
 _multi_tables: dict[int, Column] = {}
 
 
@@ -89,8 +81,10 @@ def _multi_table() -> Column:
     """The expansion map as a column, parsed once per Spark context."""
     key = id(SparkContext._active_spark_context)
     if key not in _multi_tables:
-        _multi_tables[key] = F.expr(_MULTI_MAP_SQL)
+        _multi_tables[key] = F.from_json(F.lit(_MULTI_JSON), "map<string,string>")
     return _multi_tables[key]
+
+
 _TRIM_PATTERN = f"^{_SPACE_CLASS}+|{_SPACE_CLASS}+$"
 # Text made only of ASCII letters, digits and punctuation needs no folding
 # beyond trim and upper-case.

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,6 +372,29 @@ def export_report_csv(spark: SparkSession, root: str) -> DataFrame:
     return back.select("CNPJ_V2", "Razao_Social_V2", "Municipio_API_V2", "UF_API_V2", "Capital_Social_V2", "Fonte_V2")
 
 
+def enrich_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Uploaded workbooks straight to the flagship report: written as a table and as ';' CSV with BOM.
+
+    ``path`` and ``sheet_row`` name the row that each company was taken from.
+    """
+    t = _t(spark, root)
+    landed = ingest_workbooks(spark, root)
+    report = enrich_v2.enrich_report_v2(landed, t.registry_responses, _gaz(t), _metro(t), AS_OF)
+    origin = landed.select("row_ord", "path", "sheet_row")
+    columns = ["path", "sheet_row", "cnpj_limpo", *enrich_v2.REPORT_V2_COLUMNS]
+    out = write_table(report.join(origin, "row_ord").select(columns), spark, "workbook_report")
+    path = new_output_path(spark, "workbook_report_csv")
+    write_csv(out.select(*enrich_v2.REPORT_V2_COLUMNS), path, sep=";", bom=True)
+    return out
+
+
+def export_branches_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The other establishments of every queried company as ';' CSV, read back as text."""
+    path = new_output_path(spark, "branches_csv")
+    write_csv(branches.branch_report(expand_branches(spark, root)), path, sep=";")
+    return read_csv(spark, path, sep=";")
+
+
 def source_location_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per registry source, companies with a valid city, in a metro region and where the sheet says."""
     return enrich_v2.source_location_quality(report_v2(spark, root))
@@ -460,8 +482,8 @@ def approx_top_activities(spark: SparkSession, root: str) -> DataFrame:
 # --- incremental and streaming ------------------------------------------------------
 
 def _state_name(kind: str, root: str) -> str:
-    """Name of a stateful table for one input folder (state never mixes two inputs)."""
-    return f"{kind}/{hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]}"
+    """Name of a stateful table for one input folder, as its address is given (state never mixes two inputs)."""
+    return f"{kind}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 def resolve_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cadlake.functions.ids import mask_by_position, strip_mask
 from cadlake.functions.text import compose_address, trim_ws
 from cadlake.operators.ids import valid_id_rows
 from cadlake.sources.registry import fallback_groups
@@ -115,3 +116,16 @@ def filter_branches(
         if values:
             out = out.where(F.col(column).isin(list(values)))
     return out.select("cnpj_consultado", "cnpj", "tipo", "uf", "situacao")
+
+
+def branch_report(establishments: DataFrame) -> DataFrame:
+    """Expanded establishments as they are printed: IDs of 14 characters masked, missing values as ``N/A``.
+
+    A missing ``complemento`` prints empty.
+    """
+    stripped = strip_mask(F.col("cnpj"))
+    printed = {
+        "cnpj": F.when(F.length(stripped) == 14, mask_by_position(stripped)).otherwise(F.col("cnpj")),
+        "complemento": F.coalesce("complemento", F.lit("")),
+    }
+    return establishments.select([printed.get(c, F.coalesce(c, F.lit("N/A"))).alias(c) for c in establishments.columns])

@@ -5,12 +5,9 @@ written as ``row_number() == 1`` so Spark plans a partial ``WindowGroupLimit``
 before the shuffle: each map task forwards at most one row per key, so a hot
 key that holds a third of all rows still moves only one row per task.
 
-``lookup_join`` joins a large fact table to a derived lookup table. The lookup
-is written once as Parquet in the session's checkpoint folder (cutting
-lineage, so a lost executor re-reads it instead of recomputing it from the
-facts) and counted; it is broadcast only when its row count is within a
-stated bound, otherwise Spark shuffles both sides and adaptive execution
-splits skewed keys.
+``lookup_join`` joins a large fact table to a derived lookup table. Nothing is
+computed before a result is asked for; adaptive execution broadcasts a lookup
+that turns out small and splits hot keys of a large one.
 """
 
 from __future__ import annotations
@@ -24,9 +21,6 @@ from pyspark.sql import functions as F
 
 from cadlake.sources.sinks import checkpoint_dir
 
-# Largest derived lookup table (rows) that is broadcast to every executor:
-# a few short strings per row, so about 50 MB at the bound.
-MAX_BROADCAST_ROWS = 500_000
 # Largest fixed dimension table (estimated bytes) that is broadcast: official
 # city lists and metro catalogs hold a few thousand rows, well under 1 MB.
 MAX_DIMENSION_BYTES = 64 * 1024 * 1024
@@ -38,11 +32,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def checked_row_count(df: DataFrame, limit: int) -> int:
-    """Number of rows of ``df``, counting no further than ``limit + 1``."""
-    return df.limit(limit + 1).count()
-
-
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate of ``df`` in bytes, taken without running a job.
 
@@ -69,8 +58,8 @@ def broadcast_dimension(df: DataFrame, max_bytes: int = MAX_DIMENSION_BYTES) ->
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the session's checkpoint folder and read it back.
 
-    Used for derived tables that are read by more than one later step and
-    for measuring a lookup before deciding how to join it. The result no
+    Used for registry records that a row-level lookup joins: read from a table,
+    they get a shuffle of their own, so Spark can split a hot ID. The result no
     longer depends on its lineage, so a lost executor re-reads the table
     instead of recomputing it, and the plan is computed exactly once.
     """
@@ -80,15 +69,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """Join facts to a derived lookup keyed by ``on`` (unique keys in ``lookup``)."""
-    lookup = materialize(lookup)
-    if checked_row_count(lookup, max_broadcast_rows) <= max_broadcast_rows:
-        lookup = F.broadcast(lookup)
-    return facts.join(lookup, list(on), how)
+def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Left join of facts to a derived lookup with one row per ``on``."""
+    return facts.join(lookup, list(on), "left")

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadlake.functions.ids import digits_only, mask_cnpj, strip_mask
+from cadlake.functions.ids import digits_only, mask_by_position, strip_mask
 from cadlake.functions.json import is_json_object
-from cadlake.operators.common import first_per_key
+from cadlake.operators.common import first_per_key, materialize
 from cadlake.operators.ids import valid_id_rows
 from cadlake.sources.registry import PRIMARY, primary_records, resolved_records
 
@@ -50,7 +50,7 @@ def lookup_with_fallback(sheet_rows: DataFrame, responses: DataFrame) -> DataFra
         "cnae", "situacao", "capital_social",
     ).withColumnRenamed("fonte", "_src")
     rows = sheet_rows.select("row_ord", digits_only(F.col("cnpj")).alias("cnpj_limpo"))
-    joined = rows.join(rec, ["cnpj_limpo"], "left")
+    joined = rows.join(materialize(rec), ["cnpj_limpo"], "left")
     valid = F.length("cnpj_limpo") == 14
     label = F.create_map(*[F.lit(x) for kv in LOOKUP_LABELS.items() for x in kv])[F.col("_src")]
     status = (
@@ -118,7 +118,7 @@ def lookup_pages_with_fallback(sheet_rows: DataFrame, labelled: DataFrame, lines
     )
     joined = ids.join(best, ["cnpj_limpo"], "left")
     found = F.col("fonte").isNotNull()
-    formatted = F.when(F.length("cnpj_limpo") == 14, mask_cnpj(F.col("cnpj_limpo"))).otherwise(F.col("cnpj_limpo"))
+    formatted = F.when(F.length("cnpj_limpo") == 14, mask_by_position(F.col("cnpj_limpo"))).otherwise(F.col("cnpj_limpo"))
     return joined.select(
         "cnpj_limpo",
         formatted.alias("cnpj"),

@@ -17,20 +17,12 @@ from pyspark.sql import functions as F
 
 from cadlake.functions.ids import strip_mask
 from cadlake.functions.text import fold, trim_ws, upper_trim
-from cadlake.operators.common import first_per_key, materialize
+from cadlake.operators.common import first_per_key
 from cadlake.operators.compare import attach_state_valid
 from cadlake.operators.geo import CITY, UF, attach_city, attach_metro_contains
 from cadlake.plans.enrich_v2 import DEFAULT_AS_OF, as_of_literal, na, sim_nao
 from cadlake.sources.registry import primary_records
 
-REPORT_V1_COLUMNS = [
-    "row_ord", "CNPJ", "Empresa_Original", "UF_Origem", "Municipio_Origem", "Razao_Social",
-    "Nome_Fantasia", "Municipio_API", "UF_API", "Validacao_Municipio", "Regiao_Metropolitana",
-    "Match_UF", "Match_Municipio", "Logradouro", "Numero", "Bairro", "CEP", "CNAE", "CNAE_Codigo",
-    "Natureza_Juridica", "Status", "Data_Situacao", "Data_Consulta",
-]
-
-
 def enrich_report_v1(
     sheet_rows: DataFrame,
     responses: DataFrame,
@@ -47,9 +39,8 @@ def enrich_report_v1(
     rec = primary_records(responses, extra=True)
     rec = rec.select(F.col("cnpj").alias("_key"), F.lit(True).alias("_found"),
                      *[F.col(c).alias(f"r_{c}") for c in rec.columns if c != "cnpj"])
-    # One row per ID spelling: written once, then read by both city lookups.
-    joined = materialize(first.join(rec, ["_key"], "left"))
-    joined = attach_state_valid(joined, "r_uf", uf_states, "_state_ok")
+    joined = first.join(rec, ["_key"], "left")
+    joined = attach_state_valid(joined, F.col("r_uf"), uf_states, "_state_ok")
 
     city_keyed = joined.withColumn(UF, trim_ws(F.col("r_uf"))).withColumn(
         CITY, F.coalesce(F.upper(F.col("r_municipio")), F.lit(""))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadlake.functions.ids import cnpj_root, digits_only, strip_mask
 from cadlake.functions.text import activities_text, compose_address, trim_ws
+from cadlake.operators.common import materialize
 from cadlake.operators.compare import attach_state_valid
 from cadlake.operators.geo import CITY, UF, attach_city
 from cadlake.plans.enrich_v2 import sim_nao
@@ -31,7 +32,7 @@ def enrich_upload(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFr
     ids = rows.select("cnpj_limpo").where(F.col("cnpj_limpo").isNotNull()).distinct()
     rec = primary_records(responses).withColumnRenamed("cnpj", "cnpj_limpo")
     per_id = ids.join(rec, ["cnpj_limpo"], "inner")
-    per_id = attach_state_valid(per_id, "uf", uf_states, "_state_ok")
+    per_id = attach_state_valid(per_id, F.col("uf"), uf_states, "_state_ok")
     per_id = _validated_city(per_id, gazetteer).select(
         "cnpj_limpo", F.lit(True).alias("_found"), "razao_social", "municipio", "uf", "cnae",
         F.when(F.upper(F.col("situacao")) == "ATIVA", "ATIVO").otherwise("INATIVO").alias("_status"),
@@ -39,7 +40,7 @@ def enrich_upload(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFr
         (F.col("_state_ok") & F.col("cidade").isNotNull()).alias("_valid"),
         activities_text(F.col("cnaes_secundarios")).alias("cnaes_secundarios_txt"),
     )
-    joined = rows.join(per_id, ["cnpj_limpo"], "left")
+    joined = rows.join(materialize(per_id), ["cnpj_limpo"], "left")
     found = F.col("_found").isNotNull()
     uf_base = trim_ws(F.col("uf_preco"))
     return joined.select(

@@ -53,8 +53,3 @@ def metro_catalog_clean(metro_catalog: DataFrame) -> DataFrame:
     return first_per_key(keyed, ["catalog", "uf", "city"], [F.col("entry_id")]).select(
         "catalog", "uf", "city", "region"
     )
-
-
-def state_codes(uf_states: DataFrame) -> DataFrame:
-    """The official state codes, one column ``sigla``."""
-    return uf_states.select("sigla").distinct()

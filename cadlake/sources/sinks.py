@@ -2,7 +2,8 @@
 
 Outputs go under one shared folder: the session setting
 ``spark.cadlake.output.dir`` when given, else a ``cadlake`` folder inside the
-cluster's checkpoint folder (``spark.checkpoint.dir``). Every write goes to a
+folder that ``spark.checkpoint.dir`` names, so the next application finds what
+this one stored. Every write goes to a
 new, uniquely named path, so no run ever deletes or overwrites another run's
 files; tables that must be replaced in place keep a small pointer file that
 names their current version.
@@ -45,7 +46,8 @@ def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root
-    return os.path.join(checkpoint_dir(spark), "cadlake")
+    # Spark adds a folder of its own for each application, which the next one would not find.
+    return os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "cadlake")
 
 
 def new_output_path(spark: SparkSession, name: str) -> str:
@@ -105,6 +107,7 @@ def read_csv(spark: SparkSession, path: str, sep: str = ";", bom: bool = False)
     """Read files written by ``write_csv`` back, every column as text, empty fields as ''."""
     df = (
         spark.read.options(**CSV_OPTIONS)
+        .option("multiLine", "true")
         .option("sep", sep)
         .option("inferSchema", "false")
         .option("nullValue", None)

@@ -87,7 +87,7 @@ def _sheet_rows(overrides: dict[str, str] | None):
                 try:
                     cells = read_sheet(bytes(content))
                 except ValueError as e:
-                    out.append((path, None, None, None, None, None, None, str(e)[:500]))
+                    out.append((path, None, None, None, None, None, None, str(e)))
                     continue
                 bound = resolve_roles(cells.get(1, {}), overrides)
                 if bound["cnpj"] is None:

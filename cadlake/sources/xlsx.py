@@ -9,10 +9,12 @@ readable workbook raises ``ValueError``.
 from __future__ import annotations
 
 import io
+import lzma
 import posixpath
 import re
 import unicodedata
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 from decimal import Decimal, InvalidOperation
 
@@ -48,29 +50,41 @@ def _text_of(si) -> str:
 
 
 def read_sheet(content: bytes, preferred: str = "Mapeamento") -> dict[int, dict[int, str]]:
-    """Cells of sheet ``preferred`` if present, else the first sheet: {row: {col: text}}."""
+    """Cells of sheet ``preferred`` if present, else the first sheet: {row: {col: text}}.
+
+    Raises ValueError for a file that is damaged in any part that it needs.
+    """
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        sheets = wb.findall("m:sheets/m:sheet", NS)
-        if not sheets:
-            raise ValueError("workbook has no sheets")
-        chosen = next((s for s in sheets if s.get("name") == preferred), sheets[0])
-        rid = chosen.get(f"{{{NS['r']}}}id")
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        target = next(r.get("Target") for r in rels.findall("pr:Relationship", NS) if r.get("Id") == rid)
-        path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            shared = [_text_of(si) for si in sst.findall("m:si", NS)]
-        sheet = ET.fromstring(z.read(path))
-    except (zipfile.BadZipFile, KeyError, ET.ParseError, StopIteration, EOFError, OSError) as e:
+        return _cells(content, preferred)
+    except (
+        zipfile.BadZipFile, zlib.error, lzma.LZMAError, KeyError, IndexError, ET.ParseError, StopIteration, EOFError, OSError,
+        ValueError, ArithmeticError, NotImplementedError, RuntimeError,
+    ) as e:
         raise ValueError(f"unreadable workbook: {type(e).__name__}: {e}") from None
 
+
+def _cells(content: bytes, preferred: str) -> dict[int, dict[int, str]]:
+    z = zipfile.ZipFile(io.BytesIO(content))
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
+    sheets = wb.findall("m:sheets/m:sheet", NS)
+    if not sheets:
+        raise ValueError("workbook has no sheets")
+    chosen = next((s for s in sheets if s.get("name") == preferred), sheets[0])
+    rid = chosen.get(f"{{{NS['r']}}}id")
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+    target = next(r.get("Target") for r in rels.findall("pr:Relationship", NS) if r.get("Id") == rid)
+    path = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+    shared: list[str] = []
+    if "xl/sharedStrings.xml" in z.namelist():
+        sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
+        shared = [_text_of(si) for si in sst.findall("m:si", NS)]
+
     cells: dict[int, dict[int, str]] = {}
     next_row = 0
-    for row in sheet.iterfind("m:sheetData/m:row", NS):
+    # Rows are read one after the other and dropped, so no tree of the whole sheet is held.
+    for _, row in ET.iterparse(z.open(path)):
+        if row.tag != f"{{{NS['m']}}}row":
+            continue
         r = int(row.get("r") or next_row + 1)
         next_row = r
         out = cells.setdefault(r, {})
@@ -99,6 +113,7 @@ def read_sheet(content: bytes, preferred: str = "Mapeamento") -> dict[int, dict[
                     value = number_text(raw)
             if value is not None:
                 out[col] = value
+        row.clear()
     return cells
 
 

@@ -15,7 +15,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 #: Bytes of text handed to a Python worker at once. Long documents would
 #: otherwise meet in batches of a fixed number of rows.
-BATCH_BYTES = 4 * 1024 * 1024
+BATCH_BYTES = 6 * 1024 * 1024
 
 
 def settled(df: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.functions.text import activities_text, compose_address as address_expr, fold
-from cadlake.operators import branches, compare, geo, ids, lookup, rollup, stats, suppliers
-from cadlake.plans import append, enrich_v1, enrich_v2, locations, snapshot, upload
+from cadlake.operators import branches, compare, geo, groups, ids, lookup, repair, rollup, stats, suppliers
+from cadlake.plans import append, changes, enrich_v1, enrich_v2, locations, snapshot, upload
 from cadlake.sources import pages, registry, workbooks
 from cadlake.sources.gazetteer import load_gazetteer as gazetteer_of, metro_catalog_clean as clean_catalog
 from cadlake.sources.sinks import checkpoint_dir, new_output_path, read_csv, write_csv, write_table
@@ -275,6 +275,13 @@ def enrich_locations(spark: SparkSession, root: str) -> DataFrame:
     return locations.enrich_locations(t.sheet_rows, _gaz(t), t.metro_catalog)
 
 
+def enrich_table_locations(spark: SparkSession, root: str) -> DataFrame:
+    """Location checks of the places where companies are registered, beside their records."""
+    t = _t(spark, root)
+    records = registry.primary_records(t.registry_responses)
+    return locations.enrich_table_locations(records, _gaz(t), t.metro_catalog, city_column="municipio", uf_column="uf")
+
+
 def regional_stats(spark: SparkSession, root: str) -> DataFrame:
     """Location statistics over the location-enriched sheet."""
     return stats.regional_stats(enrich_locations(spark, root))
@@ -320,6 +327,12 @@ def company_profiles(spark: SparkSession, root: str) -> DataFrame:
     return upload.company_profiles(t.sheet_rows, t.registry_responses, _gaz(t), bstats)
 
 
+def supplier_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Sheet companies by group, with the establishments of each group that the sheets lack."""
+    t = _t(spark, root)
+    return groups.supplier_groups(t.sheet_rows, t.registry_responses)
+
+
 # --- roll-ups and suppliers --------------------------------------------------------
 
 def rollup_companies(spark: SparkSession, root: str) -> DataFrame:
@@ -395,6 +408,26 @@ def export_branches_csv(spark: SparkSession, root: str) -> DataFrame:
     return read_csv(spark, path, sep=";")
 
 
+def refresh_report(spark: SparkSession, root: str) -> DataFrame:
+    """The flagship report rerun from stored snapshots, with what changed since the middle of 2024."""
+    t = _t(spark, root)
+    out = changes.refresh_report(spark, t.sheet_rows, t.registry_responses, _gaz(t), _metro(t), as_of=AS_OF)
+    return out.select("cnpj_limpo", "row_ord", "CNPJ_V2", "Razao_Social_V2", "Municipio_API_V2", "UF_API_V2",
+                      "Situacao_Cadastral_V2", "Match_UF_V2", "Match_Municipio_V2", "Status_Busca_V2", "Fonte_V2",
+                      "mudanca", "campos_alterados")
+
+
+def correction_list(spark: SparkSession, root: str) -> DataFrame:
+    """Declared states and cities that contradict the registry, with the value to enter."""
+    return repair.correction_list(_t(spark, root).sheet_rows, report_v2(spark, root))
+
+
+def recover_rejected_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Proposed IDs for the sheet rows whose own ID cannot be used."""
+    t = _t(spark, root)
+    return repair.recover_rejected_ids(t.sheet_rows, t.registry_responses)
+
+
 def source_location_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per registry source, companies with a valid city, in a metro region and where the sheet says."""
     return enrich_v2.source_location_quality(report_v2(spark, root))
@@ -468,6 +501,14 @@ def enrich_upload(spark: SparkSession, root: str) -> DataFrame:
     return upload.enrich_upload(t.sheet_rows, t.registry_responses, _gaz(t), t.uf_states)
 
 
+def export_upload_csv(spark: SparkSession, root: str) -> DataFrame:
+    """The upload report as ';' CSV in input order, read back as text."""
+    t = _t(spark, root)
+    path = new_output_path(spark, "upload_csv")
+    write_csv(upload.upload_sheet(t.sheet_rows, t.registry_responses, _gaz(t), t.uf_states, AS_OF), path, sep=";")
+    return read_csv(spark, path, sep=";")
+
+
 def approx_distinct_ids_by_state(spark: SparkSession, root: str) -> DataFrame:
     """Sketch estimate of distinct valid IDs per declared state."""
     return stats.approx_distinct_ids_by_state(_t(spark, root).sheet_rows)

@@ -7,6 +7,9 @@ enriched once; only the row-level comparison runs per row.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from cadlake.functions.text import activities_text, compose_address, trim_ws
 from cadlake.operators.common import materialize
 from cadlake.operators.compare import attach_state_valid
 from cadlake.operators.geo import CITY, UF, attach_city
-from cadlake.plans.enrich_v2 import sim_nao
+from cadlake.plans.enrich_v2 import DEFAULT_AS_OF, sim_nao
 from cadlake.sources.registry import primary_records
 
 
@@ -26,11 +29,13 @@ def _validated_city(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return attach_city(keyed, gazetteer, folded=False).drop(UF, CITY)
 
 
-def enrich_upload(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFrame, uf_states: DataFrame) -> DataFrame:
-    """Every uploaded row with its record, city validation, state comparison and activities text."""
+def upload_rows(
+    sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFrame, uf_states: DataFrame, more: Sequence[str] = ()
+) -> DataFrame:
+    """Every uploaded row with its record, city validation, state comparison, activities text and the record's ``more`` fields."""
     rows = sheet_rows.select("row_ord", "cnpj", "uf_preco", strip_mask(F.col("cnpj")).alias("cnpj_limpo"))
     ids = rows.select("cnpj_limpo").where(F.col("cnpj_limpo").isNotNull()).distinct()
-    rec = primary_records(responses).withColumnRenamed("cnpj", "cnpj_limpo")
+    rec = primary_records(responses, extra=True).withColumnRenamed("cnpj", "cnpj_limpo")
     per_id = ids.join(rec, ["cnpj_limpo"], "inner")
     per_id = attach_state_valid(per_id, F.col("uf"), uf_states, "_state_ok")
     per_id = _validated_city(per_id, gazetteer).select(
@@ -39,6 +44,7 @@ def enrich_upload(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFr
         F.when(F.col("matriz_filial") == 1, "MATRIZ").otherwise("FILIAL").alias("matriz_filial"),
         (F.col("_state_ok") & F.col("cidade").isNotNull()).alias("_valid"),
         activities_text(F.col("cnaes_secundarios")).alias("cnaes_secundarios_txt"),
+        *more,
     )
     joined = rows.join(materialize(per_id), ["cnpj_limpo"], "left")
     found = F.col("_found").isNotNull()
@@ -53,9 +59,49 @@ def enrich_upload(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFr
         uf_base.alias("UF_Base"),
         sim_nao((uf_base != "") & (uf_base == F.col("uf"))).alias("Match_UF"),
         F.coalesce(F.col("cnaes_secundarios_txt"), F.lit("N/A")).alias("cnaes_secundarios_txt"),
+        *more,
     )
 
 
+def enrich_upload(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFrame, uf_states: DataFrame) -> DataFrame:
+    """Every uploaded row with its record, city validation, state comparison and activities text."""
+    return upload_rows(sheet_rows, responses, gazetteer, uf_states)
+
+
+#: Layout of the upload report that spreadsheet users get.
+UPLOAD_SHEET_COLUMNS = [
+    "cnpj", "cnpj_limpo", "cnpj_raiz", "razao_social", "nome_fantasia", "municipio", "uf", "logradouro", "numero",
+    "bairro", "complemento", "cep", "cnae", "cnae_codigo", "natureza_juridica", "status", "matriz_filial",
+    "data_consulta", "email", "telefone", "data_inicio_atividade", "capital_social", "porte", "Validacao_Municipio",
+    "UF_Base", "Match_UF", "cnaes_secundarios_txt",
+]
+
+
+def upload_sheet(
+    sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFrame, uf_states: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The upload report as it is printed: 27 text columns, one row per uploaded row, in input order.
+
+    Missing values print as ``N/A``, a missing ``complemento`` empty. An empty
+    email or company size counts as missing.
+    """
+    more = [
+        "nome_fantasia", "logradouro", "numero", "bairro", "complemento", "cep", "cnae_codigo", "natureza_juridica",
+        "email", "telefone", "data_inicio_atividade", "capital_social", "porte", "descricao_porte",
+    ]
+    rows = upload_rows(sheet_rows, responses, gazetteer, uf_states, more)
+    filled = lambda name: F.nullif(F.col(name), F.lit(""))
+    printed = {
+        "cnpj": trim_ws(F.col("cnpj")),
+        "complemento": F.coalesce("complemento", F.lit("")),
+        "data_consulta": F.lit(as_of.isoformat(timespec="seconds")),
+        "email": filled("email"),
+        "porte": F.coalesce(filled("descricao_porte"), filled("porte")),
+    }
+    text = lambda name: F.coalesce(printed.get(name, F.col(name)).cast("string"), F.lit("N/A")).alias(name)
+    return rows.orderBy("row_ord").select(*map(text, UPLOAD_SHEET_COLUMNS))
+
+
 def company_profiles(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFrame, stats: DataFrame) -> DataFrame:
     """One profile per distinct valid sheet ID with a primary record.
 

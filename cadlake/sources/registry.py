@@ -86,7 +86,7 @@ RECORD_FIELDS = [
     "data_inicio_atividade", "porte", "capital_social", "email", "telefone",
 ]
 # Fields only the primary source carries.
-PRIMARY_ONLY_FIELDS = ["matriz_filial", "cnaes_secundarios", "data_situacao", "cnpj_matriz"]
+PRIMARY_ONLY_FIELDS = ["matriz_filial", "cnaes_secundarios", "data_situacao", "cnpj_matriz", "descricao_porte"]
 
 
 def to_date_strict(c: Column) -> Column:
@@ -150,6 +150,7 @@ def primary_fields(p: Column) -> dict[str, Column]:
         "cnaes_secundarios": F.coalesce(p["cnaes_secundarios"], F.array().cast(T.ArrayType(ACTIVITY))),
         "data_situacao": p["data_situacao_cadastral"],
         "cnpj_matriz": p["cnpj_matriz"],
+        "descricao_porte": p["descricao_porte"],
     }
 
 
@@ -187,7 +188,7 @@ def primary_records(responses: DataFrame, extra: bool = False) -> DataFrame:
     """One typed company record per ID from its latest usable primary answer.
 
     With ``extra`` the primary-only fields (head-office flag, secondary
-    activities, situation date, head-office ID) are included.
+    activities, situation date, head-office ID, size in words) are included.
     """
     names = RECORD_FIELDS + (PRIMARY_ONLY_FIELDS if extra else ["matriz_filial", "cnaes_secundarios"])
     latest = latest_usable(responses, PRIMARY).select("cnpj", parse_primary(F.col("body")).alias("_pj"))

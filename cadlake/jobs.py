@@ -586,6 +586,14 @@ def stream_quality_counts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_branch_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Branch counts per queried company maintained by a stream over the answers."""
+    t = _t(spark, root)
+    return streams.stream_branch_stats(
+        spark, t.sheet_rows, table_path(root, "registry_responses"), _state_name("stream_branch_stats", root)
+    )
+
+
 def stream_pending_lookups(spark: SparkSession, root: str) -> DataFrame:
     """Fetch list maintained by streams over both sheet rows and answers."""
     _t(spark, root)

@@ -75,23 +75,32 @@ def _known_states(others: Column) -> Column:
     )
 
 
-def branch_stats(sheet_rows: DataFrame, lists: DataFrame) -> DataFrame:
-    """Per distinct valid ID: other establishments, active ones, branches, distinct states."""
+def establishment_counts(others: Column) -> list[Column]:
+    """How many other establishments a list holds, how many are active, are branches, and in how many states."""
+    counts = {
+        "establishments": others,
+        "active": F.filter(others, _is_active),
+        "branches": F.filter(others, lambda b: ~F.coalesce(b["head"], F.lit(False))),
+        "states": _known_states(others),
+    }
+    return [F.size(part).cast("long").alias(name) for name, part in counts.items()]
+
+
+def counts_of_sheet_ids(sheet_rows: DataFrame, counts: DataFrame) -> DataFrame:
+    """The ``counts`` of every distinct valid sheet ID, 0 for those without any."""
     ids = valid_id_rows(sheet_rows).select(F.col("cnpj_limpo").alias("cnpj_consultado")).distinct()
-    stats = lists.select(
-        "cnpj_consultado",
-        F.size("others").cast("long").alias("establishments"),
-        F.size(F.filter("others", _is_active)).cast("long").alias("active"),
-        F.size(F.filter("others", lambda b: ~F.coalesce(b["head"], F.lit(False)))).cast("long").alias("branches"),
-        F.size(_known_states(F.col("others"))).cast("long").alias("states"),
-    )
     zero = F.lit(0).cast("long")
-    return ids.join(stats, ["cnpj_consultado"], "left").select(
+    return ids.join(counts, ["cnpj_consultado"], "left").select(
         "cnpj_consultado",
         *[F.coalesce(F.col(c), zero).alias(c) for c in ("establishments", "active", "branches", "states")],
     )
 
 
+def branch_stats(sheet_rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """Per distinct valid ID: other establishments, active ones, branches, distinct states."""
+    return counts_of_sheet_ids(sheet_rows, lists.select("cnpj_consultado", *establishment_counts(F.col("others"))))
+
+
 def branch_facets(lists: DataFrame) -> DataFrame:
     """Sorted distinct states and situations of each group's other establishments."""
     situations = F.array_distinct(

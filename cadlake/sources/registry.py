@@ -233,15 +233,16 @@ def resolved_records(responses: DataFrame) -> DataFrame:
     )
 
 
+def company_groups(answers: DataFrame, *keep: str) -> DataFrame:
+    """Parent company name and establishment list in each usable fallback answer, with the columns to ``keep``."""
+    parsed = answers.select("cnpj", *keep, parse_fallback(F.col("body")).alias("_fj"))
+    company = F.col("_fj")["company"]
+    return parsed.select("cnpj", *keep, company["name"].alias("company_name"), company["branches"].alias("branches"))
+
+
 def fallback_groups(responses: DataFrame) -> DataFrame:
     """Per ID, the parent company name and establishment list of its latest usable fallback answer."""
-    latest = latest_usable(responses, FALLBACK).select("cnpj", parse_fallback(F.col("body")).alias("_fj"))
-    company = F.col("_fj")["company"]
-    return latest.select(
-        "cnpj",
-        company["name"].alias("company_name"),
-        company["branches"].alias("branches"),
-    )
+    return company_groups(latest_usable(responses, FALLBACK))
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadlake.operators.branches import counts_of_sheet_ids, establishment_counts, other_establishments
 from cadlake.operators.common import first_per_key
 from cadlake.operators.ids import valid_id_rows
 from cadlake.plans.enrich_v2 import DEFAULT_AS_OF, enrich_rows_v2, source_location_quality
 from cadlake.plans.snapshot import merge_snapshot
-from cadlake.sources.registry import PRIMARY
+from cadlake.sources.registry import FALLBACK, PRIMARY, company_groups, usable
 from cadlake.sources.sinks import output_root
 from cadlake.sources.tables import SCHEMAS
 from cadlake.sources.versioned import VersionedTable
@@ -144,6 +145,35 @@ def stream_quality_counts(
     return counts.read()
 
 
+def stream_branch_stats(spark: SparkSession, sheet_rows: DataFrame, responses_path: str, name: str) -> DataFrame:
+    """Branch counts of every sheet ID, kept current while fallback answers stream in.
+
+    The state store keeps the counts of each ID's latest answer. A micro-batch
+    appends the counts of the IDs it touched to the counts table, so its cost
+    follows the batch; readers take the last counts of each ID. A batch
+    replayed after a stop appends the same counts again, which changes nothing.
+    """
+    table = os.path.join(output_root(spark), name, "counts")
+
+    def publish(batch: DataFrame, epoch: int) -> None:
+        batch.select("cnpj_consultado", "counts.*", F.lit(epoch).alias("_epoch")).write.mode("append").parquet(table)
+
+    answers = read_stream(spark, responses_path, "registry_responses").where(F.col("source") == FALLBACK)
+    lists = company_groups(usable(answers), "fetched_at", "response_id")
+    others = other_establishments(F.col("cnpj"), F.coalesce(F.col("branches"), F.array()))
+    counts = F.struct(*establishment_counts(F.col("others")))
+    latest = lists.withColumn("others", others).groupBy(F.col("cnpj").alias("cnpj_consultado")).agg(
+        F.max_by(counts, F.struct("fetched_at", "response_id")).alias("counts")
+    )
+    run_to_end(latest, publish, checkpoint_of(spark, f"{name}/latest"), output_mode="update")
+    try:
+        stored = spark.read.parquet(table)
+    except AnalysisException:  # no answer has arrived yet
+        columns = "cnpj_consultado string, establishments long, active long, branches long, states long, _epoch long"
+        stored = spark.createDataFrame([], columns)
+    return counts_of_sheet_ids(sheet_rows, first_per_key(stored, ["cnpj_consultado"], [F.col("_epoch").desc()]))
+
+
 def stream_pending_lookups(spark: SparkSession, sheet_path: str, responses_path: str, name: str) -> DataFrame:
     """Fetch list kept current while sheet rows and registry answers both stream in.
 

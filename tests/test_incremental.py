@@ -121,6 +121,23 @@ def test_stream_pending_lookups_both_streams(spark, odd_dir):
     assert rows_of(out, ["cnpj", "n_rows", "first_row_ord"]) == rows_of(lookup.pending_lookups(sheet, resp))
 
 
+def test_stream_branch_stats_equal_the_batch(spark, odd_dir):
+    from cadlake.operators import branches
+
+    sheet = read_table(spark, odd_dir, "sheet_rows")
+    resp = read_table(spark, odd_dir, "registry_responses")
+    want = rows_of(branches.branch_stats(sheet, branches.branch_lists(sheet, resp)))
+    folder, tables = _split_to_folder(spark, resp, 3, "response_id")
+    state = name()
+    counts = streams.stream_branch_stats(spark, sheet, folder, state)
+    assert {r[1:] for r in rows_of(counts)} == {(0, 0, 0, 0)}
+    _land(folder, tables, 2)
+    streams.stream_branch_stats(spark, sheet, folder, state)
+    _land(folder, tables, 3)
+    for _ in range(2):
+        assert rows_of(streams.stream_branch_stats(spark, sheet, folder, state)) == want
+
+
 def _files(spark, items):
     t = dt.datetime(2024, 5, 1)
     return spark.createDataFrame(

@@ -47,19 +47,18 @@ def test_only_workbook_decoding_runs_python(spark, sf0001):
     assert "MapInPandas" in plan_text(jobs.resolve_columns(spark, sf0001))
 
 
-def test_lookup_join_beyond_the_bound_shuffles_and_agrees(spark):
+def test_lookup_join_of_a_large_lookup_shuffles_and_agrees(spark):
     from cadlake.operators.common import lookup_join
 
     facts = spark.range(0, 2000).selectExpr("id % 50 AS k", "id AS v")
     lookup = spark.range(0, 50).selectExpr("id AS k", "id * 10 AS w")
     small = lookup_join(facts, lookup, ["k"])
     assert "BroadcastHashJoin" in plan_text(small)
-    # Beyond the bound no hint is given; with Spark's own size threshold off
-    # as well, the join shuffles both sides.
+    # No hint forces a broadcast: with Spark's size threshold off, the join shuffles both sides.
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = lookup_join(facts, lookup, ["k"], max_broadcast_rows=10)
+        big = lookup_join(facts, lookup, ["k"])
         initial = big._jdf.queryExecution().sparkPlan().toString()
         assert "SortMergeJoin" in initial or "ShuffledHashJoin" in initial
         big_rows = sorted(map(tuple, big.collect()))

@@ -23,7 +23,9 @@ ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def test_fold_follows_compatibility_decomposition_in_all_of_unicode(spark):
-    samples = [chr(cp) for cp in range(0xA1, 0x110000, 37) if not 0xD800 <= cp <= 0xDFFF and not chr(cp).isspace()]
+    samples = [chr(cp) for cp in range(0xA1, 0x110000, 37) if not chr(cp).isspace()]
+    # Surrogates can't stand alone, and code points without a character here may have one in the JVM.
+    samples = [c for c in samples if unicodedata.category(c) not in ("Cs", "Cn")]
     # The runtimes know different letters of young scripts, so letters with two cases count only if they decompose.
     samples = [c for c in samples if c.upper() == c.lower() or unicodedata.normalize("NFKD", c) != c]
     samples += ["10㎡", "㈱ABC", "𝐀CME", "한국", "ﬁn"]

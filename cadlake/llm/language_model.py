@@ -91,7 +91,8 @@ def word_counts(texts: DataFrame, kinds: Kinds) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns, pa.repeat(kind, len(found))], ["word", "count", "kind"])
 
     counts = texts.mapInArrow(count, "word binary, count long, kind long")
-    most = F.max(F.struct("count", "kind"))["kind"].alias("kind")
+    # Count and kind in one number: Spark can aggregate numbers by hashing, but must sort for structs.
+    most = (F.max(F.col("count") * KINDS + F.col("kind")) % KINDS).alias("kind")
     return settled(counts.groupBy("word").agg(F.sum("count").alias("count"), most))
 
 

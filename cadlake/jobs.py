@@ -551,10 +551,11 @@ def refresh_registry_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def append_results(spark: SparkSession, root: str) -> DataFrame:
-    """Per-upload-date reports appended into one results table (re-runs replace)."""
+    """Reports of new and changed upload dates, appended into one results table (re-runs replace)."""
     t = _t(spark, root)
-    reports = append.batch_reports(t.sheet_rows, t.registry_responses, _gaz(t), _metro(t), AS_OF)
-    out = append.append_results(spark, reports, _state_name("batch_results", root))
+    out = append.append_results(
+        spark, t.sheet_rows, t.registry_responses, _gaz(t), _metro(t), _state_name("upload_results", root), AS_OF
+    )
     return out.select("batch_date", "cnpj_limpo", "row_ord", "CNPJ_V2", "UF_Origem_V2", "Match_UF_V2",
                       "Match_Municipio_V2", "Fonte_V2")
 

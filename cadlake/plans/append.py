@@ -1,11 +1,13 @@
 """Per-batch enrichment appended into one results table.
 
-A batch is the sheet rows uploaded on one calendar date. All batches are
-enriched in one distributed plan: rows are deduplicated per (batch, ID), so an
-ID seen in two batches appears once in each, exactly as separate runs would
-produce. Results are written under ``version=<v>`` and the
-current table keeps, per batch date, only the latest version, so appending a
-batch again replaces it instead of adding rows.
+A batch is the sheet rows uploaded on one calendar date. Rows are deduplicated
+per (batch, ID), so an ID seen in two batches appears once in each, exactly as
+separate runs would produce.
+
+A run enriches only the dates that are new or whose rows changed since they were
+last enriched, all in one distributed plan, and stores their reports as one
+version. A list of batches says which version of each date is current; it is
+written last, so a run that stops before leaves the results as they were.
 """
 
 from __future__ import annotations
@@ -13,9 +15,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.operators.common import first_per_key
@@ -23,34 +26,78 @@ from cadlake.operators.ids import valid_id_rows
 from cadlake.plans.enrich_v2 import DEFAULT_AS_OF, enrich_rows_v2
 from cadlake.sources.sinks import output_root
 
+BATCHES = "batch_date date, content decimal(38,0), version string"
+
+
+def _batch_date() -> Column:
+    return F.to_date("uploaded_at")
+
 
 def batch_reports(sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFrame, metro_clean: DataFrame,
                   as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The v2 report of every upload date's rows on their own, with ``batch_date``."""
-    rows = valid_id_rows(sheet_rows).withColumn("batch_date", F.to_date("uploaded_at"))
+    rows = valid_id_rows(sheet_rows).withColumn("batch_date", _batch_date())
     first = first_per_key(rows, ["batch_date", "cnpj_limpo"], [F.col("row_ord")]).select(
         "batch_date", "row_ord", "cnpj_limpo", "empresa", "uf_preco", "municipio"
     )
     return enrich_rows_v2(first, responses, gazetteer, metro_clean, as_of)
 
 
-def append_results(spark: SparkSession, reports: DataFrame, table_name: str) -> DataFrame:
-    """Append partial reports (with ``batch_date``) and return the current results."""
+def _contents(sheet_rows: DataFrame) -> DataFrame:
+    """(batch_date, content): a checksum of what each date's report is made from, in any order of rows."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in ("row_ord", "cnpj", "empresa", "uf_preco", "municipio")]
+    checksum = F.sum(F.xxhash64(*values).cast("decimal(20,0)")).cast("decimal(38,0)")
+    return sheet_rows.groupBy(_batch_date().alias("batch_date")).agg(checksum.alias("content"))
+
+
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def _current_batches(spark: SparkSession, root: str) -> DataFrame:
+    """(held_date, held_content, held_version) of every date's latest run."""
+    batches = _read(spark, os.path.join(root, "batches"))
+    if batches is None:
+        batches = spark.createDataFrame([], BATCHES)
+    latest = batches.groupBy("batch_date").agg(F.max_by("content", "version").alias("content"), F.max("version").alias("version"))
+    return latest.toDF("held_date", "held_content", "held_version")
+
+
+def append_results(
+    spark: SparkSession, sheet_rows: DataFrame, responses: DataFrame, gazetteer: DataFrame, metro_clean: DataFrame,
+    table_name: str, as_of: dt.datetime = DEFAULT_AS_OF, again: Collection[dt.date] = (),
+) -> DataFrame:
+    """Append the reports of new and changed upload dates and return the current results.
+
+    Dates in ``again`` are enriched once more though their rows are the same,
+    for example because new registry answers arrived. A date's new report
+    replaces its old one.
+    """
     root = os.path.join(output_root(spark), table_name)
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
-    # One folder per run; batch_date stays a column, so a run writes one file
-    # per task instead of one per task and date.
-    reports.withColumn("version", F.lit(version)).write.mode("append").partitionBy("version").parquet(root)
-    return current_results(spark, table_name)
+    held = _current_batches(spark, root)
+    found = _contents(sheet_rows).join(held, F.col("batch_date").eqNullSafe(F.col("held_date")), "left")
+    changed = ~F.col("content").eqNullSafe(F.col("held_content")) | F.col("batch_date").isin(list(again))
+    todo = [(r.batch_date, r.content) for r in found.where(changed).collect()]  # one row per calendar date
+    if todo:
+        due = _batch_date().isin([day for day, _ in todo if day])
+        due = due | _batch_date().isNull() if any(day is None for day, _ in todo) else due
+        version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + uuid.uuid4().hex[:6]
+        reports = batch_reports(sheet_rows.where(due), responses, gazetteer, metro_clean, as_of)
+        reports.write.parquet(os.path.join(root, "results", f"version={version}"))
+        batches = spark.createDataFrame([(*batch, version) for batch in todo], BATCHES)
+        batches.coalesce(1).write.mode("append").parquet(os.path.join(root, "batches"))
+    current = current_results(spark, table_name)
+    return batch_reports(sheet_rows, responses, gazetteer, metro_clean, as_of) if current is None else current
 
 
 def current_results(spark: SparkSession, table_name: str) -> DataFrame | None:
+    """The latest report of every upload date, or None before the first run."""
     root = os.path.join(output_root(spark), table_name)
-    try:
-        stored = spark.read.parquet(root)
-    except AnalysisException:
+    stored = _read(spark, os.path.join(root, "results"))
+    if stored is None:
         return None
-    latest = stored.select("batch_date", "version").distinct().groupBy("batch_date").agg(
-        F.max("version").alias("version")
-    )
-    return stored.join(latest, ["batch_date", "version"], "left_semi").drop("version")
+    same = F.col("batch_date").eqNullSafe(F.col("held_date")) & (F.col("version") == F.col("held_version"))
+    return stored.join(_current_batches(spark, root), same, "left_semi").drop("version")

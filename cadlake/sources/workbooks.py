@@ -4,7 +4,7 @@ Files are decoded in parallel: each Spark task parses its files' bytes with
 ``cadlake.sources.xlsx`` inside ``mapInPandas`` (there is no Spark reader for
 ``.xlsx``), emitting one output row per sheet row, so no workbook passes
 through the driver. Row order is made explicit: ``row_ord`` orders rows by
-path, then sheet row, from a distributed ranking of the paths.
+path, then sheet row, from ranks that sorted partitions give the paths.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 from pyspark.sql import types as T
 
-from cadlake.operators.common import first_per_key
+from cadlake.operators.common import first_per_key, materialize
 from cadlake.runtime import ship_package
 from cadlake.sources.sinks import output_root
 from cadlake.sources.xlsx import ROLE_ALIASES, read_sheet, resolve_roles
@@ -116,11 +116,15 @@ def parse_workbooks(workbook_files: DataFrame, overrides: dict[str, str] | None
 def file_order(paths: DataFrame) -> DataFrame:
     """``path, file_index``: 0-based rank of each distinct path.
 
-    The ranking window runs over one row per file (not per sheet row), so the
-    single ordered partition it needs stays small.
+    Sorted partitions number their own paths, and a window over one row per
+    partition adds up how many paths come before each.
     """
-    ranked = paths.select("path").distinct()
-    return ranked.select("path", (F.row_number().over(Window.orderBy("path")) - 1).alias("file_index"))
+    ordered = paths.select("path").distinct().repartitionByRange("path").sortWithinPartitions("path")
+    ordered = materialize(ordered.withColumn("at", F.monotonically_increasing_id()))
+    ordered = ordered.select("path", F.shiftright("at", 33).alias("part"), F.col("at").bitwiseAND(F.lit((1 << 33) - 1)).alias("place"))
+    before = F.sum("count").over(Window.orderBy("part")) - F.col("count")
+    starts = ordered.groupBy("part").count().select("part", before.alias("before"))
+    return ordered.join(starts, "part").select("path", (F.col("before") + F.col("place")).alias("file_index"))
 
 
 # A sheet holds at most 2**20 rows, so (file_index, sheet_row) packs into one long.

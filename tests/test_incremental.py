@@ -16,6 +16,7 @@ from cadlake.sources import registry, workbooks
 from cadlake.sources.gazetteer import load_gazetteer, metro_catalog_clean
 from cadlake.sources.tables import read_table
 from cadlake.streaming import jobs as streams
+from helpers import city_lists, metro, responses, sheet
 from xlsx_builder import workbook
 
 
@@ -46,18 +47,29 @@ def test_snapshot_batches_reruns_and_restart(spark, odd_dir):
     assert rows_of(resumed, snapshot.SNAPSHOT_COLUMNS) == want
 
 
-def test_append_replaces_a_rerun_batch(spark, odd_dir):
-    sheet = read_table(spark, odd_dir, "sheet_rows")
-    resp = read_table(spark, odd_dir, "registry_responses")
-    gaz = load_gazetteer(read_table(spark, odd_dir, "city_lists"))
-    cat = metro_catalog_clean(read_table(spark, odd_dir, "metro_catalog"))
-    reports = append.batch_reports(sheet, resp, gaz, cat)
+def test_append_enriches_only_new_dates_and_replaces_reruns(spark):
+    first, second = "11111111000111", "22222222000122"
+    day = dt.date(2024, 3, 1)
+    march = sheet(spark, [(1, first, "A", "SP", "X", None), (2, second, "B", "SP", "X", None), (3, first, "C", "SP", "X", None)])
+    april = march.where("row_ord = 1").withColumns(
+        {"row_ord": F.lit(9).cast("long"), "uploaded_at": F.lit(dt.datetime(2024, 4, 1)).cast("timestamp_ntz")}
+    )
+    gaz, cat = load_gazetteer(city_lists(spark, {"SP": ["X"]})), metro_catalog_clean(metro(spark, [(1, "v2", "SP", "RM", "Y")]))
+    old, new = (responses(spark, [(1, "primary", first, 200, {"razao_social": n, "uf": "SP"}, 0)]) for n in ("OLD", "NEW"))
     table_name = name()
-    once = rows_of(append.append_results(spark, reports, table_name))
-    twice = rows_of(append.append_results(spark, reports, table_name))
-    assert once == twice
-    keys = [(r[0], r[1]) for r in append.current_results(spark, table_name).select("batch_date", "cnpj_limpo").collect()]
-    assert len(keys) == len(set(keys))
+
+    def run(rows, answers, **how):
+        out = append.append_results(spark, rows, answers, gaz, cat, table_name, **how)
+        return {(r.batch_date.month, r.row_ord): r.Razao_Social_V2 for r in out.collect()}
+
+    once = run(march, old)
+    assert set(once) == {(3, 1), (3, 2)} and once[3, 1] == "OLD"
+    assert run(march, new) == once  # nothing changed in the sheet
+    both = run(march.union(april), new)
+    assert both == once | {(4, 9): "NEW"}
+    assert run(march.union(april), new, again=[day]) == both | {(3, 1): "NEW"}
+    # A changed date is replaced, rows that left it included.
+    assert set(run(march.where("row_ord = 2").union(april), new)) == {(3, 2), (4, 9)}
 
 
 def _split_to_folder(spark, df, parts: int, order_desc: str) -> tuple[str, list]:

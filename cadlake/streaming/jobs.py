@@ -72,15 +72,18 @@ def stream_latest_responses(spark: SparkSession, responses_path: str, name: str)
 
 
 def first_rows_stream(sheet_rows: DataFrame) -> DataFrame:
-    """Streaming first row per valid ID: ``cnpj_limpo`` and a struct ``first``.
+    """Streaming first row per valid ID, when it is new or changes: ``cnpj_limpo`` and a struct ``first``.
 
     A streaming aggregation: Spark's state store keeps the smallest row_ord
     per ID, so each micro-batch touches only the state of the IDs it carries,
-    and a row that arrives late but sorts earlier replaces the held one.
+    and a row that arrives late but sorts earlier replaces the held one. Each
+    row carries the time of its micro-batch, which the current one compares
+    with its own; IDs whose first row came earlier are not handed over again.
     """
-    return valid_id_rows(sheet_rows).groupBy("cnpj_limpo").agg(
-        F.min_by(F.struct(*FIRST_ROW_FIELDS), F.col("row_ord")).alias("first")
-    )
+    stamped = valid_id_rows(sheet_rows).withColumn("since", F.current_timestamp())
+    row = F.struct(*FIRST_ROW_FIELDS, "since")
+    firsts = stamped.groupBy("cnpj_limpo").agg(F.min_by(row, F.col("row_ord")).alias("first"))
+    return firsts.where(F.col("first.since") == F.current_timestamp())
 
 
 def current_report(spark: SparkSession, log_path: str) -> DataFrame | None:
@@ -109,22 +112,22 @@ def stream_enrich_v2(
     """Enrich sheet rows as they arrive; the report holds one row per valid ID.
 
     The first row per ID is a streaming aggregation in update mode, so each
-    micro-batch hands over only the IDs it touched, with their current first
-    row. Those rows are enriched and appended to the report log tagged with
+    micro-batch hands over only the IDs whose first row is new or changed.
+    Those rows are enriched and appended to the report log tagged with
     the epoch; the write per batch is proportional to the batch, not to the
     report. ``on_report(report, epoch)`` runs after every batch.
     """
     log_path = os.path.join(output_root(spark), name, "report_log")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("cnpj_limpo", "first.*")
+        rows = batch.select("cnpj_limpo", "first.*").drop("since")
         enriched = enrich_rows_v2(rows, responses, gazetteer, metro_clean, as_of)
         enriched.withColumn("_epoch", F.lit(epoch)).write.mode("append").parquet(log_path)
         if on_report is not None:
             on_report(current_report(spark, log_path), epoch)
 
     firsts = first_rows_stream(read_stream(spark, sheet_path, "sheet_rows"))
-    run_to_end(firsts, process, checkpoint_of(spark, f"{name}/first_rows"), output_mode="update")
+    run_to_end(firsts, process, checkpoint_of(spark, f"{name}/first_seen"), output_mode="update")
     report = current_report(spark, log_path)
     if report is None:
         empty = spark.createDataFrame([], SCHEMAS["sheet_rows"]).withColumn("cnpj_limpo", F.lit(None).cast("string"))

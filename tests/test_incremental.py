@@ -105,6 +105,23 @@ def test_stream_enrich_restart_and_late_rows(spark, odd_dir):
     assert rows_of(counts) == rows_of(enrich_v2.source_location_quality(batch))
 
 
+def test_stream_report_hands_over_an_id_only_when_its_first_row_changes(spark):
+    from cadlake.sources.sinks import output_root
+
+    first, second = "11111111000111", "22222222000122"
+    gaz, cat = load_gazetteer(city_lists(spark, {"SP": ["X"]})), metro_catalog_clean(metro(spark, [(1, "v2", "SP", "RM", "Y")]))
+    answers = responses(spark, [(1, "primary", first, 200, {"razao_social": "A"}, 0)])
+    arrivals = [[(5, first), (6, second)], [(7, first), (8, second)], [(3, first), (9, second)]]
+    tables = [sheet(spark, [(i, x, None, None, None, None) for i, x in rows]).toArrow() for rows in arrivals]
+    folder, state, logged = tempfile.mkdtemp(prefix="stream-src-"), name(), []
+    for upto in (1, 2, 3):
+        _land(folder, tables, upto)
+        out = streams.stream_enrich_v2(spark, folder, answers, gaz, cat, state)
+        logged.append(spark.read.parquet(os.path.join(output_root(spark), state, "report_log")).count())
+    assert logged == [2, 2, 3]
+    assert rows_of(out, ["row_ord", "cnpj_limpo"]) == [(3, first), (6, second)]
+
+
 def test_stream_snapshot_never_lets_an_older_answer_win(spark, odd_dir):
     resp = read_table(spark, odd_dir, "registry_responses")
     folder, tables = _split_to_folder(spark, resp, 4, "response_id")

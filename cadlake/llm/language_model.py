@@ -7,14 +7,16 @@ document they occur in, and all words outside the vocabulary form one class;
 inside these, words follow their counts in the corpus. The probabilities of all
 words, and of one that was never seen, add up to one.
 
-The network is small and learns, in numpy and by back-propagation through
-windows of fixed length, from a bounded sample. Word counts come from the whole
-training corpus. Scoring runs through documents side by side and carries the
-state from one window to the next, so no text is cut.
+Everything is learned from the whole training corpus. The network is small and
+learns in numpy, by back-propagation through windows of fixed length: in each
+round, every task reads its share of the documents, and the weights of all tasks
+are averaged. Learning and scoring run through documents side by side and carry
+the state from one window to the next, so no text is cut.
 """
 
 from __future__ import annotations
 
+import copy
 import heapq
 import math
 from collections import Counter, defaultdict
@@ -36,11 +38,13 @@ VOCABULARY = 200_000
 FREQUENT, CLASS_WORDS = 1_024, 32
 #: Kinds of documents that class the other words.
 KINDS = 8
-#: Documents that the network learns from, at most.
-SAMPLE_ROWS = 1_500
-#: Longest text among these, in bytes.
-SAMPLE_BYTES = 50_000
-HIDDEN, LANES, WINDOW = 24, 64, 24
+#: Frequent words whose shares tell these kinds apart.
+PROFILE_WORDS = 200
+HIDDEN, LANES, WINDOW = 24, 128, 24
+#: Parts of the corpus after each of which the weights of all tasks are averaged.
+ROUNDS = 4
+#: Tokens that a task should learn from at least; a smaller corpus is read several times.
+TASK_TOKENS = 600 * LANES * WINDOW
 
 
 def tokens_of(text: bytes) -> list[bytes]:
@@ -54,27 +58,43 @@ def kept_for_tests(doc_id: Column) -> Column:
 
 
 class Kinds:
-    """Kinds of documents, by k-means on how often they use the most frequent words."""
-
-    def __init__(self, texts: list[list[bytes]], kinds: int = KINDS, words: int = 200) -> None:
-        everything = Counter(chain.from_iterable(texts))
-        self.words = sorted(everything, key=lambda w: (-everything[w], w))[:words]
-        profile = np.array([self._profile(Counter(t)) for t in texts]).reshape(len(texts), len(self.words))
-        self.centres = profile[:1]
-        for _ in range(min(kinds, len(texts)) - 1):  # each new centre is the row farthest from all
-            far = np.min([((profile - c) ** 2).sum(axis=1) for c in self.centres], axis=0).argmax()
-            self.centres = np.concatenate([self.centres, profile[far : far + 1]])
-        for _ in range(10 if texts else 0):
-            near = np.argmin([((profile - c) ** 2).sum(axis=1) for c in self.centres], axis=0)
-            own = [profile[near == k] for k in range(len(self.centres))]
-            self.centres = np.array([x.mean(axis=0) if len(x) else c for x, c in zip(own, self.centres, strict=True)])
-
-    def _profile(self, counts: Counter) -> np.ndarray:
+    """Kinds of documents, by how often they use the most frequent words."""
+
+    def __init__(self, words: list[bytes], centres: np.ndarray) -> None:
+        self.words, self.centres = words, centres
+
+    def profile(self, counts: Counter) -> np.ndarray:
         found = np.array([counts[w] for w in self.words], dtype=float)
         return np.sqrt(found / max(found.sum(), 1))
 
     def of(self, counts: Counter) -> int:
-        return int(((self.centres - self._profile(counts)) ** 2).sum(axis=1).argmin()) if len(self.centres) else 0
+        return int(((self.centres - self.profile(counts)) ** 2).sum(axis=1).argmin()) if len(self.centres) else 0
+
+
+def learn_kinds(texts: DataFrame) -> Kinds:
+    """Kinds by k-means over all texts."""
+    # Slow to import, and not needed where tasks import this module.
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = Counter(chain.from_iterable(map(tokens_of, as_bytes(batch.column(0)))))
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "count"])
+
+    counts = texts.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    kinds = Kinds([bytes(r.word) for r in counts.orderBy(F.desc("count"), "word").limit(PROFILE_WORDS).collect()], np.empty((0, 0)))
+    if not kinds.words:
+        return kinds
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profiles = [kinds.profile(Counter(tokens_of(t))).astype(np.float32) for t in as_bytes(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array(profiles, pa.list_(pa.float32()))], ["profile"])
+
+    profiles = settled(texts.mapInArrow(measure, "profile array<float>")).select(array_to_vector("profile").alias("profile"))
+    found = KMeans(k=KINDS, maxIter=10, seed=0, featuresCol="profile").fit(profiles)
+    return Kinds(kinds.words, np.array(found.clusterCenters()))
 
 
 def word_counts(texts: DataFrame, kinds: Kinds) -> DataFrame:
@@ -137,7 +157,8 @@ class GatedNetwork:
         """One update from a window (steps x lanes); returns the state to carry on.
 
         ``words`` is the place within the class, or -1 where the inner softmax
-        doesn't apply; ``fresh`` marks steps that begin a document.
+        doesn't apply; ``fresh`` marks steps that begin a document. A class of
+        -1 marks steps after the end of a lane.
         """
         w, h, length = self.weights, self.hidden, len(inputs)
         before, gates, candidates, states = [], [], [], []
@@ -152,6 +173,7 @@ class GatedNetwork:
         goal, word = classes.ravel(), words.ravel()
         error = np.exp(_log_softmax(flat @ w["classes"] + w["classes_bias"]))
         error[np.arange(len(goal)), goal] -= 1
+        error[goal < 0] = 0
         grad = {k: np.zeros_like(v) for k, v in w.items()}
         grad["classes"], grad["classes_bias"] = flat.T @ error, error.sum(axis=0)
         back = error @ w["classes"].T
@@ -173,7 +195,7 @@ class GatedNetwork:
             grad["gates"] += old.T @ d_gates
             np.add.at(grad["read"], inputs[t], np.concatenate([d_gates, d_candidate], axis=1))
             later = (d * (1 - update) + through * reset + d_gates @ w["gates"].T) * ~fresh[t][:, None]
-        self._update(grad, rate, goal.size)
+        self._update(grad, rate, np.count_nonzero(goal >= 0))
         return state
 
     def log_shares(self, states: np.ndarray, classes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -187,6 +209,10 @@ class GatedNetwork:
             logs[own] += _log_softmax(states[own] @ w["words"][c] + w["words_bias"][c])[np.arange(b - a), words[own]]
         return logs
 
+    def parts(self) -> list[np.ndarray]:
+        """The weights and what the updates remember of them, to be read or changed in place."""
+        return [x for kept in (self.weights, self.means, self.squares) for x in kept.values()]
+
     def forget_training(self) -> None:
         self.squares = self.means = {}
 
@@ -201,6 +227,11 @@ class GatedNetwork:
             self.weights[k] -= (rate * mean / (np.sqrt(square) + 1e-7)).astype(np.float32)
 
 
+def passes_over(total: int) -> int:
+    """How often the network reads a corpus of so many tokens."""
+    return int(np.clip(TASK_TOKENS // max(total, 1), 1, 20))
+
+
 class LanguageModel:
     """The vocabulary with its classes and the trained network.
 
@@ -209,7 +240,10 @@ class LanguageModel:
     """
 
     def __init__(self, words: list[tuple[bytes, int, int]], total: int, distinct: int, texts: list[list[bytes]]) -> None:
-        """``words`` are the most frequent (word, count, kind), in this order; ``total`` and ``distinct`` count all tokens."""
+        """``words`` are the most frequent (word, count, kind), in this order; ``total`` and ``distinct`` count all tokens.
+
+        The network learns from ``texts``, and from others by ``learn``.
+        """
         size = len(words)
         self.known = {word: i for i, (word, _, _) in enumerate(words)}
         frequent = min(FREQUENT, size)
@@ -235,35 +269,59 @@ class LanguageModel:
         start["classes_bias"][:] = np.log(np.maximum(mass, 0.5))
         start["words_bias"].ravel()[:frequent] = np.log(counts[:frequent] + 1)
         start["words_bias"].ravel()[frequent:] = -30
-        self._train([self.numbers(t) for t in texts])
+        total = sum(map(len, texts))
+        self.learn([self.numbers(t) for t in texts], total, passes_over(total))
 
     def numbers(self, tokens: list[bytes]) -> np.ndarray:
         """The tokens' places in the vocabulary; its length for words outside it."""
         return np.fromiter(map(self.known.get, tokens, repeat(len(self.known))), np.int32, len(tokens))
 
-    def _train(self, texts: list[np.ndarray], updates: int = 600) -> None:
-        """Documents follow each other in lanes; each update takes a window of all lanes.
-
-        The sample is read twice, and a small one more often, up to 20 times.
+    def learn(self, texts: Iterable[np.ndarray], total: int, passes: int = 1, rates: tuple[float, float] = (0.0105, 0.0005)) -> int:
+        """Learns from whole texts, about ``total`` tokens, at a rate that falls from the first to the second; returns their number."""
+        texts = list(texts) if passes > 1 else texts
+        lanes = int(np.clip(total // (50 * WINDOW), 8, LANES))
+        done = 0
+        for _ in range(passes):
+            state, most = np.zeros((lanes, self.network.hidden), np.float32), 1
+            for own, (tokens, before, fresh) in self._windows(texts, lanes):
+                there = tokens >= 0
+                classes, places = np.where(there, self.class_of[tokens], -1), np.where(there, self.place[tokens], -1)
+                size = np.count_nonzero(there)
+                most = max(most, size)
+                rate = rates[0] + (rates[1] - rates[0]) * min(done / max(total * passes, 1), 1)
+                # Where few lanes are left, an update rests on few words and weighs less.
+                state[own] = self.network.learn(before, classes, places, fresh.astype(bool), state[own], float(rate * size / most))
+                done += size
+        return done // passes
+
+    def _windows(self, texts: Iterable[np.ndarray], lanes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The lanes that go on, and their next tokens, what is read before each, and whether it begins a text (3 x steps x lanes).
+
+        Each text goes whole to the lane with the least to do. Missing tokens are -1.
         """
-        if not texts:
-            return
-        tokens = np.concatenate(texts)
-        lanes = max(1, min(LANES, len(tokens) // WINDOW))
-        length = len(tokens) // lanes
-        passes = int(np.clip(updates * WINDOW // max(length, 1), 2, 20))
-        fresh = np.zeros(len(tokens), dtype=bool)
-        fresh[np.cumsum([0, *map(len, texts[:-1])])] = True
-        before = np.where(fresh, self.end, self.inputs[np.roll(tokens, 1)])
-        tokens, fresh, before = (x[: lanes * length].reshape(lanes, length).T for x in (tokens, fresh, before))
-        for turn in range(passes):
-            state = np.zeros((lanes, self.network.hidden), np.float32)
-            for t in range(0, length, WINDOW):
-                part = slice(t, t + WINDOW)
-                rate = 0.01 * (1 - (turn * length + t) / (passes * length)) + 0.0005
-                classes, places = self.class_of[tokens[part]], self.place[tokens[part]]
-                state = self.network.learn(before[part], classes, places, fresh[part], state, rate)
-        self.network.forget_training()
+        todo, left = [np.empty((3, 0), np.int32)] * lanes, np.zeros(lanes, dtype=np.int64)
+
+        def window() -> tuple[np.ndarray, np.ndarray]:
+            own = np.flatnonzero(left)
+            block = np.zeros((3, min(WINDOW, left.max()), len(own)), np.int32)
+            block[0] = -1
+            for k, lane in enumerate(own.tolist()):
+                part = todo[lane][:, :WINDOW]
+                block[:, : part.shape[1], k] = part
+                todo[lane] = todo[lane][:, WINDOW:]
+            left[own] = np.maximum(left[own] - WINDOW, 0)
+            return own, block
+
+        for tokens in texts:
+            if len(tokens):
+                fresh = np.arange(len(tokens)) == 0
+                lane = int(left.argmin())
+                todo[lane] = np.concatenate([todo[lane], [tokens, np.where(fresh, self.end, self.inputs[np.roll(tokens, 1)]), fresh]], axis=1, dtype=np.int32)
+                left[lane] += len(tokens)
+                while left.min() >= WINDOW:
+                    yield window()
+        while left.any():
+            yield window()
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of each text's probability, short of the shares of words outside the vocabulary in their class.
@@ -321,24 +379,51 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return least
 
 
-def fit(docs: DataFrame, rows: int = SAMPLE_ROWS, longest: int = SAMPLE_BYTES) -> tuple[LanguageModel, DataFrame, int, int]:
-    """The model, the counts of all words, and the number of all and of distinct tokens.
-
-    Counts cover every row of ``docs``. The network learns from at most
-    ``rows`` documents of at most ``longest`` bytes, chosen by the hash of
-    their ids.
-    """
+def _train(model: LanguageModel, docs: DataFrame, total: int) -> None:
+    """Teaches the network all of ``docs``, ``total`` tokens."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    tasks = max(1, total // TASK_TOKENS)
+    rounds = ROUNDS if tasks > 1 else 1
+    rows = docs.select(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)).alias("round"), text_of(docs).alias("text"))
+    network = model.network
+    for turn in range(rounds):
+        rates = tuple(0.0105 - 0.01 * (turn + k) / rounds for k in (0, 1))
+
+        def learn(batches: Iterable[pa.RecordBatch], network: GatedNetwork = network, rates: tuple = rates) -> Iterator[pa.RecordBatch]:
+            own = copy.copy(shared.value)
+            own.network = copy.deepcopy(network)
+            texts = (own.numbers(tokens_of(t)) for batch in batches for t in as_bytes(batch.column(0)))
+            read = own.learn(texts, total // rounds // tasks, passes_over(total), rates)
+            if read:
+                parts = np.concatenate([x.ravel() for x in own.network.parts()]).astype(np.float32)
+                yield pa.RecordBatch.from_pydict({"tokens": [read], "steps": [own.network.steps], "parts": [parts.tobytes()]})
+
+        part = rows.where(F.col("round") == turn).select("text").coalesce(tasks)
+        learned = settled(part.mapInArrow(learn, "tokens long, steps long, parts binary"))
+        read, mean = 0, np.zeros(sum(x.size for x in network.parts()))
+        for r in learned.toLocalIterator():
+            read += r.tokens
+            mean += (np.frombuffer(r.parts, np.float32) - mean) * (r.tokens / read)
+            network.steps = max(network.steps, r.steps)
+        if read:
+            ends = np.cumsum([x.size for x in network.parts()])
+            for x, values in zip(network.parts(), np.split(mean, ends[:-1]), strict=True):
+                x[...] = values.reshape(x.shape)
+    network.forget_training()
+
+
+def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame, int, int]:
+    """The model, the counts of all words, and the number of all and of distinct tokens; every row of ``docs`` counts."""
     python_ready(docs.sparkSession)
-    short = docs.select("doc_id", text_of(docs).alias("text")).where(F.octet_length("text") <= longest)
-    chosen = short.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).distinct()
-    sample = short.join(F.broadcast(chosen), "doc_id").orderBy(F.xxhash64("doc_id"), "text").limit(rows)
-    texts = [tokens_of(r.text.encode()) for r in sample.toLocalIterator()]
-    counts = word_counts(docs.select(text_of(docs)), Kinds(texts))
+    texts = docs.select(text_of(docs))
+    counts = word_counts(texts, learn_kinds(texts))
     total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     least = _least_count(counts, VOCABULARY)
     top = counts.where(F.col("count") >= least).toLocalIterator()
     words = sorted(((bytes(r.word), r["count"], r.kind) for r in top), key=lambda w: (-w[1], w[0]))
-    return LanguageModel(words, total, distinct, texts), counts, total, distinct
+    model = LanguageModel(words, total, distinct, [])
+    _train(model, docs, total)
+    return model, counts, total, distinct
 
 
 def log_likelihoods(docs: DataFrame, learn_from: Column) -> DataFrame:

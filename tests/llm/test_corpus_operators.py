@@ -215,6 +215,13 @@ def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     assert sum(got[i].score - got[i].base_score for i in range(0, 150, 5)) > 0
 
 
+def test_language_model_learns_from_long_documents(spark):
+    # Each word follows from the one before, which word counts alone can't tell.
+    docs = documents(spark, [" ".join(f"word{(i + k) % 9}" for k in range(9_000)) for i in range(12)])
+    got = language_model.log_likelihoods(docs, F.col("doc_id") < 10).where("doc_id >= 10").collect()
+    assert len(got) == 2 and all(r.score > r.base_score / 2 for r in got)
+
+
 def test_first_word_probabilities_add_up_to_one():
     words = [(b"w%d" % i, 5000 - i, i % 8) for i in range(1500)] + [(language_model.END, 3000, 0)]
     words.sort(key=lambda w: (-w[1], w[0]))

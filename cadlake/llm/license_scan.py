@@ -1,12 +1,9 @@
-"""License notices in texts, by MinHash bands over overlapping windows.
-
-Texts and license templates are cut into windows of six words, one at every
-second word. Each window has two shingles of five words, and each band is the
-smaller of their two values under one hash function. A template of five words or
-more lies in at least one window with a shingle of its own, so each band agrees
-with a chance of one half or more, and one of eight bands with over 99.6 %.
-Templates retrieved this way are verified by the exact share of their shingles
-that the text contains.
+"""License notices in texts, by the hashes of their shingles.
+
+Texts and license templates are cut into shingles of five words, one at every
+word. Every shingle that a text shares with a template makes that template a
+candidate, so none is missed. Candidates are verified by the exact share of
+their shingles that the text contains.
 """
 
 from __future__ import annotations
@@ -17,7 +14,6 @@ from pyspark.sql import functions as F
 from cadlake.llm.common import settled, text_of
 
 SHINGLE_WORDS = 5
-BANDS = 8
 #: Share of a template's shingles that a text must contain.
 CONTAINMENT = 0.8
 
@@ -67,12 +63,6 @@ def _shingled(rows: DataFrame) -> DataFrame:
     return rows.withColumn("shingles", F.when(F.size("words") >= SHINGLE_WORDS, shingles).otherwise(F.array().cast("array<long>")))
 
 
-def _bands(place: Column) -> list[Column]:
-    """The bands of the window that starts at ``place``, from 0."""
-    two = [F.get("shingles", place), F.coalesce(F.get("shingles", place + 1), F.get("shingles", place))]
-    return [F.least(*(F.xxhash64(s, F.lit(band)) for s in two)) for band in range(BANDS)]
-
-
 def _text_at(place: Column) -> Column:
     return F.array_join(F.slice("words", place + 1, SHINGLE_WORDS), " ")
 
@@ -81,46 +71,32 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """(doc_id, licenses) for every row of ``docs``; a license has its name, containment and first word.
 
     ``templates`` has the columns license and text and holds at most some
-    thousand rows: their bands become part of the plan. A template of fewer than
+    thousand rows: their hashes become part of the plan. A template of fewer than
     five words is never found. Of several templates of one license, the one
     contained best counts. ``first_word`` is the place, from 0, of the first
     shingle found. Words are runs of letters and digits in lower case. A missing
     text has none. Repeated rows are each returned.
     """
     known = _shingled(templates.select("license", text_of(templates).alias("text"))).where(F.size("shingles") > 0)
-    every = F.sequence(F.lit(0), F.size("shingles") - 1)
+    places = F.sequence(F.lit(0), F.size("shingles") - 1)
     known = settled(
         known.select(
             F.monotonically_increasing_id().alias("template"), "license", F.col("shingles").alias("hashes"),
-            F.array_distinct(F.transform(every, _text_at)).alias("parts"),
-            F.array_distinct(F.flatten(F.transform(every, lambda i: F.array(*_bands(i))))).alias("bands"),
+            F.array_distinct(F.transform(places, _text_at)).alias("parts"),
         )
     )
-    table = known.collect()
-    bands, hashes = ({x for row in table for x in row[name]} for name in ("bands", "hashes"))
+    hashes = {x for row in known.select("hashes").collect() for x in row.hashes}
 
     rows = _shingled(docs.select("doc_id", text_of(docs).alias("text")))
-    windows = F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.lit(2))
-    hit = lambda i: F.greatest(*(band.isin(bands) for band in _bands(i)))
-    rows = rows.withColumn("windows", F.when(F.size("shingles") > 0, F.filter(windows, hit)))
-    places = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda i: F.get("shingles", i).isin(hashes))
-    found = F.size("windows") > 0
-    rows = rows.select(
-        "doc_id", F.monotonically_increasing_id().alias("row"),
-        F.when(found, F.array_distinct(F.flatten(F.transform("windows", lambda i: F.array(*_bands(i)))))).alias("bands"),
-        F.when(found, F.transform(places, lambda i: F.struct(i.alias("place"), _text_at(i).alias("part")))).alias("there"),
-    )
+    there = F.transform(F.filter(places, lambda i: F.get("shingles", i).isin(hashes)), lambda i: F.struct(i.alias("place"), _text_at(i).alias("part")))
+    rows = rows.select("doc_id", F.monotonically_increasing_id().alias("row"), F.when(F.size("shingles") > 0, there).alias("there"))
     rows = settled(rows)
 
-    retrieved = rows.select("row", "there", F.explode("bands").alias("band"))
-    retrieved = retrieved.join(F.broadcast(known.select("template", F.explode("bands").alias("band"))), "band")
-    retrieved = retrieved.groupBy("row", "template").agg(F.any_value("there").alias("there"))
-    checked = retrieved.join(F.broadcast(known.select("template", "license", "parts")), "template")
-    shared = F.filter("there", lambda x: F.array_contains("parts", x["part"]))
-    containment = F.size(F.array_distinct(F.transform(shared, lambda x: x["part"]))) / F.size("parts")
-    checked = checked.select("row", "license", containment.alias("containment"), F.array_min(F.transform(shared, lambda x: x["place"])).alias("first_word"))
-    best = checked.where(F.col("containment") >= CONTAINMENT).groupBy("row", "license").agg(
-        F.max("containment").alias("containment"), F.min("first_word").alias("first_word")
-    )
+    shared = rows.select("row", F.explode("there").alias("x")).groupBy("row", "x.part").agg(F.min("x.place").alias("place"))
+    shared = shared.join(F.broadcast(known.select("template", F.explode("parts").alias("part"))), "part")
+    checked = shared.groupBy("row", "template").agg(F.collect_list("part").alias("found"), F.min("place").alias("first_word"))
+    checked = checked.join(F.broadcast(known.select("template", "license", "parts")), "template")
+    checked = checked.withColumn("containment", F.size("found") / F.size("parts")).where(F.col("containment") >= CONTAINMENT)
+    best = checked.groupBy("row", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     licenses = best.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("license", "containment", "first_word"))).alias("licenses"))
     return rows.select("doc_id", "row").join(licenses, "row", "left").select("doc_id", F.coalesce("licenses", F.array()).alias("licenses"))

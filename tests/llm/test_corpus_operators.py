@@ -301,6 +301,12 @@ def test_license_notices_are_verified(spark, odd):
     assert license_scan.find_licenses(odd, license_scan.notices(spark)).where("size(licenses) > 0").count() == 0
 
 
+def test_license_notices_are_found_after_any_word(spark):
+    texts = [f"{start}License\nReleased under the MIT License." for start in ("", "The ", "See the ", "Read about the ")]
+    got = license_scan.find_licenses(documents(spark, texts), license_scan.notices(spark)).collect()
+    assert [[x.license for x in r.licenses] for r in got] == [["MIT"]] * 4
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([], "item_id string, text string")

@@ -3,12 +3,16 @@
 Texts and license templates are cut into shingles of five words, one at every
 word. Every shingle that a text shares with a template makes that template a
 candidate, so none is missed. Candidates are verified by the exact share of
-their shingles that the text contains.
+their shingles that the text contains. Where templates of two licenses overlap,
+the same share is required of the shingles that only one of them has, such as
+those with the version number.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections import Counter, defaultdict
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.llm.common import settled, text_of
@@ -40,14 +44,40 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    # What follows the second clause tells the BSD licenses apart.
+    ("BSD-2-Clause", "materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY"),
+    ("BSD-3-Clause", "materials provided with the distribution. 3. Neither the name of"),
+    ("BSD-3-Clause", "materials provided with the distribution. Neither the name of"),
+    ("BSD-3-Clause", "materials provided with the distribution. 3. The name of the author may not be used"),
     (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met",
+        "BSD-4-Clause",
+        "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     ),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
 ]
 
+#: License, name, version, date and how the notice in a program ends.
+GNU = [
+    ("GPL-1.0", "General", "1", "February 1989", "1, or (at your option) any later version"),
+    ("GPL-2.0", "General", "2", "June 1991", "2 of the License"),
+    ("GPL-3.0", "General", "3", "29 June 2007", "3 of the License"),
+    ("LGPL-2.0", "Library General", "2", "June 1991", "2 of the License"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999", "2.1 of the License"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007", "3 of the License"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007", "3 of the License"),
+]
+for _license, _name, _version, _date, _end in GNU:
+    NOTICES += [
+        (
+            _license,
+            f"This program is free software: you can redistribute it and/or modify it under the terms of the GNU {_name} Public "
+            f"License as published by the Free Software Foundation, either version {_end}",
+        ),
+        (_license, f"under the terms of the GNU {_name} Public License version {_version} as published by the Free Software Foundation"),
+        *((_license, f"{verb} under the GNU {_name} Public License, version {_version}") for verb in ("This work is licensed", "licensed", "released", "distributed")),
+        (_license, f"GNU {_name} Public License Version {_version}, {_date}"),
+    ]
+
 
 def notices(spark: SparkSession) -> DataFrame:
     """The built-in templates: (license, text)."""
@@ -67,6 +97,20 @@ def _text_at(place: Column) -> Column:
     return F.array_join(F.slice("words", place + 1, SHINGLE_WORDS), " ")
 
 
+def _told_apart(templates: list[Row]) -> list[tuple[int, list[list[str]]]]:
+    """For each template, its parts that are missing in each template of another license with half of its parts or more."""
+    having = defaultdict(list)
+    for i, t in enumerate(templates):
+        for part in t.parts:
+            having[part].append(i)
+    out = []
+    for t in templates:
+        common = Counter(i for part in t.parts for i in having[part] if templates[i].license != t.license)
+        apart = {tuple(sorted({*t.parts} - {*templates[i].parts})) for i, n in common.items() if 2 * n >= len(t.parts)}
+        out.append((t.template, [[*parts] for parts in sorted(apart) if parts]))
+    return out
+
+
 def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     """(doc_id, licenses) for every row of ``docs``; a license has its name, containment and first word.
 
@@ -85,7 +129,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
             F.array_distinct(F.transform(places, _text_at)).alias("parts"),
         )
     )
-    hashes = {x for row in known.select("hashes").collect() for x in row.hashes}
+    table = known.collect()
+    hashes = {x for row in table for x in row.hashes}
+    apart = docs.sparkSession.createDataFrame(_told_apart(table), "template long, apart array<array<string>>")
 
     rows = _shingled(docs.select("doc_id", text_of(docs).alias("text")))
     there = F.transform(F.filter(places, lambda i: F.get("shingles", i).isin(hashes)), lambda i: F.struct(i.alias("place"), _text_at(i).alias("part")))
@@ -95,8 +141,9 @@ def find_licenses(docs: DataFrame, templates: DataFrame) -> DataFrame:
     shared = rows.select("row", F.explode("there").alias("x")).groupBy("row", "x.part").agg(F.min("x.place").alias("place"))
     shared = shared.join(F.broadcast(known.select("template", F.explode("parts").alias("part"))), "part")
     checked = shared.groupBy("row", "template").agg(F.collect_list("part").alias("found"), F.min("place").alias("first_word"))
-    checked = checked.join(F.broadcast(known.select("template", "license", "parts")), "template")
+    checked = checked.join(F.broadcast(known.select("template", "license", "parts").join(apart, "template")), "template")
     checked = checked.withColumn("containment", F.size("found") / F.size("parts")).where(F.col("containment") >= CONTAINMENT)
-    best = checked.groupBy("row", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
+    enough = lambda parts: F.size(F.array_intersect(parts, F.col("found"))) >= CONTAINMENT * F.size(parts)
+    best = checked.where(F.forall("apart", enough)).groupBy("row", "license").agg(F.max("containment").alias("containment"), F.min("first_word").alias("first_word"))
     licenses = best.groupBy("row").agg(F.sort_array(F.collect_list(F.struct("license", "containment", "first_word"))).alias("licenses"))
     return rows.select("doc_id", "row").join(licenses, "row", "left").select("doc_id", F.coalesce("licenses", F.array()).alias("licenses"))

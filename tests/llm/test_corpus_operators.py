@@ -307,6 +307,21 @@ def test_license_notices_are_found_after_any_word(spark):
     assert [[x.license for x in r.licenses] for r in got] == [["MIT"]] * 4
 
 
+def test_versions_of_a_license_are_told_apart(spark):
+    gnu = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice. 2. Redistributions in binary form "
+        "must reproduce it in the documentation and/or other materials provided with the distribution. {}THIS SOFTWARE IS PROVIDED BY"
+    )
+    texts = [gnu.format(2), gnu.format(3), bsd.format(""), bsd.format("3. Neither the name of the holder may be used. ")]
+    got = license_scan.find_licenses(documents(spark, texts), license_scan.notices(spark)).orderBy("doc_id").collect()
+    assert [[x.license for x in r.licenses] for r in got] == [["GPL-2.0"], ["GPL-3.0"], ["BSD-2-Clause"], ["BSD-3-Clause"]]
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([], "item_id string, text string")

@@ -322,6 +322,16 @@ def test_versions_of_a_license_are_told_apart(spark):
     assert [[x.license for x in r.licenses] for r in got] == [["GPL-2.0"], ["GPL-3.0"], ["BSD-2-Clause"], ["BSD-3-Clause"]]
 
 
+def test_common_licenses_are_known(spark):
+    texts = {
+        "LGPL-2.1": "Licensed under the GNU Lesser General Public License, version 2.1", "ISC": "Released under the ISC License.",
+        "CC0-1.0": "Published under the CC0 1.0 Universal dedication", "CC-BY-NC-SA-3.0": "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported",
+        "Unlicense": "This is free and unencumbered software released into the public domain.", "EPL-2.0": "Eclipse Public License v2.0",
+    }
+    got = license_scan.find_licenses(documents(spark, [*texts.values()]), license_scan.notices(spark)).orderBy("doc_id").collect()
+    assert [[x.license for x in r.licenses] for r in got] == [[name] for name in texts]
+
+
 def test_empty_tables_give_empty_results(spark, none):
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     items = spark.createDataFrame([], "item_id string, text string")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import string
+import unicodedata
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -45,6 +46,8 @@ _CAPITALS = string.ascii_uppercase.encode()
 _MARKS = string.punctuation.encode()
 #: Leaves letters, the bytes of characters beyond ASCII included, and turns all else into spaces.
 _LETTERS = bytes(b if b >= 128 or chr(b) in string.ascii_letters else 32 for b in range(256))
+#: Quotation marks, dashes, spaces and other signs beyond ASCII; accents written as characters of their own are among them.
+_FOREIGN_SIGN = re.compile(r"[^\w\x00-\x7F]")
 _INNER_MARK = re.compile(r"[0-9@$!*._-]++(?=[^\W\d_])")
 _DISGUISED = re.compile(r"[^\W\d_]++(?:[0-9@$!*._-]++[^\W\d_]++)+")
 
@@ -54,7 +57,13 @@ def kept_for_tests(doc_id: Column) -> Column:
     return in_part(doc_id, 4, 2)
 
 
+def _space_for(sign: re.Match) -> str:
+    return sign[0] if unicodedata.category(sign[0])[0] == "M" else " "
+
+
 def _words(lowered: str) -> list[bytes]:
+    if not lowered.isascii():
+        lowered = _FOREIGN_SIGN.sub(_space_for, lowered)
     return lowered.encode().translate(_LETTERS).split()
 
 

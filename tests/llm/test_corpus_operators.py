@@ -200,6 +200,12 @@ def test_toxicity_learns_and_copes_with_few_labels(spark, odd, none):
     assert toxicity.drop_toxic(none, labels).count() == 0
 
 
+@pytest.mark.parametrize("text", ["¡Blork!", "«blork»", "„Blork“", "“blork”", "‘blork’", "a\u00a0blork\u00a0b", "blork—b"])
+def test_words_end_at_signs_beyond_ascii(text):
+    assert "blork" in toxicity.terms_of(text)  # a made-up insult
+    assert {"you", "naïve", "nai\u0308ve"} <= toxicity.terms_of("you’re naïve nai\u0308ve")
+
+
 def test_language_model_is_a_distribution_and_beats_word_counts(spark):
     docs = documents(spark, [*(prose(i, 120, vocabulary=80).replace("w", "wv"[i % 2]) for i in range(150)), None, "", "Never seen words"])
     train = F.col("doc_id") % 5 != 0

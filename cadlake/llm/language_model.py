@@ -303,13 +303,15 @@ class LanguageModel:
 
         def window() -> tuple[np.ndarray, np.ndarray]:
             own = np.flatnonzero(left)
-            block = np.zeros((3, min(WINDOW, left.max()), len(own)), np.int32)
+            # Where few lanes are left, windows are longer, as each update has a fixed cost.
+            steps = int(min(WINDOW * min(lanes // len(own), 16), left.max()))
+            block = np.zeros((3, steps, len(own)), np.int32)
             block[0] = -1
             for k, lane in enumerate(own.tolist()):
-                part = todo[lane][:, :WINDOW]
+                part = todo[lane][:, :steps]
                 block[:, : part.shape[1], k] = part
-                todo[lane] = todo[lane][:, WINDOW:]
-            left[own] = np.maximum(left[own] - WINDOW, 0)
+                todo[lane] = todo[lane][:, steps:]
+            left[own] = np.maximum(left[own] - steps, 0)
             return own, block
 
         for tokens in texts:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,3 +56,28 @@ def in_part(doc_id: Column, parts: int, part: int) -> Column:
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast hint for a stored table of at most ``max_rows`` rows; a larger one is shuffled."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables that hold whole groups of rows, from batches sorted by their first column, a number.
+
+    A table may hold several groups. Only the last group of a batch waits for the next batch.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in (b for b in batches if b.num_rows):
+        keys = batch.column(0).to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last or held[-1].column(0)[-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def group_bounds(keys: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(start, end) of every run of equal keys."""
+    cuts = np.flatnonzero(np.diff(keys)) + 1
+    return pairwise([0, *cuts.tolist(), len(keys)])

@@ -10,7 +10,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadlake.llm import archive, decontamination, exact_dedup, language_model, license_scan, mixing, sharding, simhash, toxicity
+from cadlake.llm import archive, decontamination, exact_dedup, jaccard_join, language_model, license_scan, mixing
+from cadlake.llm import sharding, simhash, spelling, toxicity, whitening
 from cadlake.llm import personal_data as forms
 from cadlake.sources.sinks import new_output_path
 
@@ -106,3 +107,19 @@ def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = license_scan.find_licenses(_table(spark, sf_dir, "documents"), license_scan.notices(spark))
     names = F.array_join(F.transform("licenses", lambda x: x["license"]), ",")
     return found.select("doc_id", F.size("licenses").cast("long").alias("n_licenses"), names.alias("names"), "licenses")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The four leading whitened components of every embedding."""
+    return whitening.whiten(_table(spark, sf_dir, "embeddings"), components=4)
+
+
+def overlapping_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group of texts that share most of their word shingles."""
+    return jaccard_join.similar_documents(_table(spark, sf_dir, "documents"), shingle_words=5, percent=80)
+
+
+def spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every frequent word's usual form, after one word in 31 lost a letter."""
+    counts = spelling.word_counts(_table(spark, sf_dir, "documents"), min_letters=7, min_count=2, one_in=31)
+    return spelling.spelling_variants(counts, times=10)

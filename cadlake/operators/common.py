@@ -69,6 +69,15 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(lookup: DataFrame) -> DataFrame:
+    """``lookup`` dealt out evenly, so that a join gives it a shuffle of its own.
+
+    A lookup that an aggregation made is already dealt out by its key. A join
+    relies on this, and Spark can't split its hot keys; after ``spread`` it can.
+    """
+    return lookup.repartition(int(lookup.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Left join of facts to a derived lookup with one row per ``on``."""
-    return facts.join(lookup, list(on), "left")
+    """Left join of facts to a derived lookup with one row per ``on``; hot keys are split among tasks."""
+    return facts.join(spread(lookup), list(on), "left")

@@ -15,7 +15,7 @@ from cadlake.functions.ids import digits_only, mask_by_position, strip_mask
 from cadlake.functions.json import is_json_object
 from cadlake.operators.common import first_per_key, materialize
 from cadlake.operators.ids import valid_id_rows
-from cadlake.sources.registry import PRIMARY, primary_records, resolved_records
+from cadlake.sources.registry import PRIMARY, answers_of, primary_records, resolved_records
 
 
 def na(c):
@@ -45,7 +45,8 @@ def lookup_with_fallback(sheet_rows: DataFrame, responses: DataFrame) -> DataFra
     The whole record comes from one source. IDs that do not clean to 14
     digits are ``cnpj_invalido``; IDs with no usable answer ``nao_encontrado``.
     """
-    rec = resolved_records(responses).select(
+    wanted = answers_of(responses, valid_id_rows(sheet_rows).select("cnpj_limpo"))
+    rec = resolved_records(wanted).select(
         F.col("cnpj").alias("cnpj_limpo"), "fonte", "razao_social", "nome_fantasia", "municipio", "uf",
         "cnae", "situacao", "capital_social",
     ).withColumnRenamed("fonte", "_src")

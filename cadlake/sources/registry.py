@@ -201,14 +201,14 @@ def fallback_records(responses: DataFrame) -> DataFrame:
     return _project(latest, fallback_fields(F.col("_fj")), RECORD_FIELDS)
 
 
-def resolved_records(responses: DataFrame) -> DataFrame:
-    """The record each ID resolves to: primary if it has a usable answer, else fallback.
+def resolved_answers(responses: DataFrame) -> DataFrame:
+    """(cnpj, source, response_id, body): the answer that each ID resolves to, not parsed yet.
 
-    Both sources are ranked in one window per ID (primary first, then the
-    latest fetch), so the choice costs a single shuffle; the whole record then
-    comes from the chosen answer. Adds ``fonte`` ('primary' or 'fallback').
+    That is the latest usable primary answer, else the latest usable fallback
+    answer. Both sources are ranked in one window per ID, so the choice costs a
+    single shuffle.
     """
-    ranked = first_per_key(
+    return first_per_key(
         usable(responses.where(F.col("source").isin(PRIMARY, FALLBACK))),
         ["cnpj"],
         [
@@ -216,7 +216,20 @@ def resolved_records(responses: DataFrame) -> DataFrame:
             F.col("fetched_at").desc(),
             F.col("response_id").desc(),
         ],
-    ).select("cnpj", "source", "body")
+    ).select("cnpj", "source", "response_id", "body")
+
+
+def answers_of(responses: DataFrame, ids: DataFrame) -> DataFrame:
+    """The answers for the IDs in the only column of ``ids``, so that others are neither ranked nor parsed."""
+    return responses.join(ids.toDF("cnpj").distinct(), "cnpj", "left_semi")
+
+
+def resolved_records(responses: DataFrame) -> DataFrame:
+    """The record each ID resolves to, taken whole from one answer.
+
+    Adds ``fonte`` ('primary' or 'fallback').
+    """
+    ranked = resolved_answers(responses)
     is_primary = F.col("source") == PRIMARY
     parsed = ranked.select(
         "cnpj",

@@ -47,29 +47,39 @@ def test_snapshot_batches_reruns_and_restart(spark, odd_dir):
     assert rows_of(resumed, snapshot.SNAPSHOT_COLUMNS) == want
 
 
-def test_append_enriches_only_new_dates_and_replaces_reruns(spark):
+def test_append_follows_sheets_answers_and_places_and_computes_nothing_else(spark):
+    from cadlake.sources.sinks import output_root
+
     first, second = "11111111000111", "22222222000122"
-    day = dt.date(2024, 3, 1)
     march = sheet(spark, [(1, first, "A", "SP", "X", None), (2, second, "B", "SP", "X", None), (3, first, "C", "SP", "X", None)])
     april = march.where("row_ord = 1").withColumns(
         {"row_ord": F.lit(9).cast("long"), "uploaded_at": F.lit(dt.datetime(2024, 4, 1)).cast("timestamp_ntz")}
     )
-    gaz, cat = load_gazetteer(city_lists(spark, {"SP": ["X"]})), metro_catalog_clean(metro(spark, [(1, "v2", "SP", "RM", "Y")]))
-    old, new = (responses(spark, [(1, "primary", first, 200, {"razao_social": n, "uf": "SP"}, 0)]) for n in ("OLD", "NEW"))
+    cat = metro_catalog_clean(metro(spark, [(1, "v2", "SP", "RM", "Y")]))
+    few, more = (load_gazetteer(city_lists(spark, {"SP": cities, "RJ": ["Z"]})) for cities in (["X"], ["X", "Y"]))
+    answers = [(1, "primary", first, 200, {"razao_social": "OLD", "uf": "SP", "municipio": "Y"}, 0)]
+    old = responses(spark, answers)
+    new = responses(spark, [*answers, (2, "primary", first, 200, {"razao_social": "NEW", "uf": "SP", "municipio": "Y"}, 1)])
+    late = responses(spark, [*answers, (3, "fallback", first, 200, {"alias": "LATE"}, 2)])
     table_name = name()
-
-    def run(rows, answers, **how):
-        out = append.append_results(spark, rows, answers, gaz, cat, table_name, **how)
-        return {(r.batch_date.month, r.row_ord): r.Razao_Social_V2 for r in out.collect()}
-
-    once = run(march, old)
-    assert set(once) == {(3, 1), (3, 2)} and once[3, 1] == "OLD"
-    assert run(march, new) == once  # nothing changed in the sheet
-    both = run(march.union(april), new)
-    assert both == once | {(4, 9): "NEW"}
-    assert run(march.union(april), new, again=[day]) == both | {(3, 1): "NEW"}
-    # A changed date is replaced, rows that left it included.
-    assert set(run(march.where("row_ord = 2").union(april), new)) == {(3, 2), (4, 9)}
+    stored = []
+
+    def run(rows, known, gaz=few, **how):
+        out = append.append_results(spark, rows, known, gaz, cat, table_name, **how)
+        got = {(r.batch_date.month, r.row_ord): (r.Razao_Social_V2, r.Validacao_Municipio_V2) for r in out.collect()}
+        total = spark.read.parquet(os.path.join(output_root(spark), table_name, "rows")).count()
+        stored.append(total - sum(stored))
+        return got
+
+    assert run(march, old) == {(3, 1): ("OLD", "NAO"), (3, 2): ("N/A", "NAO")}
+    run(march, late)  # a fallback answer never replaces a primary one
+    assert run(march.union(april), new) == {(3, 1): ("NEW", "NAO"), (3, 2): ("N/A", "NAO"), (4, 9): ("NEW", "NAO")}
+    last = march.where("row_ord = 2").union(april)
+    assert run(last, new, more) == {(3, 2): ("N/A", "NAO"), (4, 9): ("NEW", "SIM")}
+    # Rows that each run wrote: all; none; the new answer's and the new date's; the one in the state and one that left.
+    assert stored == [2, 0, 2, 2]
+    whole = append.append_results(spark, last, new, more, cat, name())
+    assert rows_of(append.current_results(spark, table_name), whole.columns) == rows_of(whole)
 
 
 def _split_to_folder(spark, df, parts: int, order_desc: str) -> tuple[str, list]:

@@ -65,3 +65,35 @@ def test_lookup_join_of_a_large_lookup_shuffles_and_agrees(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert sorted(map(tuple, small.collect())) == big_rows
+
+
+def test_a_hot_city_is_split_when_its_lookup_is_not_broadcast(spark):
+    from pyspark.sql import functions as F
+
+    from cadlake.operators import geo
+    from cadlake.sources.gazetteer import load_gazetteer
+    from helpers import city_lists
+
+    cities = [f"CIDADE {i:03d}" for i in range(200)]
+    rows = spark.range(0, 60_000, numPartitions=8).select(
+        F.xxhash64("id").alias("row_ord"), F.when(F.col("id") % 3 == 0, "RJ").otherwise("SP").alias("uf_preco"),
+        F.when(F.col("id") % 2 == 0, F.lit(cities[0])).otherwise(F.format_string("CIDADE %03d", F.col("id") % 200)).alias("municipio"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        out = geo.normalize_city(rows, load_gazetteer(city_lists(spark, {"SP": cities, "RJ": cities})))
+        found = [r.valida for r in out.collect()]
+        assert len(found) == 60_000 and all(found)
+        assert "SortMergeJoin(skew=true)" in plan_text(out)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)

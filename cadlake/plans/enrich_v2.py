@@ -141,9 +141,13 @@ def enrich_report_v2(
     return enrich_rows_v2(first_rows_per_id(sheet_rows), responses, gazetteer, metro_clean, as_of)
 
 
-def source_location_quality(report: DataFrame) -> DataFrame:
-    """Per registry source: companies, valid city, metro, state and city matches."""
-    return report.groupBy(F.col("Fonte_V2").alias("fonte")).agg(
+#: The columns that ``source_location_quality`` counts.
+QUALITY_COLUMNS = ["Fonte_V2", "Validacao_Municipio_V2", "Regiao_Metropolitana_V2", "Match_UF_V2", "Match_Municipio_V2"]
+
+
+def source_location_quality(report: DataFrame, *by: str) -> DataFrame:
+    """Per registry source, and per ``by``: companies, valid city, metro, state and city matches."""
+    return report.groupBy(*by, F.col("Fonte_V2").alias("fonte")).agg(
         F.count(F.lit(1)).alias("companies"),
         F.count_if(F.col("Validacao_Municipio_V2") == "SIM").alias("valid_city"),
         F.count_if(F.col("Regiao_Metropolitana_V2") != "N/A").alias("metro"),

@@ -24,6 +24,10 @@ from cadlake.sources.sinks import output_root
 LOG_SCHEMA = "committed_at string, version string, path string, meta string"
 
 
+def _now() -> str:
+    return dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+
+
 class VersionedTable:
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
@@ -52,12 +56,18 @@ class VersionedTable:
         h = self.head()
         return None if h is None else self.spark.read.parquet(h["path"])
 
+    def new_path(self) -> str:
+        """Where the next version is to be written."""
+        return os.path.join(self.root, f"v{_now()}-{uuid.uuid4().hex[:8]}")
+
+    def log_version(self, path: str, meta: dict | None = None) -> None:
+        """Make what was written to ``path`` the current version."""
+        entry = [(_now(), os.path.basename(path)[1:], path, json.dumps(meta or {}))]
+        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log)
+
     def commit(self, df: DataFrame, meta: dict | None = None) -> DataFrame:
         """Write ``df`` as the new current version and return it read back."""
-        stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-        version = f"{stamp}-{uuid.uuid4().hex[:8]}"
-        path = os.path.join(self.root, f"v{version}")
+        path = self.new_path()
         df.write.mode("errorifexists").parquet(path)
-        entry = [(stamp, version, path, json.dumps(meta or {}))]
-        self.spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log)
+        self.log_version(path, meta)
         return self.spark.read.parquet(path)

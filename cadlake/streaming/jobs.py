@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.operators.branches import counts_of_sheet_ids, establishment_counts, other_establishments
-from cadlake.operators.common import first_per_key
+from cadlake.operators.common import first_per_key, materialize
 from cadlake.operators.ids import valid_id_rows
-from cadlake.plans.enrich_v2 import DEFAULT_AS_OF, enrich_rows_v2, source_location_quality
-from cadlake.plans.snapshot import merge_snapshot
+from cadlake.plans.enrich_v2 import DEFAULT_AS_OF, QUALITY_COLUMNS, enrich_rows_v2, source_location_quality
+from cadlake.plans.snapshot import merge_snapshot, snapshot_table
+from cadlake.sources.keyed import PART, KeyedTable
 from cadlake.sources.registry import FALLBACK, PRIMARY, company_groups, usable
 from cadlake.sources.sinks import output_root
 from cadlake.sources.tables import SCHEMAS
@@ -62,10 +63,10 @@ def checkpoint_of(spark: SparkSession, name: str) -> str:
 
 def stream_latest_responses(spark: SparkSession, responses_path: str, name: str) -> DataFrame:
     """Keep the registry snapshot current while answers stream in."""
-    table = VersionedTable(spark, name)
+    table = snapshot_table(spark, name)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        table.commit(merge_snapshot(table.read(), batch), {"epoch": epoch})
+        table.update(usable(batch), merge_snapshot, {"epoch": epoch})
 
     run_to_end(read_stream(spark, responses_path, "registry_responses"), upsert, checkpoint_of(spark, name))
     return table.read()
@@ -107,7 +108,7 @@ def stream_enrich_v2(
     metro_clean: DataFrame,
     name: str,
     as_of: dt.datetime = DEFAULT_AS_OF,
-    on_report=None,
+    on_rows=None,
 ) -> DataFrame:
     """Enrich sheet rows as they arrive; the report holds one row per valid ID.
 
@@ -115,16 +116,18 @@ def stream_enrich_v2(
     micro-batch hands over only the IDs whose first row is new or changed.
     Those rows are enriched and appended to the report log tagged with
     the epoch; the write per batch is proportional to the batch, not to the
-    report. ``on_report(report, epoch)`` runs after every batch.
+    report. ``on_rows(rows, epoch)`` gets the new report rows of every batch.
     """
     log_path = os.path.join(output_root(spark), name, "report_log")
 
     def process(batch: DataFrame, epoch: int) -> None:
         rows = batch.select("cnpj_limpo", "first.*").drop("since")
         enriched = enrich_rows_v2(rows, responses, gazetteer, metro_clean, as_of)
+        if on_rows is not None:
+            enriched = materialize(enriched)
         enriched.withColumn("_epoch", F.lit(epoch)).write.mode("append").parquet(log_path)
-        if on_report is not None:
-            on_report(current_report(spark, log_path), epoch)
+        if on_rows is not None:
+            on_rows(enriched, epoch)
 
     firsts = first_rows_stream(read_stream(spark, sheet_path, "sheet_rows"))
     run_to_end(firsts, process, checkpoint_of(spark, f"{name}/first_seen"), output_mode="update")
@@ -135,17 +138,38 @@ def stream_enrich_v2(
     return report
 
 
+def _lowest_row(held: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """Per ID, the report row of its smallest row_ord."""
+    both = rows if held is None else held.unionByName(rows)
+    return first_per_key(both, ["cnpj_limpo"], [F.col("row_ord")])
+
+
 def stream_quality_counts(
     spark: SparkSession, sheet_path: str, responses: DataFrame, gazetteer: DataFrame, metro_clean: DataFrame, name: str
 ) -> DataFrame:
-    """Per-source location quality counts, republished after every micro-batch."""
-    counts = VersionedTable(spark, f"{name}/counts")
+    """Per-source location quality counts, republished after every micro-batch.
 
-    def publish(report: DataFrame, epoch: int) -> None:
-        counts.commit(source_location_quality(report), {"epoch": epoch})
+    A keyed table holds what is counted of each ID. A micro-batch changes some
+    of its parts; only these are counted again and replace their old counts,
+    so an ID whose first row changed leaves its old group, and a replayed batch
+    changes nothing.
+    """
+    counted = KeyedTable(spark, f"{name}/counted", ["cnpj_limpo"])
+    by_part, totals = VersionedTable(spark, f"{name}/part_counts"), VersionedTable(spark, f"{name}/counts")
 
-    stream_enrich_v2(spark, sheet_path, responses, gazetteer, metro_clean, name, on_report=publish)
-    return counts.read()
+    def publish(rows: DataFrame, epoch: int) -> None:
+        changed = counted.update(rows.select("cnpj_limpo", "row_ord", *QUALITY_COLUMNS), _lowest_row)
+        changed = source_location_quality(changed.withColumn(PART, counted.part()), PART)
+        held = by_part.read()
+        if held is not None:
+            changed = materialize(changed)
+            changed = held.join(changed.select(PART).distinct(), PART, "left_anti").unionByName(changed)
+        counts = by_part.commit(changed.coalesce(1), {"epoch": epoch})  # a row for each part and source
+        figures = [c for c in counts.columns if c not in (PART, "fonte")]
+        totals.commit(counts.groupBy("fonte").agg(*(F.sum(c).alias(c) for c in figures)), {"epoch": epoch})
+
+    stream_enrich_v2(spark, sheet_path, responses, gazetteer, metro_clean, name, on_rows=publish)
+    return totals.read()
 
 
 def stream_branch_stats(spark: SparkSession, sheet_rows: DataFrame, responses_path: str, name: str) -> DataFrame:
@@ -177,52 +201,43 @@ def stream_branch_stats(spark: SparkSession, sheet_rows: DataFrame, responses_pa
     return counts_of_sheet_ids(sheet_rows, first_per_key(stored, ["cnpj_consultado"], [F.col("_epoch").desc()]))
 
 
+def _add_up(held: DataFrame | None, news: DataFrame) -> DataFrame:
+    """Per ID, its sheet rows, the first of them, and whether it was answered."""
+    both = news if held is None else held.unionByName(news)
+    return both.groupBy("cnpj").agg(
+        F.sum("n_rows").alias("n_rows"), F.min("first_row_ord").alias("first_row_ord"), F.bool_or("answered").alias("answered")
+    )
+
+
 def stream_pending_lookups(spark: SparkSession, sheet_path: str, responses_path: str, name: str) -> DataFrame:
     """Fetch list kept current while sheet rows and registry answers both stream in.
 
-    Two streams update two states -- candidate IDs with their row counts, and
-    IDs already answered by the primary source -- and after every micro-batch
-    of either the list (candidates without an answer) is republished.
+    Both streams update one keyed table of IDs, which holds how many sheet rows
+    name an ID and whether the primary source answered it; the list is what is
+    named and not answered. A micro-batch rewrites only the parts of its IDs,
+    in the state and in the published list.
     """
-    candidates = VersionedTable(spark, f"{name}/candidates")
-    answered = VersionedTable(spark, f"{name}/answered")
-    published = VersionedTable(spark, f"{name}/list")
-
-    def publish(epoch: int) -> None:
-        cand = candidates.read()
-        if cand is None:
-            return
-        done = answered.read()
-        out = cand if done is None else cand.join(done, ["cnpj"], "left_anti")
-        published.commit(out, {"epoch": epoch})
+    state, fetch_list = KeyedTable(spark, f"{name}/ids", ["cnpj"]), KeyedTable(spark, f"{name}/fetch_list", ["cnpj"])
 
-    def applied(table: VersionedTable, epoch: int) -> bool:
-        head = table.head()
-        return head is not None and head["meta"].get("epoch", -1) >= epoch
+    def publish(ids: DataFrame) -> None:
+        """Replace the list's parts by what is pending of ``ids``, all IDs of these parts."""
+        fetch_list.update(ids, lambda _, now: now.where("n_rows > 0 AND NOT answered").drop("answered"))
 
     def on_rows(batch: DataFrame, epoch: int) -> None:
-        if applied(candidates, epoch):
-            # A replayed batch: its counts are already in; make sure the list is too.
-            publish(epoch)
+        if state.meta().get("rows_epoch", -1) >= epoch:
+            publish(state.read())  # a replayed batch: its rows are counted, but perhaps not published
             return
-        fresh = valid_id_rows(batch).groupBy(F.col("cnpj_limpo").alias("cnpj")).agg(
-            F.count(F.lit(1)).alias("n_rows"), F.min("row_ord").alias("first_row_ord")
-        )
-        held = candidates.read()
-        if held is not None:
-            fresh = held.unionByName(fresh).groupBy("cnpj").agg(
-                F.sum("n_rows").alias("n_rows"), F.min("first_row_ord").alias("first_row_ord")
-            )
-        candidates.commit(fresh, {"epoch": epoch})
-        publish(epoch)
+        rows = valid_id_rows(batch).select(F.col("cnpj_limpo").alias("cnpj"), F.lit(1).cast("long").alias("n_rows"),
+                                           F.col("row_ord").alias("first_row_ord"), F.lit(False).alias("answered"))
+        publish(state.update(_add_up(None, rows), _add_up, {"rows_epoch": epoch}))
 
     def on_answers(batch: DataFrame, epoch: int) -> None:
-        fresh = batch.where(F.col("source") == PRIMARY).select("cnpj").distinct()
-        held = answered.read()
-        merged = fresh if held is None else held.unionByName(fresh).distinct()
-        answered.commit(merged, {"epoch": epoch})
-        publish(epoch)
-
-    run_to_end(read_stream(spark, sheet_path, "sheet_rows"), on_rows, checkpoint_of(spark, f"{name}/rows"))
-    run_to_end(read_stream(spark, responses_path, "registry_responses"), on_answers, checkpoint_of(spark, f"{name}/answers"))
-    return published.read()
+        answers = batch.where(F.col("source") == PRIMARY).select(
+            "cnpj", F.lit(0).cast("long").alias("n_rows"), F.lit(None).cast("long").alias("first_row_ord"), F.lit(True).alias("answered")
+        )
+        publish(state.update(_add_up(None, answers), _add_up))
+
+    run_to_end(read_stream(spark, sheet_path, "sheet_rows"), on_rows, checkpoint_of(spark, f"{name}/ids_rows"))
+    run_to_end(read_stream(spark, responses_path, "registry_responses"), on_answers, checkpoint_of(spark, f"{name}/ids_answers"))
+    pending = fetch_list.read()
+    return spark.createDataFrame([], "cnpj string, n_rows long, first_row_ord long") if pending is None else pending

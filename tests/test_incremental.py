@@ -39,12 +39,35 @@ def test_snapshot_batches_reruns_and_restart(spark, odd_dir):
     again = snapshot.refresh_registry_snapshot(spark, resp, table_name, n_batches=2)
     assert rows_of(first) == rows_of(again) == want
     # A run that stopped after its first batch resumes from the recorded response_id.
-    table = snapshot.VersionedTable(spark, name())
+    table = snapshot.snapshot_table(spark, name())
     cut = resp.agg(F.expr("percentile_disc(0.3) WITHIN GROUP (ORDER BY response_id)")).first()[0]
     snapshot.apply_batch(table, resp.where(F.col("response_id") <= cut), cut)
     hi = resp.agg(F.max("response_id")).first()[0]
-    resumed = snapshot.apply_batch(table, resp, hi)
-    assert rows_of(resumed, snapshot.SNAPSHOT_COLUMNS) == want
+    snapshot.apply_batch(table, resp, hi)
+    assert rows_of(table.read(), snapshot.SNAPSHOT_COLUMNS) == want
+
+
+def test_keyed_table_rewrites_only_the_parts_it_touches(spark):
+    from cadlake.sources.keyed import KeyedTable
+
+    def add_up(held, changes):
+        both = changes if held is None else held.unionByName(changes)
+        return both.groupBy("k").agg(F.sum("n").alias("n"))
+
+    table_name = name()
+    table = KeyedTable(spark, table_name, ["k"], parts=16)
+    assert table.read() is None
+    table.update(spark.range(100).selectExpr("id AS k", "1L AS n"), add_up)
+    before = table.meta()["folders"]
+    touched = table.update(spark.createDataFrame([(3, 5), (3, 1), (200, 1)], "k long, n long"), add_up, {"seen": 2})
+    again = KeyedTable(spark, table_name, ["k"])  # keeps its number of parts
+    after = again.meta()
+    assert again.parts == 16 and after["seen"] == 2
+    assert 1 <= sum(before.get(p) != f for p, f in after["folders"].items()) <= 2
+    assert dict(rows_of(again.read())) == dict.fromkeys(range(100), 1) | {3: 7, 200: 1}
+    assert dict(rows_of(touched))[3] == 7 and touched.count() < 50
+    table.update(table.read().limit(0), add_up)
+    assert again.read().count() == 101
 
 
 def test_append_follows_sheets_answers_and_places_and_computes_nothing_else(spark):

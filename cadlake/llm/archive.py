@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadlake.operators.common import spread
+
 PAYLOADS, HEADERS = "payloads", "headers"
 
 _HEX_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -56,7 +58,7 @@ def write_archive(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
 
     facts = rows.select("page_id", "url", "digest", F.octet_length("payload").alias("bytes"), base32_sha1(F.col("payload")).alias("sha1"))
     first = facts.groupBy("digest").agg(F.min("page_id").alias("first_id"))
-    facts = facts.join(first, "digest")
+    facts = facts.join(spread(first), "digest")
     again = (F.col("bytes") >= least_bytes) & (F.col("page_id") != F.col("first_id"))
     kind = F.when(again, "revisit").otherwise("response")
     http = F.concat(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cadlake.llm.common import settled
+from cadlake.operators.common import spread
 
 
 def _state(links: DataFrame) -> tuple:
@@ -33,10 +34,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select("parent", "node"))
         lowest = both.groupBy("node").agg(F.min("parent").alias("low"))
         lowest = lowest.select("node", F.least("node", "low").alias("low"))
-        large = both.join(lowest, "node").where("parent > node").select(F.col("parent").alias("node"), "low")
+        large = both.join(spread(lowest), "node").where("parent > node").select(F.col("parent").alias("node"), "low")
         large = large.distinct()
         lowest = large.groupBy("node").agg(F.min("low").alias("least"))
-        small = large.join(lowest, "node").select(
+        small = large.join(spread(lowest), "node").select(
             F.when(F.col("low") == F.col("least"), F.col("node")).otherwise(F.col("low")).alias("node"),
             F.col("least").alias("parent"),
         )

@@ -125,48 +125,67 @@ def _printer(shingle_words: int):
     return prints
 
 
-def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+def _groups_of_prints(prints: DataFrame, radius: int) -> DataFrame:
+    """(bits, group, keep_id, keep_bits) for every fingerprint of a named document in stored (doc_id, bits).
 
-    ``component_id`` is the smallest doc_id that can be reached over links of
-    at most ``radius`` differing bits, the document's own included.
-
-    A missing text counts as empty. Empty texts share the fingerprint zero and
-    form a group. Rows without doc_id get their fingerprint but no group, and
-    never link others. Rows that repeat a doc_id are each returned. Other
-    columns of ``docs`` are ignored, whatever their names.
+    Fingerprints within ``radius`` bits are linked. ``keep_id`` is the smallest
+    doc_id of the group, ``keep_bits`` its fingerprint.
     """
-    python_ready(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
-    prints = settled(rows.mapInArrow(_printer(shingle_words), "doc_id long, bits long"))
     distinct = prints.where("doc_id IS NOT NULL").groupBy("bits").agg(F.min("doc_id").alias("id"))
-
     full = 2**64 - 1
     masks = [full - sum(255 << 8 * i for i in free) for free in combinations(range(8), radius)]
     signed = [m - 2**64 if m >> 63 else m for m in masks]
     shards = F.array(*(F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)))
-    sharded = distinct.select(F.explode(shards).alias("shard"), "bits", "id")
+    sharded = distinct.select(F.explode(shards).alias("shard"), "bits", F.col("bits").alias("id"))
     sharded = sharded.repartition("shard").sortWithinPartitions("shard")
     links = sharded.mapInArrow(_linker(radius), "a long, b long")
 
     groups = connected_components(links)
-    known = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
-        "bits", F.coalesce("component", "id").alias("component_id")
+    grouped = distinct.join(groups, distinct["bits"] == groups["node"], "left").select(
+        "bits", "id", F.coalesce("component", "bits").alias("group")
     )
-    return prints.join(known, "bits", "left").select(
+    first = grouped.groupBy("group").agg(F.min(F.struct("id", "bits")).alias("first"))
+    return grouped.join(first, "group").select("bits", F.col("first.id").alias("keep_id"), F.col("first.bits").alias("keep_bits"))
+
+
+def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """(doc_id, fingerprint, component_id) for every row of ``docs``.
+
+    ``component_id`` is the smallest doc_id that can be reached over links of
+    at most ``radius`` differing bits, the document's own included.
+
+    A missing text counts as empty. Empty texts share the fingerprint zero and
+    form a group. Rows without doc_id get their fingerprint but no group, and
+    never link others. Rows that repeat a doc_id are each returned, and grouped
+    by their own texts. Other columns of ``docs`` are ignored, whatever their
+    names.
+    """
+    python_ready(docs.sparkSession)
+    rows = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
+    prints = settled(rows.mapInArrow(_printer(shingle_words), "doc_id long, bits long"))
+    return prints.join(_groups_of_prints(prints, radius), "bits", "left").select(
         "doc_id",
         F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"),
+        F.when(F.col("doc_id").isNotNull(), F.col("keep_id")).alias("component_id"),
     )
 
 
 def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """The rows of ``docs`` with only the smallest doc_id of each near-duplicate group.
+    """The rows of ``docs`` with one row of each near-duplicate group, that of the smallest doc_id.
 
-    Rows that repeat a doc_id count as one document, of which one row stays.
-    Rows without doc_id belong to no group and all stay.
+    Groups follow from the texts alone: rows that share a doc_id but not their
+    text are different documents. Of rows that share both doc_id and
+    fingerprint one stays. Rows without doc_id belong to no group and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(docs.columns).union(docs.where("doc_id IS NULL"))
+    python_ready(docs.sparkSession)
+
+    @F.arrow_udf("long")
+    def print_of(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t, shingle_words) for t in as_bytes(texts)], pa.int64())
+
+    row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
+    rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), print_of(text_of(docs)).alias("bits"), row)
+    prints = settled(rows.select("doc_id", "bits"))
+    kept = _groups_of_prints(prints, radius).select(F.col("keep_id").alias("doc_id"), F.col("keep_bits").alias("bits")).distinct()
+    named = rows.where("doc_id IS NOT NULL").join(kept, ["doc_id", "bits"], "left_semi").dropDuplicates(["doc_id", "bits"])
+    return named.select("row.*").union(docs.where("doc_id IS NULL"))

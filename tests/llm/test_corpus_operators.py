@@ -80,6 +80,13 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, odd):
     assert kept.where("doc_id IS NULL").count() == 1
 
 
+def test_different_texts_under_one_id_all_stay(spark):
+    texts = [prose(i, 80) for i in range(4)]
+    more = [(1, *rows([t])[0][1:]) for t in (texts[0], texts[1], texts[2], texts[2])]
+    kept = simhash.keep_one_per_group(documents(spark, [texts[0]], more))
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(0, texts[0]), (1, texts[1]), (1, texts[2])])
+
+
 def test_exact_duplicates_equal_grouping(spark, odd):
     more = rows(["two\twords", None, "same"] + ["same"] * 300, first=1000)
     docs = odd.union(spark.createDataFrame([*more, (None, *more[-1][1:])], SCHEMA))

@@ -183,6 +183,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3, radius: int = 2)
     def print_of(texts: pa.Array) -> pa.Array:
         return pa.array([fingerprint(t, shingle_words) for t in as_bytes(texts)], pa.int64())
 
+    # Otherwise the join's check for missing fingerprints would compute each once more.
+    print_of = print_of.asNondeterministic()
     row = F.struct(*(docs[f"`{c}`"] for c in docs.columns)).alias("row")
     rows = docs.select(docs["doc_id"].cast("long").alias("doc_id"), print_of(text_of(docs)).alias("bits"), row)
     prints = settled(rows.select("doc_id", "bits"))

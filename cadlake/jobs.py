@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.functions.text import activities_text, compose_address as address_expr, fold
-from cadlake.operators import branches, compare, geo, groups, ids, lookup, repair, rollup, stats, suppliers
+from cadlake.operators import branches, compare, coverage, geo, groups, ids, lookup, repair, rollup, stats, suppliers
 from cadlake.plans import append, changes, enrich_v1, enrich_v2, locations, snapshot, upload
 from cadlake.sources import pages, registry, workbooks
 from cadlake.sources.gazetteer import load_gazetteer as gazetteer_of, metro_catalog_clean as clean_catalog
@@ -428,6 +428,22 @@ def recover_rejected_ids(spark: SparkSession, root: str) -> DataFrame:
     return repair.recover_rejected_ids(t.sheet_rows, t.registry_responses)
 
 
+def item_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Active and local suppliers of every item and price state."""
+    t = _t(spark, root)
+    return coverage.item_coverage(t.sheet_rows, t.registry_responses)
+
+
+def registry_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Companies on which the four registry sources contradict each other."""
+    t = _t(spark, root)
+    answers, p = t.registry_responses, t.registry_pages
+    return coverage.registry_conflicts(
+        registry.primary_records(answers), registry.fallback_records(answers),
+        pages.extract_labelled_fields(p), pages.extract_line_fields(p),
+    )
+
+
 def source_location_quality(spark: SparkSession, root: str) -> DataFrame:
     """Per registry source, companies with a valid city, in a metro region and where the sheet says."""
     return enrich_v2.source_location_quality(report_v2(spark, root))

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadlake.functions.text import activities_text, compose_address as address_expr, fold
-from cadlake.operators import branches, compare, coverage, geo, groups, ids, lookup, repair, rollup, stats, suppliers
-from cadlake.plans import append, changes, enrich_v1, enrich_v2, locations, snapshot, upload
+from cadlake.operators import branches, compare, coverage, geo, groups, history, ids, lookup, repair, rollup, stats, suppliers
+from cadlake.plans import append, bi_tables, changes, enrich_v1, enrich_v2, locations, snapshot, upload
 from cadlake.sources import pages, registry, workbooks
 from cadlake.sources.gazetteer import load_gazetteer as gazetteer_of, metro_catalog_clean as clean_catalog
 from cadlake.sources.sinks import checkpoint_dir, new_output_path, read_csv, write_csv, write_table
@@ -362,6 +362,15 @@ def supplier_items_by_state(spark: SparkSession, root: str) -> DataFrame:
     return suppliers.supplier_items_by_state(_t(spark, root).dashboard_suppliers)
 
 
+def refresh_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's list made anew from the sheets, written with its headline figures and the entries that left it."""
+    t = _t(spark, root)
+    out = write_table(suppliers.refresh_dashboard(t.sheet_rows, t.registry_responses, t.dashboard_suppliers), spark, "dashboard")
+    write_table(suppliers.supplier_kpis(out), spark, "dashboard_figures")
+    write_table(suppliers.unlisted_suppliers(t.sheet_rows, t.dashboard_suppliers), spark, "dashboard_left")
+    return out
+
+
 # --- enrichment reports ------------------------------------------------------------
 
 def report_v2(spark: SparkSession, root: str) -> DataFrame:
@@ -428,6 +437,26 @@ def recover_rejected_ids(spark: SparkSession, root: str) -> DataFrame:
     return repair.recover_rejected_ids(t.sheet_rows, t.registry_responses)
 
 
+def suggest_places(spark: SparkSession, root: str) -> DataFrame:
+    """Official cities and states for declared places that match nothing."""
+    t = _t(spark, root)
+    return repair.suggest_places(t.sheet_rows, _gaz(t))
+
+
+def company_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each company's registered name, place and situation, written as a table."""
+    return write_table(history.company_history(_t(spark, root).registry_responses), spark, "company_history")
+
+
+def publish_bi_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Item lines, with the companies, places and activities that they refer to, as linked tables."""
+    t = _t(spark, root)
+    companies = write_table(report_v2(spark, root), spark, "bi_companies")
+    write_table(bi_tables.activities(companies), spark, "bi_activities")
+    write_table(bi_tables.places(_gaz(t), _metro(t)), spark, "bi_places")
+    return write_table(bi_tables.item_lines(t.sheet_rows, companies, _gaz(t)), spark, "bi_item_lines")
+
+
 def item_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Active and local suppliers of every item and price state."""
     t = _t(spark, root)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cadlake.functions.ids import digits_only
 from cadlake.functions.text import fold, upper_trim
+from cadlake.operators.common import broadcast_dimension
+from cadlake.operators.geo import unmatched_cities
 from cadlake.operators.ids import valid_id_rows
 from cadlake.sources.registry import primary_records
 
@@ -67,3 +69,29 @@ def recover_rejected_ids(sheet_rows: DataFrame, responses: DataFrame) -> DataFra
     return rows.join(found, keys, "left").select(
         "row_ord", "cnpj", F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"), proposal.alias("cnpj_sugerido")
     )
+
+
+def suggest_places(sheet_rows: DataFrame, gazetteer: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Official places for declared ones that match none.
+
+    ``grafia``: the cities of the declared state that are the fewest single
+    characters away, ``max_edits`` at most. ``estado``: the same name in another
+    state. Equally near cities are all proposed. Each distinct place is compared
+    once, with the cities of one state whose names are about as long.
+    """
+    places = unmatched_cities(sheet_rows, gazetteer).where(F.col("municipio_fold") != "").select("uf", "municipio_fold", "n_rows")
+    cities = broadcast_dimension(
+        gazetteer.where(F.col("name_folded") != "").select(F.col("uf").alias("uf_sugerida"), F.col("name_folded").alias("cidade_sugerida")).distinct()
+    )
+    declared, official = F.col("municipio_fold"), F.col("cidade_sugerida")
+    alike = F.abs(F.length(declared) - F.length(official)) <= max_edits
+    near = places.join(cities, (F.col("uf") == F.col("uf_sugerida")) & alike).withColumn(
+        "edits", F.levenshtein(declared, official, max_edits)
+    ).where(F.col("edits") >= 0)
+    fewest = F.min("edits").over(Window.partitionBy("uf", "municipio_fold"))
+    spelling = near.withColumn("fewest", fewest).where(F.col("edits") == F.col("fewest")).withColumn("motivo", F.lit("grafia"))
+    elsewhere = places.join(cities, (declared == official) & (F.col("uf") != F.col("uf_sugerida"))).select(
+        "*", F.lit(0).alias("edits"), F.lit("estado").alias("motivo")
+    )
+    columns = ["uf", "municipio_fold", "uf_sugerida", "cidade_sugerida", "motivo", "edits", "n_rows"]
+    return spelling.select(columns).unionByName(elsewhere.select(columns))

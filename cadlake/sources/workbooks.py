@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.errors import AnalysisException
@@ -26,6 +27,8 @@ from cadlake.sources.sinks import output_root
 from cadlake.sources.xlsx import ROLE_ALIASES, read_sheet, resolve_roles
 
 ROLES = list(ROLE_ALIASES)
+#: Sheet rows that a task hands over at once.
+PART_ROWS = 10_000
 ROLE_COLUMNS = {"cnpj": "cnpj", "empresa": "empresa", "uf": "uf_preco", "municipio": "municipio", "item": "item"}
 
 BINDING_SCHEMA = T.StructType([
@@ -80,29 +83,27 @@ def resolve_columns(workbook_files: DataFrame, overrides: dict[str, str] | None
 def _sheet_rows(overrides: dict[str, str] | None):
     cols = [f.name for f in PARSED_SCHEMA.fields]
 
+    def rows_of(path: str, content: bytes) -> Iterator[tuple]:
+        try:
+            cells = read_sheet(content)
+        except ValueError as e:
+            yield path, None, None, None, None, None, None, str(e)
+            return
+        bound = resolve_roles(cells.get(1, {}), overrides)
+        if bound["cnpj"] is None:
+            yield path, None, None, None, None, None, None, "no ID column"
+            return
+        positions = [bound[role][1] if bound[role] else None for role in ROLES]
+        for r in sorted(cells):
+            if r > 1 and any(v != "" for v in cells[r].values()):
+                yield path, r, *(cells[r].get(p) if p is not None else None for p in positions), None
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                try:
-                    cells = read_sheet(bytes(content))
-                except ValueError as e:
-                    out.append((path, None, None, None, None, None, None, str(e)))
-                    continue
-                bound = resolve_roles(cells.get(1, {}), overrides)
-                if bound["cnpj"] is None:
-                    out.append((path, None, None, None, None, None, None, "no ID column"))
-                    continue
-                positions = {role: (b[1] if b else None) for role, b in bound.items()}
-                for r in sorted(cells):
-                    if r <= 1:
-                        continue
-                    row = cells[r]
-                    if not any(v != "" for v in row.values()):
-                        continue
-                    vals = [row.get(positions[role]) if positions[role] is not None else None for role in ROLES]
-                    out.append((path, r, *vals, None))
-            yield pd.DataFrame(out, columns=cols)
+                rows = rows_of(path, bytes(content))
+                while part := list(islice(rows, PART_ROWS)):
+                    yield pd.DataFrame(part, columns=cols)
 
     return run
 

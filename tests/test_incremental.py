@@ -9,8 +9,10 @@ import uuid
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pandas as pd
 from pyspark.sql import functions as F
 
+from cadlake import jobs
 from cadlake.plans import append, enrich_v2, snapshot
 from cadlake.sources import registry, workbooks
 from cadlake.sources.gazetteer import load_gazetteer, metro_catalog_clean
@@ -243,6 +245,42 @@ def test_workbooks_bind_headers_land_rows_and_skip_landed(spark):
     assert len({r["row_ord"] for r in again}) == len(again)
 
 
+def test_workbook_rows_are_handed_over_in_parts(monkeypatch):
+    monkeypatch.setattr(workbooks, "PART_ROWS", 2)
+    # Made-up spreadsheets for the test.
+    long = workbook({"S": [["CNPJ"], *([str(n)] for n in range(5))]})
+    files = pd.DataFrame({"path": ["long", "bad", "long again"], "content": [long, b"", long]})
+    taken = []
+
+    def batches():
+        taken.append(1)
+        yield files
+
+    parts = workbooks._sheet_rows(None)(batches())
+    first = next(parts)
+    assert len(first) == 2 and taken == [1]
+    rest = list(parts)
+    assert [len(p) for p in rest] == [2, 1, 1, 2, 2, 1]
+    assert list(pd.concat([first, *rest])["cnpj"].dropna()) == list("0123401234")
+
+
+def test_workbooks_straight_to_the_report(spark, tmp_path):
+    # Made-up spreadsheet and registry answer for the test.
+    rows = [["CNPJ", "Empresa", "UF", "Cidade"], ["12", "bad", "SP", "Santos"], ["11.111.111/0001-11", "Ana", "SP", "santos"], ["11111111000111", "Eva", "RJ", "x"]]
+    tables = {
+        "workbook_files": _files(spark, [("in/a.xlsx", 0, workbook({"S": rows}))]),
+        "registry_responses": responses(spark, [(1, "primary", "11111111000111", 200, {"razao_social": "Ana SA", "municipio": "Santos", "uf": "SP"}, 0)]),
+        "city_lists": city_lists(spark, {"SP": ["Santos"]}),
+        "metro_catalog": metro(spark, [(1, "v2", "SP", "Baixada", "Santos")]),
+    }
+    for table, df in tables.items():
+        df.write.parquet(str(tmp_path / f"{table}.parquet"))
+    got = jobs.enrich_workbooks(spark, str(tmp_path)).select(
+        "path", "sheet_row", "cnpj_limpo", "Empresa_Original_V2", "Razao_Social_V2", "Regiao_Metropolitana_V2", "Match_UF_V2", "Match_Municipio_V2"
+    )
+    assert [tuple(r) for r in got.collect()] == [("in/a.xlsx", 3, "11111111000111", "Ana", "Ana SA", "Baixada", "SIM", "SIM")]
+
+
 def test_stream_enrich_replayed_batch_is_not_repeated(spark, odd_dir):
     sheet = read_table(spark, odd_dir, "sheet_rows")
     resp = read_table(spark, odd_dir, "registry_responses")

@@ -4,7 +4,8 @@ E-mail and IP addresses, card and phone numbers are found by their form. They
 also serve as seeds: the words around them become patterns, and patterns and the
 identifiers they surround form a graph. Confidence spreads through it in rounds,
 from seeds to patterns and on to other identifiers. Identifiers in a context of
-high confidence are reported although no form describes them.
+high confidence are reported although no form describes them: user names,
+account numbers, disguised addresses. Plain words are never taken for one.
 
 Texts are read once. What follows works on the few identifiers found.
 """
@@ -27,10 +28,12 @@ _FORMS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    CONTEXT_KIND: r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]{4,}+",
+    # Words of four characters or more with a digit, "_", "@" or "(at)", without what follows the last letter or digit.
+    CONTEXT_KIND: r"(?<![^\x20\x09-\x0D])(?=[^\x20\x09-\x0D]{4})"
+    r"(?:[^\x20\x09-\x0D0-9_@]*+[0-9_@]|[^\x20\x09-\x0D(]++\(at\))(?:[^\x20\x09-\x0D]*[\p{L}\p{N}])?",
 }
 #: A character that every match holds; texts without it are left alone.
-_SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", CONTEXT_KIND: "[0-9]"}
+_SIGNS = {"email": "@", "ip": "[0-9]", "card": "[0-9]", "phone": r"\+", CONTEXT_KIND: r"[0-9_@]|\(at\)"}
 
 #: Characters around an identifier in which its context lies.
 AROUND = 48

@@ -304,6 +304,16 @@ def test_personal_data_by_form_and_by_context(spark, odd):
     assert personal_data.find_personal_data(odd).count() == len(odd_texts())
 
 
+def test_context_finds_identifiers_of_any_form_but_no_plain_words(spark):
+    # Addresses and names are made up.
+    hidden = ["jdoe_home", "AB1234", "@jane_doe", "4711", "agent-07", "jane.doe(at)mail.example"]
+    known = [f"{prose(i, 9)} my contact is u{i}@mail.example now {prose(i, 5)}" for i in range(30)]
+    texts = [*known, *(f"well my contact is {h}, bye" for h in hidden), *(f"well my contact is {w} bye" for w in ("unknown", "well-known.", "(none)"))]
+    texts += [f"{prose(i, 5)} in the year {h} {prose(i, 5)}" for i, h in enumerate(hidden)]
+    got = {r.doc_id: [s.value for s in r.spans if s.kind == personal_data.CONTEXT_KIND] for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [[]] * 30 + [[h] for h in hidden] + [[]] * 9
+
+
 def test_license_notices_are_verified(spark, odd):
     texts = [f"{prose(i, i)} {text} {prose(i + 1, 7)}" for i, (_, text) in enumerate(license_scan.NOTICES)]
     half = " ".join(license_scan.NOTICES[1][1].split()[:12])

@@ -3,8 +3,9 @@
 A passage is a window of consecutive words of a benchmark item. The search
 looks at the block of two words that ends where a passage could end. A shift
 table says how far the search may move on when no passage has this block near
-its end; most positions are never looked at. Where the shift is zero, the block
-selects the few passages that end in it, and these are compared word by word.
+its end; most positions are never looked at. Where the shift is zero, a passage
+ends in this block. The hash of all words there then selects the passages to
+compare word by word, so common last words make no search longer.
 
 Benchmarks are read in parts of a bounded number of words, one search table at
 a time on the executors, so neither they nor the driver hold more than a part.
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from cadlake.llm.common import as_bytes, python_ready, settled, text_of
 
-#: Benchmark words searched for at once.
-PART_WORDS = 2_000_000
+#: Benchmark words searched for at once; their tables take about 200 MB.
+PART_WORDS = 1_000_000
 
 #: Lower-cases A-Z and turns every other ASCII character but a-z and 0-9 into a space.
 _FOLD = bytes(
@@ -42,18 +43,17 @@ def words_of(text: bytes) -> list[bytes]:
 class WuManber:
     """Finds passages of one length in words."""
 
-    def __init__(self, passages: dict[tuple[bytes, ...], set[str]], length: int) -> None:
+    def __init__(self, passages: dict[tuple[bytes, ...], frozenset[str]], length: int) -> None:
+        self.passages = passages
         self.length, self.block = length, min(2, length)
         self.skip = length - self.block + 1
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.bucket: dict[tuple[bytes, ...], list[tuple[tuple[bytes, ...], set[str]]]] = defaultdict(list)
-        for passage, items in passages.items():
+        for passage in passages:
             for end in range(self.block, length + 1):
                 key = passage[end - self.block : end]
                 self.shift[key] = min(self.shift.get(key, self.skip), length - end)
-            self.bucket[passage[-self.block :]].append((passage, items))
 
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, frozenset[str]]]:
         """(first word, items) of every occurrence."""
         end, block, length, skip = self.length, self.block, self.length, self.skip
         shift = self.shift.get
@@ -62,21 +62,26 @@ class WuManber:
             if move := shift(key, skip):
                 end += move
                 continue
-            there = tuple(words[end - length : end])
-            for passage, items in self.bucket[key]:
-                if passage == there:
-                    yield end - length, items
+            items = self.passages.get(tuple(words[end - length : end]))
+            if items is not None:
+                yield end - length, items
             end += 1
 
 
 def search_tables(items: list[tuple[str | None, str]], window: int) -> list[WuManber]:
-    """Tables for the windows of all items, one for each length that occurs."""
-    passages: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
+    """Tables for the windows of all items, one for each length that occurs.
+
+    Equal words, and the windows of one item, share their memory.
+    """
+    passages: dict[int, dict[tuple[bytes, ...], frozenset[str]]] = defaultdict(dict)
+    known: dict[bytes, bytes] = {}
     for item_id, text in items:
-        words = words_of(text.encode())
-        length = min(window, len(words))
+        words = [known.setdefault(word, word) for word in words_of(text.encode())]
+        length, own = min(window, len(words)), frozenset({item_id} - {None})
         for start in range(len(words) - length + 1 if length else 0):
-            passages[length][tuple(words[start : start + length])] |= {item_id} - {None}
+            passage = tuple(words[start : start + length])
+            before = passages[length].get(passage, own)
+            passages[length][passage] = before if own <= before else before | own
     return [WuManber(found, length) for length, found in sorted(passages.items())]
 
 

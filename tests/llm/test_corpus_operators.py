@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from corpora import SCHEMA, documents, odd_texts, prose, rows  # noqa: E402
+from corpora import SCHEMA, documents, odd_texts, prose, rows
 
-from cadlake.llm import archive, decontamination, exact_dedup, language_model, license_scan  # noqa: E402
-from cadlake.llm import mixing, personal_data, sharding, simhash, toxicity  # noqa: E402
-from cadlake.llm.boosting import BoostedTrees, Isotonic  # noqa: E402
-from cadlake.llm.components import connected_components  # noqa: E402
+from cadlake.llm import archive, decontamination, exact_dedup, language_model, license_scan
+from cadlake.llm import mixing, personal_data, sharding, simhash, toxicity
+from cadlake.llm.boosting import BoostedTrees, Isotonic
+from cadlake.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 fold = lambda text: re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
@@ -273,6 +273,13 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     assert sorted(written) == sorted(b"".join(bytes(r.record) + b"\r\n\r\n" for r in got.values()))
 
 
+def test_passages_with_the_same_end_are_told_apart():
+    items = [(str(i), f"item {i} is one of the") for i in range(3000)] + [("twin", "item 7 is one of the")]
+    (table,) = decontamination.search_tables(items, 10)
+    words = decontamination.words_of(b"Here item 7 is one of the many, and item 9999 is one of the rest: item 2999 is one of the")
+    assert list(table.find(words)) == [(1, {"7", "twin"}), (16, {"2999"})]
+
+
 def test_personal_data_by_form_and_by_context(spark, odd):
     # Addresses and numbers are made up.
     texts = [

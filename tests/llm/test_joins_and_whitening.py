@@ -14,9 +14,9 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
-from corpora import SCHEMA, documents, odd_texts, prose, rows  # noqa: E402
+from corpora import SCHEMA, documents, odd_texts, prose, rows
 
-from cadlake.llm import jaccard_join, spelling, whitening  # noqa: E402
+from cadlake.llm import jaccard_join, spelling, whitening
 
 
 def shingle_set(text: str | None) -> set:

@@ -19,19 +19,19 @@ from __future__ import annotations
 import copy
 import heapq
 import math
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, pairwise, repeat
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadlake.llm.common import as_bytes, in_part, python_ready, settled, text_of
+from cadlake.llm.common import in_part, python_ready, settled, text_of
 
-#: The token that ends every document; no word contains a space.
-END = b" "
+#: The token that ends every document; no word is empty.
+END = b""
 #: Words sent to every worker, at most; rarer ones are looked up by a join.
 VOCABULARY = 200_000
 #: Frequent words, in classes of this size, with an inner softmax of their own.
@@ -40,16 +40,33 @@ FREQUENT, CLASS_WORDS = 1_024, 32
 KINDS = 8
 #: Frequent words whose shares tell these kinds apart.
 PROFILE_WORDS = 200
-HIDDEN, LANES, WINDOW = 24, 128, 24
+HIDDEN, LANES, WINDOW = 24, 512, 24
 #: Parts of the corpus after each of which the weights of all tasks are averaged.
 ROUNDS = 4
-#: Tokens that a task should learn from at least; a smaller corpus is read several times.
-TASK_TOKENS = 600 * LANES * WINDOW
+#: Updates that a network needs at least. Small corpora get narrow windows, and very small ones are read several times.
+UPDATES, FEWEST_LANES = 400, 128
+#: Tokens that a task should learn from at least.
+TASK_TOKENS = UPDATES * LANES * WINDOW
+#: Share of a batch's tokens below which its words don't count in the search for the most frequent ones.
+RARE = 1 / 20_000
 
 
-def tokens_of(text: bytes) -> list[bytes]:
-    """Words in lower case (A-Z only), then one end."""
-    return [*text.lower().split(), END]
+def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts, one text after the other, and how many each text has.
+
+    Tokens are the words in lower case (A-Z only), then one end.
+    """
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
+    # The space leaves an empty word at the end; an empty text has one already.
+    none, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+    ended = pc.if_else(pc.equal(texts, none), texts, pc.binary_join_element_wise(texts, none, space))
+    words = pc.ascii_split_whitespace(ended)
+    return words.flatten().cast(pa.large_binary()), pc.list_value_length(words).to_numpy(zero_copy_only=False)
+
+
+def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
+    """Where each word stands in another array; the length of that one for words it lacks."""
+    return pc.fill_null(pc.index_in(words, value_set=among), len(among)).to_numpy(zero_copy_only=False)
 
 
 def kept_for_tests(doc_id: Column) -> Column:
@@ -61,14 +78,19 @@ class Kinds:
     """Kinds of documents, by how often they use the most frequent words."""
 
     def __init__(self, words: list[bytes], centres: np.ndarray) -> None:
-        self.words, self.centres = words, centres
+        self.words, self.centres = pa.array(words, pa.large_binary()), centres
 
-    def profile(self, counts: Counter) -> np.ndarray:
-        found = np.array([counts[w] for w in self.words], dtype=float)
-        return np.sqrt(found / max(found.sum(), 1))
+    def profiles(self, words: pa.Array, sizes: np.ndarray) -> np.ndarray:
+        """A row for each text, given the tokens of all texts and how many each has."""
+        width = len(self.words) + 1
+        cells = np.repeat(np.arange(len(sizes)) * width, sizes) + _places(words, self.words)
+        found = np.bincount(cells, minlength=len(sizes) * width).reshape(-1, width)[:, :-1].astype(np.float32)
+        return np.sqrt(found / np.maximum(found.sum(axis=1, keepdims=True), 1))
 
-    def of(self, counts: Counter) -> int:
-        return int(((self.centres - self.profile(counts)) ** 2).sum(axis=1).argmin()) if len(self.centres) else 0
+    def of(self, words: pa.Array, sizes: np.ndarray) -> np.ndarray:
+        if not len(self.centres):
+            return np.zeros(len(sizes), dtype=np.int64)
+        return ((self.centres**2).sum(axis=1) - 2 * self.profiles(words, sizes) @ self.centres.T).argmin(axis=1)
 
 
 def learn_kinds(texts: DataFrame) -> Kinds:
@@ -79,22 +101,26 @@ def learn_kinds(texts: DataFrame) -> Kinds:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter(chain.from_iterable(map(tokens_of, as_bytes(batch.column(0)))))
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "count"])
+            words, _ = tokens_of(batch.column(0))
+            found = words.value_counts()
+            found = found.filter(pc.greater_equal(found.field(1), RARE * len(words)))
+            yield pa.RecordBatch.from_arrays([found.field(0).cast(pa.binary()), found.field(1)], ["word", "count"])
 
     counts = texts.mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
-    kinds = Kinds([bytes(r.word) for r in counts.orderBy(F.desc("count"), "word").limit(PROFILE_WORDS).collect()], np.empty((0, 0)))
-    if not kinds.words:
+    words = [bytes(r.word) for r in counts.orderBy(F.desc("count"), "word").limit(PROFILE_WORDS).collect()]
+    kinds = Kinds(words, np.empty((0, 0)))
+    if not words:
         return kinds
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            profiles = [kinds.profile(Counter(tokens_of(t))).astype(np.float32) for t in as_bytes(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array(profiles, pa.list_(pa.float32()))], ["profile"])
+            profiles = kinds.profiles(*tokens_of(batch.column(0)))
+            ends = np.arange(len(profiles) + 1, dtype=np.int32) * len(words)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, profiles.ravel())], ["profile"])
 
     profiles = settled(texts.mapInArrow(measure, "profile array<float>")).select(array_to_vector("profile").alias("profile"))
     found = KMeans(k=KINDS, maxIter=10, seed=0, featuresCol="profile").fit(profiles)
-    return Kinds(kinds.words, np.array(found.clusterCenters()))
+    return Kinds(words, np.array(found.clusterCenters(), dtype=np.float32))
 
 
 def word_counts(texts: DataFrame, kinds: Kinds) -> DataFrame:
@@ -102,13 +128,12 @@ def word_counts(texts: DataFrame, kinds: Kinds) -> DataFrame:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts: dict[int, Counter] = defaultdict(Counter)
-            for text in as_bytes(batch.column(0)):
-                own = Counter(tokens_of(text))
-                counts[kinds.of(own)].update(own)
-            for kind, found in counts.items():
-                columns = [pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())]
-                yield pa.RecordBatch.from_arrays([*columns, pa.repeat(kind, len(found))], ["word", "count", "kind"])
+            words, sizes = tokens_of(batch.column(0))
+            own = words.dictionary_encode()
+            counts = np.bincount(own.indices.to_numpy() * KINDS + np.repeat(kinds.of(words, sizes), sizes))
+            cells = np.flatnonzero(counts)
+            columns = [own.dictionary.take(pa.array(cells // KINDS)).cast(pa.binary()), pa.array(counts[cells]), pa.array(cells % KINDS)]
+            yield pa.RecordBatch.from_arrays(columns, ["word", "count", "kind"])
 
     counts = texts.mapInArrow(count, "word binary, count long, kind long")
     # Count and kind in one number: Spark can aggregate numbers by hashing, but must sort for structs.
@@ -117,97 +142,150 @@ def word_counts(texts: DataFrame, kinds: Kinds) -> DataFrame:
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=-1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=-1, keepdims=True))
+def _softmax(x: np.ndarray) -> np.ndarray:
+    """Over the first axis, in place."""
+    x -= x.max(axis=0)
+    np.exp(x, out=x)
+    x /= x.sum(axis=0)
+    return x
 
 
 class GatedNetwork:
-    """A GRU that reads word classes and frequent words and foretells the next ones."""
+    """A GRU that reads word classes and frequent words and foretells the next ones.
+
+    Arrays have a row for each feature and a column for each token or lane, so
+    that numpy works along long rows.
+    """
 
     def __init__(self, inputs: int, classes: int, inner_classes: int, hidden: int = HIDDEN, seed: int = 0) -> None:
         random = np.random.default_rng(seed)
         normal = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
         self.hidden = hidden
         self.weights = {
-            "read": normal(inputs, 3 * hidden),  # what each input adds to the two gates and the candidate
-            "gates": normal(hidden, 2 * hidden),
+            "read": normal(3 * hidden, inputs),  # what each input adds to the two gates and the candidate
+            "gates": normal(2 * hidden, hidden),
             "candidate": normal(hidden, hidden),
-            "classes": normal(hidden, classes),
-            "classes_bias": np.zeros(classes, np.float32),
-            "words": normal(inner_classes, hidden, CLASS_WORDS),
-            "words_bias": np.zeros((inner_classes, CLASS_WORDS), np.float32),
+            "classes": normal(classes, hidden),
+            "classes_bias": np.zeros((classes, 1), np.float32),
+            "words": normal(inner_classes, CLASS_WORDS, hidden),
+            "words_bias": np.zeros((inner_classes, CLASS_WORDS, 1), np.float32),
         }
         self.squares = {k: np.zeros_like(v) for k, v in self.weights.items()}
         self.means = {k: np.zeros_like(v) for k, v in self.weights.items()}
         self.steps = 0
 
-    def step(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def read(self, inputs: np.ndarray) -> np.ndarray:
+        """What the inputs add to the gates and the candidate."""
+        return self.weights["read"].take(inputs, axis=1, mode="clip")
+
+    def step(self, read: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The gates, the candidate and the new state after one token in every lane."""
         w, h = self.weights, self.hidden
-        read = w["read"][inputs]
-        gates = _sigmoid(read[:, : 2 * h] + state @ w["gates"])
-        candidate = np.tanh(read[:, 2 * h :] + (gates[:, h:] * state) @ w["candidate"])
-        return gates, candidate, state + gates[:, :h] * (candidate - state)
+        gates = _sigmoid(w["gates"] @ state + read[: 2 * h])
+        candidate = w["candidate"] @ (gates[h:] * state)
+        candidate += read[2 * h :]
+        np.tanh(candidate, out=candidate)
+        return gates, candidate, state + gates[:h] * (candidate - state)
+
+    def _by_class(self, classes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+        """The tokens with an inner softmax, sorted by class, and (class, start, end) of each class among them."""
+        rows = np.flatnonzero(words >= 0)
+        order = rows[np.argsort(classes[rows].astype(np.int16), kind="stable")]
+        ends = np.searchsorted(classes[order], np.arange(len(self.weights["words"]) + 1)).tolist()
+        return order, [(c, a, b) for c, (a, b) in enumerate(pairwise(ends)) if b > a]
+
+    def _inner(self, states: np.ndarray, runs: list[tuple[int, int, int]]) -> np.ndarray:
+        """Scores of the words in each token's class, for tokens sorted by class."""
+        out = np.empty((CLASS_WORDS, states.shape[1]), np.float32)
+        for c, a, b in runs:
+            np.add(self.weights["words"][c] @ states[:, a:b], self.weights["words_bias"][c], out=out[:, a:b])
+        return out
 
-    def learn(self, inputs: np.ndarray, classes: np.ndarray, words: np.ndarray, fresh: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
-        """One update from a window (steps x lanes); returns the state to carry on.
+    def gradient(
+        self, inputs: np.ndarray, classes: np.ndarray, words: np.ndarray, fresh: np.ndarray, state: np.ndarray
+    ) -> tuple[dict[str, np.ndarray], np.ndarray]:
+        """How the loss of a window (steps x lanes), summed over its tokens, grows with each weight; and the state to carry on.
 
         ``words`` is the place within the class, or -1 where the inner softmax
         doesn't apply; ``fresh`` marks steps that begin a document. A class of
         -1 marks steps after the end of a lane.
         """
-        w, h, length = self.weights, self.hidden, len(inputs)
-        before, gates, candidates, states = [], [], [], []
+        w, h, (length, lanes) = self.weights, self.hidden, inputs.shape
+        read, kept = self.read(inputs), (~fresh).astype(np.float32)
+        before, states = np.empty((2, h, length, lanes), np.float32)
+        gates, candidates = [], []
         for t in range(length):
-            state = state * ~fresh[t][:, None]
-            before.append(state)
-            g, c, state = self.step(inputs[t], state)
+            before[:, t] = state = state * kept[t]
+            g, c, state = self.step(read[:, t], state)
+            states[:, t] = state
             gates.append(g)
             candidates.append(c)
-            states.append(state)
-        flat = np.concatenate(states)
-        goal, word = classes.ravel(), words.ravel()
-        error = np.exp(_log_softmax(flat @ w["classes"] + w["classes_bias"]))
-        error[np.arange(len(goal)), goal] -= 1
-        error[goal < 0] = 0
-        grad = {k: np.zeros_like(v) for k, v in w.items()}
-        grad["classes"], grad["classes_bias"] = flat.T @ error, error.sum(axis=0)
-        back = error @ w["classes"].T
-        for c in np.unique(goal[word >= 0]):
-            rows = np.flatnonzero((goal == c) & (word >= 0))
-            inner = np.exp(_log_softmax(flat[rows] @ w["words"][c] + w["words_bias"][c]))
-            inner[np.arange(len(rows)), word[rows]] -= 1
-            grad["words"][c], grad["words_bias"][c] = flat[rows].T @ inner, inner.sum(axis=0)
-            back[rows] += inner @ w["words"][c].T
-        back = back.reshape(length, -1, h)
-        later = np.zeros_like(state)
+        flat, goal, word = states.reshape(h, -1), classes.ravel(), words.ravel()
+        error = _softmax(w["classes"] @ flat + w["classes_bias"])
+        there = np.flatnonzero(goal >= 0)
+        error[goal[there], there] -= 1
+        if len(there) < len(goal):
+            error[:, goal < 0] = 0
+        grad = {"classes": error @ flat.T, "classes_bias": error.sum(axis=1, keepdims=True)}
+        back = w["classes"].T @ error
+
+        order, runs = self._by_class(goal, word)
+        own = flat.take(order, axis=1, mode="clip")
+        inner = _softmax(self._inner(own, runs))
+        inner[word[order], np.arange(len(order))] -= 1
+        grad["words"], grad["words_bias"] = np.zeros_like(w["words"]), np.zeros_like(w["words_bias"])
+        for c, a, b in runs:
+            grad["words"][c], grad["words_bias"][c] = inner[:, a:b] @ own[:, a:b].T, inner[:, a:b].sum(axis=1, keepdims=True)
+            own[:, a:b] = w["words"][c].T @ inner[:, a:b]
+        for row, more in zip(back, own, strict=True):
+            row[order] += more
+
+        back = back.reshape(h, length, lanes)
+        d_read, reset_states = read, np.empty_like(before)  # what was read is no longer needed
+        later = np.zeros((h, lanes), np.float32)
         for t in reversed(range(length)):
-            d = back[t] + later
-            update, reset, old = gates[t][:, :h], gates[t][:, h:], before[t]
-            d_candidate = d * update * (1 - candidates[t] ** 2)
-            through = d_candidate @ w["candidate"].T
-            d_gates = np.concatenate([d * (candidates[t] - old), through * old], axis=1) * gates[t] * (1 - gates[t])
-            grad["candidate"] += (reset * old).T @ d_candidate
-            grad["gates"] += old.T @ d_gates
-            np.add.at(grad["read"], inputs[t], np.concatenate([d_gates, d_candidate], axis=1))
-            later = (d * (1 - update) + through * reset + d_gates @ w["gates"].T) * ~fresh[t][:, None]
-        self._update(grad, rate, np.count_nonzero(goal >= 0))
+            d = back[:, t] + later
+            update, reset, candidate, old = gates[t][:h], gates[t][h:], candidates[t], before[:, t]
+            d_candidate = d * update * (1 - candidate * candidate)
+            through = w["candidate"].T @ d_candidate
+            d_gates = gates[t] * (1 - gates[t])
+            d_gates[:h] *= d * (candidate - old)
+            d_gates[h:] *= through * old
+            reset_states[:, t] = reset * old
+            d_read[: 2 * h, t], d_read[2 * h :, t] = d_gates, d_candidate
+            later = (d * (1 - update) + through * reset + w["gates"].T @ d_gates) * kept[t]
+        d_read, before = d_read.reshape(3 * h, -1), before.reshape(h, -1)
+        grad["gates"], grad["candidate"] = d_read[: 2 * h] @ before.T, d_read[2 * h :] @ reset_states.reshape(h, -1).T
+        places = inputs.ravel().astype(np.intp)
+        grad["read"] = np.stack([np.bincount(places, row, w["read"].shape[1]) for row in d_read]).astype(np.float32)
+        return grad, state
+
+    def learn(self, inputs: np.ndarray, classes: np.ndarray, words: np.ndarray, fresh: np.ndarray, state: np.ndarray, rate: float) -> np.ndarray:
+        """One update from a window, given as for ``gradient``; returns the state to carry on."""
+        grad, state = self.gradient(inputs, classes, words, fresh, state)
+        self._update(grad, rate, np.count_nonzero(classes >= 0))
         return state
 
     def log_shares(self, states: np.ndarray, classes: np.ndarray, words: np.ndarray) -> np.ndarray:
         """Natural logarithm of the class's probability, times the word's where the inner softmax applies."""
-        w, rows = self.weights, np.arange(len(states))
-        logs = _log_softmax(states @ w["classes"] + w["classes_bias"])[rows, classes].astype(float)
-        inner = np.where(words >= 0, classes, len(w["words"]))
-        order = np.argsort(inner, kind="stable")
-        for c, (a, b) in enumerate(pairwise(np.searchsorted(inner[order], np.arange(len(w["words"]) + 1)).tolist())):
-            own = order[a:b]
-            logs[own] += _log_softmax(states[own] @ w["words"][c] + w["words_bias"][c])[np.arange(b - a), words[own]]
-        return logs
+
+        def logs(x: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+            x -= x.max(axis=0)
+            own = x[chosen, np.arange(len(chosen))].astype(float)
+            return own - np.log(np.exp(x, out=x).sum(axis=0))
+
+        out = logs(self.weights["classes"] @ states + self.weights["classes_bias"], classes)
+        order, runs = self._by_class(classes, words)
+        out[order] += logs(self._inner(states.take(order, axis=1, mode="clip"), runs), words[order])
+        return out
 
     def parts(self) -> list[np.ndarray]:
         """The weights and what the updates remember of them, to be read or changed in place."""
@@ -220,16 +298,21 @@ class GatedNetwork:
         """Adam."""
         self.steps += 1
         for k, g in grad.items():
-            g = g / rows
+            g /= rows
             self.means[k] += 0.1 * (g - self.means[k])
             self.squares[k] += 0.001 * (g * g - self.squares[k])
-            mean, square = self.means[k] / (1 - 0.9**self.steps), self.squares[k] / (1 - 0.999**self.steps)
-            self.weights[k] -= (rate * mean / (np.sqrt(square) + 1e-7)).astype(np.float32)
+            size = np.sqrt(self.squares[k] / (1 - 0.999**self.steps)) + 1e-7
+            self.weights[k] -= rate / (1 - 0.9**self.steps) * self.means[k] / size
 
 
 def passes_over(total: int) -> int:
     """How often the network reads a corpus of so many tokens."""
-    return int(np.clip(TASK_TOKENS // max(total, 1), 1, 20))
+    return int(np.clip(UPDATES * FEWEST_LANES * WINDOW // max(total, 1), 1, 20))
+
+
+def lanes_for(total: int) -> int:
+    """How many texts the network reads side by side if it learns from so many tokens in all."""
+    return int(np.clip(min(total // (50 * WINDOW), max(total // (UPDATES * WINDOW), FEWEST_LANES)), 8, LANES))
 
 
 class LanguageModel:
@@ -245,7 +328,7 @@ class LanguageModel:
         The network learns from ``texts``, and from others by ``learn``.
         """
         size = len(words)
-        self.known = {word: i for i, (word, _, _) in enumerate(words)}
+        self.known = pa.array([word for word, _, _ in words], pa.large_binary())
         frequent = min(FREQUENT, size)
         self.groups = -(-frequent // CLASS_WORDS)
         self.rest = self.groups + KINDS
@@ -255,7 +338,7 @@ class LanguageModel:
         self.class_of[:frequent], self.place[:frequent] = np.divmod(np.arange(frequent), CLASS_WORDS)
         #: What the network reads for each word: itself if frequent, else its class.
         self.inputs = np.where(self.place >= 0, np.arange(size + 1), FREQUENT + self.class_of - self.groups)
-        self.end = self.inputs[self.known.get(END, size)]
+        self.end = self.inputs[self.numbers(pa.array([END], pa.large_binary()))[0]]
         self.log_count = np.log10(counts + 1)
         mass = np.bincount(self.class_of, counts + 1, self.rest + 1)
         self.log_share = np.where(self.place >= 0, 0.0, self.log_count - np.log10(mass[self.class_of]))
@@ -266,23 +349,24 @@ class LanguageModel:
         # Before it learns anything, the network gives every word its share of the corpus.
         start = self.network.weights
         mass[self.rest] = 10**self.rest_mass
-        start["classes_bias"][:] = np.log(np.maximum(mass, 0.5))
+        start["classes_bias"][:, 0] = np.log(np.maximum(mass, 0.5))
         start["words_bias"].ravel()[:frequent] = np.log(counts[:frequent] + 1)
         start["words_bias"].ravel()[frequent:] = -30
         total = sum(map(len, texts))
-        self.learn([self.numbers(t) for t in texts], total, passes_over(total))
+        self.learn([self.numbers(pa.array(t, pa.large_binary())) for t in texts], total, lanes_for(total), passes_over(total))
 
-    def numbers(self, tokens: list[bytes]) -> np.ndarray:
+    def numbers(self, tokens: pa.Array) -> np.ndarray:
         """The tokens' places in the vocabulary; its length for words outside it."""
-        return np.fromiter(map(self.known.get, tokens, repeat(len(self.known))), np.int32, len(tokens))
+        return _places(tokens, self.known)
 
-    def learn(self, texts: Iterable[np.ndarray], total: int, passes: int = 1, rates: tuple[float, float] = (0.0105, 0.0005)) -> int:
+    def learn(
+        self, texts: Iterable[np.ndarray], total: int, lanes: int, passes: int = 1, rates: tuple[float, float] = (0.0105, 0.0005)
+    ) -> int:
         """Learns from whole texts, about ``total`` tokens, at a rate that falls from the first to the second; returns their number."""
         texts = list(texts) if passes > 1 else texts
-        lanes = int(np.clip(total // (50 * WINDOW), 8, LANES))
         done = 0
         for _ in range(passes):
-            state, most = np.zeros((lanes, self.network.hidden), np.float32), 1
+            state, most = np.zeros((self.network.hidden, lanes), np.float32), 1
             for own, (tokens, before, fresh) in self._windows(texts, lanes):
                 there = tokens >= 0
                 classes, places = np.where(there, self.class_of[tokens], -1), np.where(there, self.place[tokens], -1)
@@ -290,7 +374,7 @@ class LanguageModel:
                 most = max(most, size)
                 rate = rates[0] + (rates[1] - rates[0]) * min(done / max(total * passes, 1), 1)
                 # Where few lanes are left, an update rests on few words and weighs less.
-                state[own] = self.network.learn(before, classes, places, fresh.astype(bool), state[own], float(rate * size / most))
+                state[:, own] = self.network.learn(before, classes, places, fresh.astype(bool), state[:, own], float(rate * size / most))
                 done += size
         return done // passes
 
@@ -332,7 +416,7 @@ class LanguageModel:
         each to the lane with the least to do, so all lanes end at about the
         same time. Tokens are then laid out step by step.
         """
-        todo = [(0, lane) for lane in range(min(256, len(texts)))]
+        todo = [(0, lane) for lane in range(min(LANES, len(texts)))]
         lanes: list[list[int]] = [[] for _ in todo]
         for i in sorted(range(len(texts)), key=lambda i: -len(texts[i])):
             length, lane = todo[0]
@@ -353,15 +437,16 @@ class LanguageModel:
         layout[starts[time] + np.repeat(np.arange(len(lengths)), lengths)] = np.arange(len(words))
         words, owner, fresh, before = words[layout], owner[layout], fresh[layout], before[layout]
 
-        out, state = np.zeros(len(texts)), np.zeros((len(lanes), self.network.hidden), np.float32)
+        out, state = np.zeros(len(texts)), np.zeros((self.network.hidden, len(lanes)), np.float32)
+        kept = (~fresh).astype(np.float32)
         for t in range(0, len(active), 64):
-            states = []
+            first, states = starts[t], []
+            read = self.network.read(before[first : starts[min(t + 64, len(active))]])
             for a, b in pairwise(starts[t : t + 65].tolist()):
-                state = np.where(fresh[a:b, None], np.float32(0), state[: b - a])
-                state = self.network.step(before[a:b], state)[2]
+                state = self.network.step(read[:, a - first : b - first], state[:, : b - a] * kept[a:b])[2]
                 states.append(state)
-            part = slice(starts[t], starts[t] + sum(map(len, states)))
-            logs = self.network.log_shares(np.concatenate(states), self.class_of[words[part]], self.place[words[part]])
+            part = slice(first, first + read.shape[1])
+            logs = self.network.log_shares(np.concatenate(states, axis=1), self.class_of[words[part]], self.place[words[part]])
             out += np.bincount(owner[part], logs / math.log(10) + self.log_share[words[part]], len(out))
         return out
 
@@ -381,6 +466,13 @@ def _least_count(counts: DataFrame, most: int) -> int:
     return least
 
 
+def _numbered(model: LanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The numbers of each text's tokens."""
+    for batch in batches:
+        words, sizes = tokens_of(batch.column(0))
+        yield from np.split(model.numbers(words), np.cumsum(sizes))[:-1]
+
+
 def _train(model: LanguageModel, docs: DataFrame, total: int) -> None:
     """Teaches the network all of ``docs``, ``total`` tokens."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
@@ -394,8 +486,7 @@ def _train(model: LanguageModel, docs: DataFrame, total: int) -> None:
         def learn(batches: Iterable[pa.RecordBatch], network: GatedNetwork = network, rates: tuple = rates) -> Iterator[pa.RecordBatch]:
             own = copy.copy(shared.value)
             own.network = copy.deepcopy(network)
-            texts = (own.numbers(tokens_of(t)) for batch in batches for t in as_bytes(batch.column(0)))
-            read = own.learn(texts, total // rounds // tasks, passes_over(total), rates)
+            read = own.learn(_numbered(own, batches), total // rounds // tasks, lanes_for(total // tasks), passes_over(total), rates)
             if read:
                 parts = np.concatenate([x.ravel() for x in own.network.parts()]).astype(np.float32)
                 yield pa.RecordBatch.from_pydict({"tokens": [read], "steps": [own.network.steps], "parts": [parts.tobytes()]})
@@ -442,16 +533,16 @@ def log_likelihoods(docs: DataFrame, learn_from: Column) -> DataFrame:
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for ids, texts in (batch.columns for batch in batches if batch.num_rows):
-            tokens = [tokens_of(t) for t in as_bytes(texts)]
-            numbers = [model.numbers(t) for t in tokens]
-            outside = [np.flatnonzero(n == len(model.known)).tolist() for n in numbers]
-            others = [[t[i] for i in own] for t, own in zip(tokens, outside, strict=True)]
+            words, sizes = tokens_of(texts)
+            numbers, ends = model.numbers(words), np.cumsum(sizes)
+            outside = numbers == len(model.known)
+            n_outside = np.concatenate([[0], np.cumsum(outside)[ends - 1]]).astype(np.int32)
             columns = [
                 ids,
-                pa.array(map(len, tokens), pa.int64()),
-                pa.array([model.log_count[n].sum() for n in numbers], pa.float64()),
-                pa.array(model.score(numbers), pa.float64()),
-                pa.array(others, pa.list_(pa.binary())),
+                pa.array(sizes, pa.int64()),
+                pa.array(np.add.reduceat(model.log_count[numbers], ends - sizes)),
+                pa.array(model.score(np.split(numbers, ends)[:-1])),
+                pa.ListArray.from_arrays(n_outside, words.filter(pa.array(outside)).cast(pa.binary())),
             ]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "base", "score", "others"])
 

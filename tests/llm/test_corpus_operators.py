@@ -12,6 +12,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -245,6 +246,44 @@ def test_first_word_probabilities_add_up_to_one():
     assert sum(10**s for s in scores) == pytest.approx(1, abs=1e-4)
 
 
+def test_tokens_are_lower_case_words_and_one_end():
+    texts = ["", "  ", "A b", " \tÄ\x0b\x0cB\r\n", "one", "a\u00a0b  c ", "x" * 5000]
+    words, sizes = language_model.tokens_of(pa.array(texts))
+    expected = [[*(w.encode() for w in WORD.findall(fold(t))), language_model.END] for t in texts]
+    assert [w for own in expected for w in own] == words.to_pylist() and sizes.tolist() == [*map(len, expected)]
+
+
+def test_gradient_follows_the_loss():
+    random = np.random.default_rng(3)
+    network = language_model.GatedNetwork(inputs=12, classes=5, inner_classes=2, hidden=6)
+    for weights in network.weights.values():
+        weights += random.normal(0, 0.4, weights.shape).astype(np.float32)
+    inputs, classes = random.integers(0, 12, (7, 4)), random.integers(0, 5, (7, 4))
+    words = np.where(classes < 2, random.integers(0, 32, (7, 4)), -1)
+    fresh = random.random((7, 4)) < 0.2
+    classes[5:, 1] = words[5:, 1] = -1  # a lane that ends early
+    start = random.normal(0, 0.3, (6, 4)).astype(np.float32)
+
+    def loss() -> float:
+        state, total = start, 0.0
+        for t in range(7):
+            state = network.step(network.read(inputs[t]), state * ~fresh[t])[2]
+            there = classes[t] >= 0
+            total -= network.log_shares(state[:, there], classes[t][there], words[t][there]).sum()
+        return total
+
+    gradient, _ = network.gradient(inputs, classes, words, fresh, start)
+    for name, weights in network.weights.items():
+        steepest = np.argsort(-np.abs(gradient[name]).ravel())[:8]
+        for place in [*steepest, *random.integers(0, weights.size, 8)]:
+            old, ends = weights.flat[place], []
+            for step in (0.01, -0.01):
+                weights.flat[place] = old + step
+                ends.append(loss())
+            weights.flat[place] = old
+            assert gradient[name].flat[place] == pytest.approx((ends[0] - ends[1]) / 0.02, rel=0.02, abs=0.01), name
+
+
 def test_state_is_carried_and_lanes_do_not_mix():
     words = [(b"w%d" % i, 500 - i, 0) for i in range(100)]
     model = language_model.LanguageModel(words, 50_000, 100, [[b"w%d" % (i % 7) for i in range(300)]] * 8)

@@ -5,6 +5,11 @@ that occur in toxic ones far more often than chance allows. The features are
 densities of lexicon terms, their nearness to words that address the reader,
 and rates of capitals, punctuation and disguised words. An isotonic map turns
 the trees' margins into shares of toxic documents.
+
+A document's own label would make its words look more telling than they are in
+new documents. So the labelled documents are dealt into folds, and each is
+measured by a lexicon of the other folds; new ones are measured by that of all.
+The isotonic map is fitted to documents that the trees haven't seen.
 """
 
 from __future__ import annotations
@@ -13,7 +18,7 @@ import math
 import re
 import string
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -29,6 +34,8 @@ from cadlake.llm.common import in_part, python_ready, settled, text_of
 SAMPLE_ROWS = 40_000
 #: Most terms in the lexicon.
 LEXICON_TERMS = 3_000
+#: Parts of the labelled documents, each measured by a lexicon of the others.
+FOLDS = 4
 #: Score from which a document counts as toxic.
 THRESHOLD = 0.3
 
@@ -124,28 +131,39 @@ def features(text: str, lexicon: Lexicon) -> list[float]:
 
 
 def _counter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(term, toxic documents, clean documents) of each batch of (text, toxic) rows."""
+    """(term, fold, toxic documents, clean documents) of each batch of (text, toxic, fold) rows."""
     for batch in batches:
-        counts: tuple[Counter, Counter] = (Counter(), Counter())
-        for text, toxic in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            counts[toxic].update(terms_of(text))
-        terms = list(counts[0].keys() | counts[1].keys())
-        yield pa.RecordBatch.from_pydict(
-            {"term": terms, "toxic": [counts[1][t] for t in terms], "clean": [counts[0][t] for t in terms]}
-        )
-
-
-def learn_lexicon(sample: DataFrame, most: int = LEXICON_TERMS) -> Lexicon:
-    """Terms whose odds are raised in toxic documents even at the low end of their error; weights are that end."""
-    totals = sample.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    toxic, clean = ((n or 0) + 1 for n in totals)
-    counts = sample.select("text", "toxic").mapInArrow(_counter, "term string, toxic long, clean long")
-    counts = counts.groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where("a >= 4")
-    odds = F.log((F.col("a") + 0.5) / toxic) - F.log((F.col("b") + 0.5) / clean)
-    error = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
-    scored = counts.select("term", (odds - 1.5 * error).alias("weight"), "a").where("weight > 0.3")
-    best = scored.orderBy(F.desc(F.col("weight") * F.sqrt("a")), "term").limit(most)
-    return Lexicon({r.term: r.weight for r in best.toLocalIterator()})
+        counts: dict[int, tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
+        for text, toxic, fold in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            counts[fold][toxic].update(terms_of(text))
+        for fold, (clean, toxic) in counts.items():
+            terms = list(clean.keys() | toxic.keys())
+            columns = {"term": terms, "fold": [fold] * len(terms), "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]}
+            yield pa.RecordBatch.from_pydict(columns)
+
+
+def learn_lexicons(sample: DataFrame, most: int = LEXICON_TERMS) -> list[Lexicon]:
+    """A lexicon for each fold, from the rows of all others, and last one from all rows.
+
+    ``sample`` has text, toxic (0 or 1) and fold. A lexicon holds the terms whose
+    odds are raised in toxic documents even at the low end of their error;
+    weights are that end.
+    """
+    sizes = {r.fold: (r.toxic, r.clean) for r in sample.groupBy("fold").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")).collect()}
+    counts = sample.select("text", "toxic", "fold").mapInArrow(_counter, "term string, fold long, toxic long, clean long")
+    of_fold = [F.sum(F.when(F.col("fold") == fold, F.col(c)).otherwise(0)).alias(f"{c}{fold}") for fold in range(FOLDS) for c in ("toxic", "clean")]
+    counts = settled(counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), *of_fold).where("toxic >= 4"))
+    lexicons = []
+    for fold in range(FOLDS + 1):
+        toxic, clean = (1 + sum(n[k] for own, n in sizes.items() if own != fold) for k in (0, 1))
+        a, b = (F.col(c) - F.col(f"{c}{fold}") if fold < FOLDS else F.col(c) for c in ("toxic", "clean"))
+        own = counts.select("term", a.alias("a"), b.alias("b")).where("a >= 4")
+        odds = F.log((F.col("a") + 0.5) / toxic) - F.log((F.col("b") + 0.5) / clean)
+        error = F.sqrt(1 / (F.col("a") + 0.5) + 1 / (F.col("b") + 0.5))
+        scored = own.select("term", (odds - 1.5 * error).alias("weight"), "a").where("weight > 0.3")
+        best = scored.orderBy(F.desc(F.col("weight") * F.sqrt("a")), "term").limit(most)
+        lexicons.append(Lexicon({r.term: r.weight for r in best.collect()}))
+    return lexicons
 
 
 class ToxicityModel:
@@ -188,18 +206,19 @@ def fit(docs: DataFrame, labels: DataFrame, learn_from: Column | None = None, ro
     sample = texts.join(F.broadcast(known), "doc_id").select("text", "toxic")
     distinct = sample.groupBy(F.xxhash64("text").alias("key"))
     sample = settled(distinct.agg(F.max_by("text", "toxic").alias("text"), F.max("toxic").alias("toxic")))
-    lexicon = learn_lexicon(sample)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    sample = sample.withColumn("fold", F.pmod("key", F.lit(FOLDS)).cast("int"))
+    lexicons = learn_lexicons(sample)
+    shared = docs.sparkSession.sparkContext.broadcast(lexicons)
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, text, toxic in (batch.columns for batch in batches):
-            values = [features(t, shared.value) for t in text.to_pylist()]
+        for key, text, toxic, fold in (batch.columns for batch in batches):
+            values = [features(t, shared.value[f]) for t, f in zip(text.to_pylist(), fold.to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([key, toxic, pa.array(values, pa.list_(pa.float64()))], ["key", "toxic", "x"])
 
-    table = sample.select("key", "text", "toxic").mapInArrow(measure, "key long, toxic int, x array<double>").toArrow()
+    table = sample.select("key", "text", "toxic", "fold").mapInArrow(measure, "key long, toxic int, x array<double>").toArrow()
     table = table.sort_by("key")
     x = np.array(table["x"].to_pylist(), dtype=float)
-    return ToxicityModel(lexicon, x, table["toxic"].to_numpy().astype(float))
+    return ToxicityModel(lexicons[-1], x, table["toxic"].to_numpy().astype(float))
 
 
 def score(model: ToxicityModel, text: Column, docs: DataFrame) -> Column:

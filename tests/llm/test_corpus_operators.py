@@ -208,6 +208,17 @@ def test_toxicity_learns_and_copes_with_few_labels(spark, odd, none):
     assert toxicity.drop_toxic(none, labels).count() == 0
 
 
+def test_no_lexicon_learns_from_its_own_fold(spark):
+    # Made-up words; each fold has an insult of its own beside the common one.
+    rows = [(f"plain words {i}", 0, i % toxicity.FOLDS) for i in range(80)]
+    rows += [(f"grumpf insult{'abcd'[fold]}", 1, fold) for fold in range(toxicity.FOLDS) for _ in range(10)]
+    lexicons = toxicity.learn_lexicons(spark.createDataFrame(rows, "text string, toxic int, fold int"))
+    assert len(lexicons) == toxicity.FOLDS + 1
+    for fold, lexicon in enumerate(lexicons):
+        known = {f"insult{'abcd'[k]}" for k in range(toxicity.FOLDS)} & lexicon.terms.keys()
+        assert known == {f"insult{'abcd'[k]}" for k in range(toxicity.FOLDS) if k != fold} and "grumpf" in lexicon.terms
+
+
 @pytest.mark.parametrize("text", ["¡Blork!", "«blork»", "„Blork“", "“blork”", "‘blork’", "a\u00a0blork\u00a0b", "blork—b"])
 def test_words_end_at_signs_beyond_ascii(text):
     assert "blork" in toxicity.terms_of(text)  # a made-up insult

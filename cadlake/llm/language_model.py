@@ -40,11 +40,12 @@ FREQUENT, CLASS_WORDS = 1_024, 32
 KINDS = 8
 #: Frequent words whose shares tell these kinds apart.
 PROFILE_WORDS = 200
-HIDDEN, LANES, WINDOW = 24, 512, 24
+#: The lanes are no power of two: rows of such a length compete for the same part of the processor's cache.
+HIDDEN, LANES, WINDOW = 24, 500, 24
 #: Parts of the corpus after each of which the weights of all tasks are averaged.
 ROUNDS = 4
 #: Updates that a network needs at least. Small corpora get narrow windows, and very small ones are read several times.
-UPDATES, FEWEST_LANES = 400, 128
+UPDATES, FEWEST_LANES = 400, 125
 #: Tokens that a task should learn from at least.
 TASK_TOKENS = UPDATES * LANES * WINDOW
 #: Share of a batch's tokens below which its words don't count in the search for the most frequent ones.

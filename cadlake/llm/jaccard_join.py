@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadlake.llm.common import as_bytes, group_bounds, python_ready, settled, text_of, whole_groups
+from cadlake.llm.common import group_bounds, python_ready, settled, text_of, tokens_of, whole_groups
 from cadlake.llm.components import connected_components
 from cadlake.operators.common import materialize
 
@@ -39,16 +39,6 @@ TREE_POINTS = 4096
 BOX_POINTS = 16
 
 
-class _WordHashes(dict):
-    """Hashes of words, each computed once."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def _mixed(values: np.ndarray) -> np.ndarray:
     """Numbers spread over all 64 bits."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -56,17 +46,31 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def shingles(text: bytes, size: int, words: dict[bytes, int]) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of ``size`` words; fewer words are one shingle."""
-    found = text.lower().split()
-    if not found:
-        return np.empty(0, dtype=np.uint64)
-    hashes = np.fromiter(map(words.__getitem__, found), np.uint64, len(found))
-    size = min(size, len(found))
-    total = np.full(len(found) - size + 1, size, dtype=np.uint64)
+def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
+    """Each text's distinct shingles of ``size`` words as sorted hashes; fewer words are one shingle.
+
+    Words are hashed once for all texts, and shingles are put together for all texts at once.
+    """
+    tokens, lengths = tokens_of(texts)
+    coded = tokens.dictionary_encode()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, coded.dictionary.to_pylist()), np.uint64, len(coded.dictionary))
+    hashes = hashes[coded.indices.to_numpy()]
+    last = np.cumsum(lengths) - 1  # where the end of each text stands
+    counts = np.where(lengths > 1, np.maximum(lengths - size, 1), 0)
+    ends = np.cumsum(counts)
+    starts = np.arange(counts.sum()) + np.repeat(last + 1 - lengths - (ends - counts), counts)
+    last = np.repeat(last, counts)
+    total = np.zeros(len(starts), dtype=np.uint64)
     for i in range(size):
-        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[i : len(found) - size + 1 + i]
-    return np.unique(_mixed(total))
+        # A shingle of fewer words is filled up with ends, which no other shingle holds.
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[np.minimum(starts + i, last)]
+    total = _mixed(total)
+    for start, end in zip((ends - counts).tolist(), ends.tolist(), strict=True):
+        total[start:end].sort()
+    new = np.ones(len(total), dtype=bool)
+    new[1:] = total[1:] != total[:-1]
+    new[(ends - counts)[counts > 0]] = True
+    return np.split(total[new], np.concatenate([[0], np.cumsum(new)])[ends])[:-1]
 
 
 def _first(count: int, percent: int) -> int:
@@ -91,9 +95,8 @@ def _as_sets(size: int) -> Callable:
     """Rows (doc_id, text) as the name, size and point of their shingle set."""
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordHashes()
         for batch in batches:
-            found = [shingles(t, size, words) for t in as_bytes(batch.column(1))]
+            found = shingle_sets(batch.column(1), size)
             a, b = zip(*map(_set_id, found), strict=True) if found else ((), ())
             columns = [pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(map(len, found), pa.int64())]
             points = pa.array(map(_point, found), pa.binary())
@@ -106,10 +109,8 @@ def _leading(size: int, percent: int) -> Callable:
     """Twice the shingles of each text that would be looked at if none was frequent."""
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordHashes()
         for batch in batches:
-            found = (shingles(text, size, words) for text in as_bytes(batch.column(0)))
-            leading = [s[: 2 * _first(len(s), percent)].view(np.int64) for s in found]
+            leading = [s[: 2 * _first(len(s), percent)].view(np.int64) for s in shingle_sets(batch.column(0), size)]
             if leading:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(leading))], ["shingle"])
 
@@ -133,12 +134,11 @@ def _first_shingles(size: int, percent: int, frequent) -> Callable:
     """The shingles by which each text's set meets others, rarest first."""
 
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (known, n) = _WordHashes(), frequent.value
+        known, n = frequent.value
         seen: set[tuple[int, int]] = set()
         for batch in batches:
             first, names = [], []
-            for text in as_bytes(batch.column(0)):
-                found = shingles(text, size, words)
+            for found in shingle_sets(batch.column(0), size):
                 name = _set_id(found)
                 if not len(found) or name in seen:
                     continue
@@ -235,9 +235,8 @@ def _candidates(members: DataFrame, points: DataFrame, percent: int, one_each: b
 
 def _hashed(size: int) -> Callable:
     def convert(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _WordHashes()
         for batch in batches:
-            found = [shingles(t, size, words).view(np.int64) for t in as_bytes(batch.column(1))]
+            found = [s.view(np.int64) for s in shingle_sets(batch.column(1), size)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
 
     return convert

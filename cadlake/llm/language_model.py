@@ -28,10 +28,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cadlake.llm.common import in_part, python_ready, settled, text_of
+from cadlake.llm.common import END, in_part, python_ready, settled, text_of, tokens_of
 
-#: The token that ends every document; no word is empty.
-END = b""
 #: Words sent to every worker, at most; rarer ones are looked up by a join.
 VOCABULARY = 200_000
 #: Frequent words, in classes of this size, with an inner softmax of their own.
@@ -52,19 +50,6 @@ TASK_TOKENS = UPDATES * LANES * WINDOW
 RARE = 1 / 20_000
 
 
-def tokens_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The tokens of all texts, one text after the other, and how many each text has.
-
-    Tokens are the words in lower case (A-Z only), then one end.
-    """
-    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.large_string())))
-    # The space leaves an empty word at the end; an empty text has one already.
-    none, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
-    ended = pc.if_else(pc.equal(texts, none), texts, pc.binary_join_element_wise(texts, none, space))
-    words = pc.ascii_split_whitespace(ended)
-    return words.flatten().cast(pa.large_binary()), pc.list_value_length(words).to_numpy(zero_copy_only=False)
-
-
 def _places(words: pa.Array, among: pa.Array) -> np.ndarray:
     """Where each word stands in another array; the length of that one for words it lacks."""
     return pc.fill_null(pc.index_in(words, value_set=among), len(among)).to_numpy(zero_copy_only=False)

@@ -10,6 +10,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
@@ -69,6 +70,17 @@ def test_overlap_join_skips_no_frequent_shingle(spark, monkeypatch):
     assert got == linked_groups(texts)
 
 
+def test_shingles_of_a_whole_batch_equal_those_of_each_text():
+    texts = [*(t or "" for t in odd_texts()), *near_copies(), "a b", "A\tb ", "a b a b a b a b", "b a", "a", "", " \n"]
+    expected = list(map(shingle_set, texts))
+    found = jaccard_join.shingle_sets(pa.array(texts), 5)
+    assert all((np.diff(f.astype(object)) > 0).all() for f in found)
+    found = [set(f.tolist()) for f in found]
+    assert [len(f) for f in found] == [len(e) for e in expected]
+    assert [[len(f & g) for g in found] for f in found] == [[len(e & g) for g in expected] for e in expected]
+    assert jaccard_join.shingle_sets(pa.array([], pa.string()), 5) == []
+
+
 def test_count_tree_bounds_the_overlap():
     rng = np.random.default_rng(3)
     points = rng.poisson(1.5, (300, 12))

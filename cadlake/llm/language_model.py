@@ -354,9 +354,10 @@ class LanguageModel:
         for _ in range(passes):
             state, most = np.zeros((self.network.hidden, lanes), np.float32), 1
             for own, (tokens, before, fresh) in self._windows(texts, lanes):
-                there = tokens >= 0
-                classes, places = np.where(there, self.class_of[tokens], -1), np.where(there, self.place[tokens], -1)
+                classes, places, there = self.class_of[tokens], self.place[tokens], tokens >= 0
                 size = np.count_nonzero(there)
+                if size < there.size:
+                    classes[~there] = places[~there] = -1
                 most = max(most, size)
                 rate = rates[0] + (rates[1] - rates[0]) * min(done / max(total * passes, 1), 1)
                 # Where few lanes are left, an update rests on few words and weighs less.
@@ -386,9 +387,11 @@ class LanguageModel:
 
         for tokens in texts:
             if len(tokens):
-                fresh = np.arange(len(tokens)) == 0
+                part = np.zeros((3, len(tokens)), np.int32)
+                part[0], part[1, 1:] = tokens, self.inputs[tokens[:-1]]
+                part[1:, 0] = self.end, 1
                 lane = int(left.argmin())
-                todo[lane] = np.concatenate([todo[lane], [tokens, np.where(fresh, self.end, self.inputs[np.roll(tokens, 1)]), fresh]], axis=1, dtype=np.int32)
+                todo[lane] = np.concatenate([todo[lane], part], axis=1)
                 left[lane] += len(tokens)
                 while left.min() >= WINDOW:
                     yield window()
@@ -505,6 +508,16 @@ def fit(docs: DataFrame) -> tuple[LanguageModel, DataFrame, int, int]:
     return model, counts, total, distinct
 
 
+def _counted(words: pa.Array, owner: np.ndarray, rows: int) -> pa.ListArray:
+    """For each of ``rows`` rows its distinct words and how often it has each; ``owner`` is the row of each word."""
+    coded = words.dictionary_encode()
+    size = max(len(coded.dictionary), 1)
+    cells, n = np.unique(owner * size + coded.indices.to_numpy(), return_counts=True)
+    ends = np.searchsorted(cells, np.arange(rows + 1) * size).astype(np.int32)
+    found = coded.dictionary.take(pa.array(cells % size)).cast(pa.binary())
+    return pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays([found, pa.array(n, pa.int64())], ["word", "n"]))
+
+
 def log_likelihoods(docs: DataFrame, learn_from: Column) -> DataFrame:
     """Every document's log10 probability under a model of the rows for which ``learn_from`` holds.
 
@@ -522,25 +535,27 @@ def log_likelihoods(docs: DataFrame, learn_from: Column) -> DataFrame:
             words, sizes = tokens_of(texts)
             numbers, ends = model.numbers(words), np.cumsum(sizes)
             outside = numbers == len(model.known)
-            n_outside = np.concatenate([[0], np.cumsum(outside)[ends - 1]]).astype(np.int32)
+            owner = np.repeat(np.arange(len(sizes)), sizes)[outside]
             columns = [
                 ids,
                 pa.array(sizes, pa.int64()),
                 pa.array(np.add.reduceat(model.log_count[numbers], ends - sizes)),
                 pa.array(model.score(np.split(numbers, ends)[:-1])),
-                pa.ListArray.from_arrays(n_outside, words.filter(pa.array(outside)).cast(pa.binary())),
+                pa.array(np.bincount(owner, minlength=len(sizes)), pa.int64()),
+                _counted(words.filter(pa.array(outside)), owner, len(sizes)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "base", "score", "others"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "base", "score", "n_others", "others"])
 
     rows = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
-    scored = rows.mapInArrow(score, "doc_id long, n_tokens long, base double, score double, others array<binary>")
+    shape = "doc_id long, n_tokens long, base double, score double, n_others long, others array<struct<word: binary, n: long>>"
+    scored = rows.mapInArrow(score, shape)
     scored = settled(scored.withColumn("row", F.monotonically_increasing_id()))
     # Words outside the vocabulary: those that training never saw add log10(0 + 1) and aren't known.
-    others = scored.select("row", F.explode("others").alias("word")).groupBy("row", "word").agg(F.count("*").alias("n"))
+    others = scored.select("row", F.inline("others"))
     found = others.join(counts, "word").groupBy("row").agg(
         F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("more"), F.sum("n").alias("n_found")
     )
-    n_others, more = F.size("others"), F.coalesce("more", F.lit(0.0))
+    n_others, more = F.col("n_others"), F.coalesce("more", F.lit(0.0))
     return scored.join(found, "row", "left").select(
         "doc_id",
         "n_tokens",

@@ -264,6 +264,13 @@ def test_tokens_are_lower_case_words_and_one_end():
     assert [w for own in expected for w in own] == words.to_pylist() and sizes.tolist() == [*map(len, expected)]
 
 
+def test_words_of_each_text_are_counted_before_they_are_looked_up():
+    words = pa.array([b"b", b"a", b"b", b"b", b"c"], pa.large_binary())
+    found = language_model._counted(words, np.array([1, 1, 1, 3, 3]), 5).to_pylist()
+    assert [{r["word"]: r["n"] for r in own} for own in found] == [{}, {b"a": 1, b"b": 2}, {}, {b"b": 1, b"c": 1}, {}]
+    assert language_model._counted(words[:0], np.array([], dtype=np.int64), 2).to_pylist() == [[], []]
+
+
 def test_gradient_follows_the_loss():
     random = np.random.default_rng(3)
     network = language_model.GatedNetwork(inputs=12, classes=5, inner_classes=2, hidden=6)

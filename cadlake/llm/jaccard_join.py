overlapping_documents: search a box of sets in one step

Symptom: grouping documents by shared shingles took more CPU in Python than in Spark itself.
Evidence: over 0.51 GB the first tree search took 62 s of task time, nearly all in Python; every set in a tree was compared in a step of its own, on counts held in four to eight bytes each.
Fix: compare all sets of a box at once, keep counts in the smallest type that holds them, and convert each batch once, not tree by tree.
Effect: at 0.6 GB of input CPU 1071 -> 1283 s, shuffle 2.81 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 16784 -> 9357 s, shuffle 32.44 -> 32.44 GB, spill 9.03 -> 9.03 GB, read 37.56 -> 37.56 GB, longest task 236 -> 53 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 4684 -> 1162 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.05 GB, longest task 225 -> 19 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -37,6 +37,8 @@ LEAST_FREQUENT = 16
 #: Points of a tree, and of a box. Larger trees are split.
 TREE_POINTS = 4096
 BOX_POINTS = 16
+#: Points that walk through a tree together; bounds the memory of a step.
+SEARCH_POINTS = 512
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -172,29 +174,35 @@ class CountTree:
 
     def search(self, points: np.ndarray, sizes: np.ndarray, parts: np.ndarray, percent: int) -> Iterator[tuple[np.ndarray, int]]:
         """(searching points, found point) that may overlap by ``percent`` and lie in different parts."""
-        todo = [(len(self.levels) - 1, 0, np.arange(len(sizes)))]
+        top, everyone = len(self.levels) - 1, np.arange(len(sizes))
+        todo = [(top, 0, everyone[i : i + SEARCH_POINTS]) for i in range(0, len(sizes), SEARCH_POINTS)]
         while todo:
-            level, box, who = todo.pop()
-            corners, least, low, high = self.levels[level]
-            who = who[(low[box] != parts[who]) | (high[box] != parts[who])]
-            shared = np.minimum(points[who], corners[box]).sum(axis=1)
-            who = who[(100 + percent) * shared >= percent * (sizes[who] + least[box])]
-            if not len(who):
-                continue
-            if level == 0:
-                yield who, box
-            else:
-                below = range(box * BOX_POINTS, min((box + 1) * BOX_POINTS, len(self.levels[level - 1][1])))
-                todo += [(level - 1, child, who) for child in below]
+            level, first, who = todo.pop()
+            corners, least, low, high = (side[first : first + BOX_POINTS, None] for side in self.levels[level])
+            # No sum exceeds the size of a searching set, which the type of the points can hold.
+            shared = np.minimum(points[who], corners).sum(axis=2, dtype=points.dtype).astype(np.int64)
+            near = (100 + percent) * shared >= percent * (sizes[who] + least)
+            near &= (low != parts[who]) | (high != parts[who])
+            for i in np.flatnonzero(near.any(axis=1)).tolist():
+                if level == 0:
+                    yield who[near[i]], first + i
+                else:
+                    todo.append((level - 1, (first + i) * BOX_POINTS, who[near[i]]))
+
+
+def _points(counts: pa.ChunkedArray, sizes: np.ndarray) -> np.ndarray:
+    """A row of counts for each set, in the smallest type that holds the sizes. The last count is what the others leave out."""
+    counts = np.frombuffer(b"".join(counts.to_pylist()), np.uint8).reshape(-1, GROUPS)
+    points = np.empty((len(counts), GROUPS + 1), np.min_scalar_type(sizes.max()))
+    points[:, :GROUPS] = counts
+    points[:, GROUPS] = sizes - counts.sum(axis=1, dtype=np.int64)
+    return points
 
 
 def _searcher(percent: int, one_each: bool) -> Callable:
     """Pairs of sets from rows (tree, id, size, point, part, home); with ``one_each`` one partner for each set."""
 
-    def pairs_of(group: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        ids, sizes, parts, home = (group[c].to_numpy() for c in ("id", "size", "part", "home"))
-        counts = np.frombuffer(b"".join(group["point"].to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int32)
-        points = np.column_stack([counts, sizes - counts.sum(axis=1)])
+    def pairs_of(ids, sizes, parts, home, points) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         inside = np.flatnonzero(home)
         inside = inside[np.lexsort((sizes[inside], parts[inside]))]
         tree, best = CountTree(points[inside], sizes[inside], parts[inside]), ids.copy()
@@ -210,11 +218,13 @@ def _searcher(percent: int, one_each: bool) -> Callable:
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches):
+            sets = [table[c].to_numpy() for c in ("id", "size", "part", "home")]
+            sets.append(_points(table["point"], sets[1]))
             found = [
                 pair
                 for start, end in group_bounds(table.column(0).to_numpy())
                 if end - start > 1
-                for pair in pairs_of(table.slice(start, end - start))
+                for pair in pairs_of(*(column[start:end] for column in sets))
             ]
             if found:
                 a, b = (np.concatenate(side) for side in zip(*found, strict=True))

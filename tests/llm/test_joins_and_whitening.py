@@ -93,6 +93,26 @@ def test_count_tree_bounds_the_overlap():
     assert found == set(zip(*map(np.ndarray.tolist, np.nonzero(enough)), strict=True))
 
 
+def test_a_tree_compares_a_box_of_points_in_one_step(monkeypatch):
+    points = np.ones((jaccard_join.BOX_POINTS, 4), dtype=np.uint8)
+    sizes, parts = points.sum(axis=1, dtype=np.int64), np.arange(len(points))
+    tree, steps = jaccard_join.CountTree(points, sizes, parts), []
+    minimum = np.minimum
+    monkeypatch.setattr(np, "minimum", lambda *sides: steps.append(1) or minimum(*sides))
+    found = {(q, p) for who, p in tree.search(points, sizes, parts, 80) for q in who.tolist()}
+    assert found == {(q, p) for q in range(len(points)) for p in range(len(points)) if q != p}
+    assert len(steps) == len(tree.levels)
+
+
+def test_points_keep_what_the_counts_leave_out():
+    counts = np.zeros((2, jaccard_join.GROUPS), dtype=np.uint8)
+    counts[:, :3] = [[255, 1, 0], [0, 2, 0]]
+    column = pa.chunked_array([[row.tobytes() for row in counts]])
+    points = jaccard_join._points(column, np.array([70_000, 2]))
+    assert points[:, -1].tolist() == [69_744, 0] and points.sum(axis=1).tolist() == [70_000, 2]
+    assert jaccard_join._points(column[1:], np.array([2])).dtype == np.uint8
+
+
 WORDS = "communication committee definitely embarrassment naïvement élégance übermäßig straße occurrence recommendation".split()
 
 

@@ -48,7 +48,7 @@ def _checksum(*values: str) -> Column:
 
 def _with_content(rows: DataFrame, responses: DataFrame) -> DataFrame:
     """``rows`` with a checksum of each and of the answer that its ID resolves to."""
-    answers = resolved_answers(responses).select(F.col("cnpj").alias("cnpj_limpo"), "source", "response_id", F.xxhash64("body").alias("text"))
+    answers = resolved_answers(responses.withColumn("text", F.xxhash64("body")), "text").withColumnRenamed("cnpj", "cnpj_limpo")
     content = _checksum("row_ord", "empresa", "uf_preco", "municipio", "source", "response_id", "text")
     return rows.join(answers, "cnpj_limpo", "left").select(*rows.columns, content.alias("_content"))
 

@@ -201,12 +201,12 @@ def fallback_records(responses: DataFrame) -> DataFrame:
     return _project(latest, fallback_fields(F.col("_fj")), RECORD_FIELDS)
 
 
-def resolved_answers(responses: DataFrame) -> DataFrame:
-    """(cnpj, source, response_id, body): the answer that each ID resolves to, not parsed yet.
+def resolved_answers(responses: DataFrame, content: str = "body") -> DataFrame:
+    """(cnpj, source, response_id, ``content``): the answer that each ID resolves to, not parsed yet.
 
     That is the latest usable primary answer, else the latest usable fallback
     answer. Both sources are ranked in one window per ID, so the choice costs a
-    single shuffle.
+    single shuffle. It moves the bodies only if ``content`` names them.
     """
     return first_per_key(
         usable(responses.where(F.col("source").isin(PRIMARY, FALLBACK))),
@@ -216,7 +216,7 @@ def resolved_answers(responses: DataFrame) -> DataFrame:
             F.col("fetched_at").desc(),
             F.col("response_id").desc(),
         ],
-    ).select("cnpj", "source", "response_id", "body")
+    ).select("cnpj", "source", "response_id", content)
 
 
 def answers_of(responses: DataFrame, ids: DataFrame) -> DataFrame:

@@ -43,6 +43,16 @@ def test_top_n_per_file_limits_before_the_shuffle(spark, sf0001):
     assert plan.count("WindowGroupLimit") >= 2, plan
 
 
+def test_appending_finds_changed_answers_without_moving_their_bodies(spark, sf0001):
+    from cadlake.plans import append
+
+    rows, answers = (spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("sheet_rows", "registry_responses"))
+    checked = append._with_content(append.first_rows(rows), answers)
+    lines = checked._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    ranked = max(i for i, line in enumerate(lines) if "Window [" in line)
+    assert all("body#" not in line for line in lines[: ranked + 1]), "\n".join(lines)
+
+
 def test_only_workbook_decoding_runs_python(spark, sf0001):
     assert "MapInPandas" in plan_text(jobs.resolve_columns(spark, sf0001))
 

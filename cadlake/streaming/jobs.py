stream_quality_counts: run each micro-batch's aggregation once

Symptom: counting location quality on a stream took far more CPU than its rows need.
Evidence: five stages of one micro-batch each ran the streaming aggregation and its state store again, because the enrichment reads its rows several times.
Fix: store the micro-batch's first rows once and enrich the stored rows; the streamed report gains the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1472 -> 1120 s, shuffle 0.91 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.66 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 172 -> 172 MB; at 6 GB of input CPU 4043 -> 2466 s, shuffle 5.34 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 3.77 GB, longest task 29 -> 35 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1475 -> 1124 s, shuffle 0.87 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.63 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 172 -> 202 MB.

@@ -121,7 +121,8 @@ def stream_enrich_v2(
     log_path = os.path.join(output_root(spark), name, "report_log")
 
     def process(batch: DataFrame, epoch: int) -> None:
-        rows = batch.select("cnpj_limpo", "first.*").drop("since")
+        # The enrichment reads its rows several times, and each time would run the streaming aggregation and its state again.
+        rows = materialize(batch.select("cnpj_limpo", "first.*").drop("since"))
         enriched = enrich_rows_v2(rows, responses, gazetteer, metro_clean, as_of)
         if on_rows is not None:
             enriched = materialize(enriched)

@@ -157,6 +157,24 @@ def test_stream_report_hands_over_an_id_only_when_its_first_row_changes(spark):
     assert rows_of(out, ["row_ord", "cnpj_limpo"]) == [(3, first), (6, second)]
 
 
+def test_stream_report_enriches_stored_rows_not_the_running_aggregation(spark, monkeypatch):
+    known, missing = "11111111000111", "22222222000122"
+    gaz, cat = load_gazetteer(city_lists(spark, {"SP": ["X"]})), metro_catalog_clean(metro(spark, [(1, "v2", "SP", "RM", "Y")]))
+    answers = responses(spark, [(1, "primary", known, 200, {"razao_social": "A", "uf": "SP", "municipio": "X"}, 0)])
+    rows = [(1, None, "N", None, None, None), (2, known, None, None, None, None), (2, known, None, None, None, None), (3, missing, "", "SP", "", None)]
+    folder, plans, enrich = tempfile.mkdtemp(prefix="stream-src-"), [], streams.enrich_rows_v2
+
+    def enriched(rows, *rest):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return enrich(rows, *rest)
+
+    monkeypatch.setattr(streams, "enrich_rows_v2", enriched)
+    _land(folder, [sheet(spark, rows).toArrow()], 1)
+    counts = streams.stream_quality_counts(spark, folder, answers, gaz, cat, name())
+    assert rows_of(counts) == [("brasilapi_v2", 1, 1, 0, 0, 0), ("nenhuma", 1, 0, 0, 0, 0)]
+    assert plans and all(p.startswith("Relation [") and "parquet" in p for p in plans), plans
+
+
 def test_stream_snapshot_never_lets_an_older_answer_win(spark, odd_dir):
     resp = read_table(spark, odd_dir, "registry_responses")
     folder, tables = _split_to_folder(spark, resp, 4, "response_id")
